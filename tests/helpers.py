@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -23,16 +24,25 @@ def duck(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
+        return float(f"{v:.12g}")
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None) if isinstance(v, pd.Timestamp) else v.astimezone(
+                datetime.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return _norm(v.tolist())
     return v
 
 
