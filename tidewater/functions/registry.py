@@ -15,8 +15,11 @@ from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tidewater.functions.numbers import double_hash_sql
+
 # Number of partial rows per group handed to a registered aggregate.
 DEFAULT_SALTS = 64
 
@@ -53,7 +56,7 @@ def register_assess_score(
         "RETURNS TABLE(level STRING, hash_code INT) RETURN "
         f"SELECT CASE WHEN score >= {good} THEN 'Good' WHEN score >= {fair} THEN 'Fair' "
         f"WHEN score >= {passing} THEN 'Pass' ELSE 'Fail' END, "
-        "cast(reflect('java.lang.Double', 'hashCode', score) AS INT) WHERE score IS NOT NULL"
+        f"{double_hash_sql('score')} WHERE score IS NOT NULL"
     )
     return name
 
@@ -78,8 +81,8 @@ def register_split_url(spark: SparkSession, name: str = "split_url") -> str:
     return name
 
 
-@pandas_udf("long")
-def _weighted_avg_merge(weighted: pd.Series, weights: pd.Series) -> int | None:
+@pandas_udf(T.LongType())
+def _weighted_avg_merge(weighted: pd.Series, weights: pd.Series) -> int:
     total_w = sum(int(w) for w in weights if w is not None and not pd.isna(w))
     if total_w == 0:
         return None
@@ -88,8 +91,8 @@ def _weighted_avg_merge(weighted: pd.Series, weights: pd.Series) -> int | None:
     return int(quotient if (total >= 0) == (total_w > 0) else -quotient)
 
 
-@pandas_udf("double")
-def _mean_merge(sums: pd.Series, counts: pd.Series) -> float | None:
+@pandas_udf(T.DoubleType())
+def _mean_merge(sums: pd.Series, counts: pd.Series) -> float:
     n = sum(int(c) for c in counts if c is not None and not pd.isna(c))
     if n == 0:
         return None
