@@ -96,7 +96,7 @@ def arrival_blocks(
 
 def running(
     df: DataFrame,
-    order_col: str,
+    order_col: str | Sequence[str],
     aggs: Sequence[Agg],
     keys: Sequence[str] = (),
     inclusive: bool = True,
@@ -106,11 +106,19 @@ def running(
 
     With ``inclusive`` the row itself counts ("so far, this row included");
     otherwise only strictly earlier rows count and the first row of a key gets
-    null (0 for ``count``).  ``order_col`` must be unique within a key.
+    null (0 for ``count``).  The order must be unique within a key.  A
+    composite order (several columns) needs an explicit ``block``: any
+    orderable column that never decreases along the order, such as
+    ``struct(file, line_no div 4096)``.
     """
     keys = list(keys)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    if block is None:
+        if len(order_cols) != 1:
+            raise ValueError("a composite order needs an explicit block column")
+        block = arrival_blocks(df, order_cols[0])
     blk = "__blk"
-    d = df.withColumn(blk, block if block is not None else arrival_blocks(df, order_col))
+    d = df.withColumn(blk, block)
 
     partial = d.groupBy(*keys, blk).agg(
         *[_block_aggregate(a.kind, a.expr).alias(f"__p{i}") for i, a in enumerate(aggs)]
@@ -126,7 +134,7 @@ def running(
 
     frame_end = Window.currentRow if inclusive else -1
     within_block = (
-        Window.partitionBy(*keys, blk).orderBy(order_col)
+        Window.partitionBy(*keys, blk).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     rows = d.select(
