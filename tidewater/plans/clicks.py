@@ -47,10 +47,10 @@ def hourly_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_pv_uv_of(_hits(spark, base_dir))
 
 
-def approx_hourly_unique_visitors(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct visitors per UTC hour (HyperLogLog++, relative std. error ``rsd``)."""
+def approx_hourly_unique_visitors(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct visitors per UTC hour from mergeable HLL sketches (about 0.4% error)."""
     hourly = with_tumbling(_hits(spark, base_dir), "ts_ms", HOUR_MS).groupBy("window_start").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("uv_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_k)).cast("double").alias("uv_estimate")
     )
     return as_instants(hourly, 1, "window_start")
 
@@ -328,3 +328,27 @@ def processing_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:
         "window_kind", "user_name", F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"), "clicks",
     )
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "hourly_pv_uv",
+    "approx_hourly_unique_visitors",
+    "user_url_counts",
+    "user_weighted_avg_time",
+    "user_name_hash",
+    "split_url_parts",
+    "hourly_text_file_sink",
+    "page_hits_dedup",
+    "hourly_top_urls",
+    "url_path_counts",
+    "user_click_counts_tumbling",
+    "minute_unique_visitors",
+    "window_activity_with_watermark",
+    "sliding_url_counts",
+    "sliding_pv_uv_ratio",
+    "late_url_counts_with_side_output",
+    "watermark_trace",
+    "hourly_top2_users",
+    "processing_time_windows",
+)

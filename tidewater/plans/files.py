@@ -198,3 +198,18 @@ def gpa_weighted_sum(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.col("g") * F.col("c")), F.lit(0)).cast("double").alias("weighted_sum"),
         F.count(F.lit(1)).alias("lines_used"),
     )
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "batch_word_count",
+    "streaming_word_count",
+    "socket_word_count",
+    "click_lines_ingest",
+    "click_user_filter_export",
+    "file_lines_to_topic",
+    "score_line_search",
+    "score_lines_ingest",
+    "student_count_and_export",
+    "gpa_weighted_sum",
+)

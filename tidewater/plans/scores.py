@@ -432,3 +432,32 @@ def student_id_filter_stream(spark: SparkSession, base_dir: str, stu_id: str = D
 def processing_time_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record with the wall-clock time at which it was processed."""
     return _student_scores(spark, base_dir).withColumn("proc_time", F.current_timestamp())
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "windowed_best_score",
+    "best_score_with_lateness",
+    "course_score_late_audit",
+    "tumbling_score_count_avg",
+    "record_high_scores",
+    "running_course_enrolment",
+    "running_student_course_count",
+    "running_student_avg",
+    "running_course_avg",
+    "passing_scores",
+    "course_grade_distribution",
+    "course_avg_scores",
+    "approx_course_score_quantiles",
+    "student_count_changelog",
+    "student_avg_changelog",
+    "student_top2_changelog",
+    "student_top2_scores",
+    "student_avg_scores",
+    "moving_score_stats",
+    "rescaled_scores",
+    "score_assessment",
+    "student_scores_validation",
+    "student_id_filter_stream",
+    "processing_time_stamp",
+)

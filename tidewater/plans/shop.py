@@ -151,11 +151,16 @@ def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_category_unique_users(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct users per category (HyperLogLog++, relative std. error ``rsd``)."""
+def approx_category_unique_users(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct users per category from mergeable HLL sketches.
+
+    ``lg_k = 16`` gives a relative standard error of about 0.4% with at most
+    32 KB of sketch per category (far less for small ones, which stay in the
+    sketch's sparse mode); partial sketches merge map-side.
+    """
     actions = _actions(spark, base_dir)
     return actions.groupBy("category_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users_estimate")
     )
 
 
@@ -163,3 +168,21 @@ def approx_frequent_items(spark: SparkSession, base_dir: str, min_share: float =
     """Items drawing at least ``min_share`` of page views, in one pass with bounded error."""
     views = _actions(spark, base_dir).where(_is("pv"))
     return frequent_items(views, "item_id", min_share)
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "behavior_row_count",
+    "behavior_distinct_users",
+    "behavior_type_ranking",
+    "top_purchased_items",
+    "top_buy_cart_users",
+    "user_behavior_totals",
+    "user_totals_merge",
+    "category_behavior_funnel",
+    "category_top_items",
+    "hourly_behavior_counts",
+    "daily_active_users",
+    "approx_category_unique_users",
+    "approx_frequent_items",
+)

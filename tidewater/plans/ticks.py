@@ -220,3 +220,16 @@ def running_price_level(spark: SparkSession, base_dir: str) -> DataFrame:
     return running_price_level_of(
         read_table(spark, base_dir, "price_moves"), read_table(spark, base_dir, "instruments")
     )
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "ohlc_candles_to_database",
+    "multi_interval_candles",
+    "ohlc_candle_upsert",
+    "daily_instrument_summary",
+    "tick_lateness_audit",
+    "tick_cleanse",
+    "record_high_prices",
+    "running_price_level",
+)

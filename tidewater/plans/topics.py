@@ -114,3 +114,12 @@ def student_messages_csv(rows: DataFrame) -> DataFrame:
                  {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
         .alias("msg_value")
     )
+
+
+# Jobs of this module that take (spark, table folder).
+JOBS = (
+    "topic_word_count",
+    "topic_student_line_count",
+    "topic_student_ingest",
+    "topic_student_filter",
+)
