@@ -67,3 +67,23 @@ def test_composite_order_needs_a_block(spark):
     except ValueError:
         return
     raise AssertionError("expected a ValueError")
+
+
+def test_moving_frame_matches_plain_window_across_blocks(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.moving import moving_count_avg
+
+    rng = random.Random(3)
+    # A hot key "h" spread over many blocks, a rare key and null values.
+    rows = [(i, "h" if rng.random() < 0.8 else "r", rng.randrange(0, 200),
+             None if rng.random() < 0.1 else float(rng.randrange(0, 100))) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long, v double")
+    got = moving_count_avg(df, ["k"], ["ts", "seq"], "v", F.floor(F.col("ts") / 7), 2, "n", "a")
+    frame = Window.partitionBy("k").orderBy("ts", "seq").rowsBetween(-2, 0)
+    expected = df.select("seq", F.count(F.lit(1)).over(frame).alias("n"), F.avg("v").over(frame).alias("a"))
+    exp = {r.seq: (r.n, r.a) for r in expected.collect()}
+    for r in got.collect():
+        n, a = exp[r.seq]
+        assert r.n == n
+        assert (r.a is None and a is None) or abs(r.a - a) < 1e-9

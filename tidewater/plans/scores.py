@@ -9,7 +9,7 @@ aggregate in ``seq`` order built on the segmented scan in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import exact_decimal, grade_band
@@ -21,7 +21,8 @@ from tidewater.functions.registry import (
 )
 from tidewater.operators.changelog import emit_changes
 from tidewater.operators.lateness import DROPPED, LATE, ON_TIME, kept_by_watermark, lateness_status
-from tidewater.operators.ordered import Agg, prior_max, running
+from tidewater.operators.moving import moving_count_avg
+from tidewater.operators.ordered import Agg, arrival_blocks, prior_max, running
 from tidewater.operators.ranking import rank_top
 from tidewater.operators.windows import as_instants, with_tumbling
 from tidewater.plans.ticks import record_highs_of
@@ -373,14 +374,16 @@ def student_avg_scores(spark: SparkSession, base_dir: str, salts: int = DEFAULT_
 def moving_score_stats(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
     """Count and mean score of each record and the ``preceding`` records before it per student.
 
-    Records are ordered by event time, then arrival.
+    Records are ordered by event time, then arrival.  Blocks are event-time
+    ranges, so a student with a large share of all records is spread over
+    many tasks (see ``operators.moving``).
     """
     rows = _student_scores(spark, base_dir)
-    frame = Window.partitionBy("stu_id").orderBy("ts_s", "seq").rowsBetween(-preceding, 0)
-    return rows.select(
-        "seq", "stu_id", F.timestamp_seconds("ts_s").alias("ts"),
-        F.count(F.lit(1)).over(frame).alias("cnt"), F.avg("score").over(frame).alias("avg_score"),
+    stats = moving_count_avg(
+        rows, ["stu_id"], ["ts_s", "seq"], "score", arrival_blocks(rows, "ts_s"), preceding,
+        count_name="cnt", avg_name="avg_score",
     )
+    return stats.select("seq", "stu_id", F.timestamp_seconds("ts_s").alias("ts"), "cnt", "avg_score")
 
 
 def rescaled_scores(spark: SparkSession, base_dir: str, ratio: float = 150.0) -> DataFrame:
