@@ -271,6 +271,12 @@ def late_url_counts_with_side_output(spark: SparkSession, base_dir: str) -> Data
     return counts
 
 
+def late_url_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The side output of the late URL counts: rows that came later than the allowed lateness."""
+    _, side = late_url_counts_of(_hits(spark, base_dir))
+    return side
+
+
 def watermark_trace(spark: SparkSession, base_dir: str, delay_ms: int = 2_000) -> DataFrame:
     """Every click with the watermark in force after it and its lag behind earlier clicks."""
     marked = prior_max(_hits(spark, base_dir), "seq", "ts_ms")
@@ -348,6 +354,7 @@ JOBS = (
     "sliding_url_counts",
     "sliding_pv_uv_ratio",
     "late_url_counts_with_side_output",
+    "late_url_side_output",
     "watermark_trace",
     "hourly_top2_users",
     "processing_time_windows",

@@ -160,6 +160,12 @@ def score_lines_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return good
 
 
+def score_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Malformed score file lines (separator lines excluded), raw."""
+    _, bad = parse_score_lines(_lines(spark, base_dir, "scores"))
+    return bad
+
+
 def parse_student_lines(lines: DataFrame, name: str = "student_csv") -> tuple[DataFrame, DataFrame]:
     """Declare student lines ``id,name,score,ts`` as CSV table ``name``; return it and the rejects."""
     parts = split_csv_line(strip_final_cr(F.col("line")))
@@ -210,6 +216,7 @@ JOBS = (
     "file_lines_to_topic",
     "score_line_search",
     "score_lines_ingest",
+    "score_lines_quarantine",
     "student_count_and_export",
     "gpa_weighted_sum",
 )

@@ -176,6 +176,15 @@ def tick_cleanse(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean
 
 
+def tick_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticks removed by the cleanse, each with its reason."""
+    use_utc(spark)
+    _, removed = tick_cleanse_of(
+        read_table(spark, base_dir, "ticks"), read_table(spark, base_dir, "instruments")
+    )
+    return removed
+
+
 def record_highs_of(
     df: DataFrame, key: str, value: str, order_col: str = "seq", floor: float | None = 0
 ) -> DataFrame:
@@ -230,6 +239,7 @@ JOBS = (
     "daily_instrument_summary",
     "tick_lateness_audit",
     "tick_cleanse",
+    "tick_quarantine",
     "record_high_prices",
     "running_price_level",
 )
