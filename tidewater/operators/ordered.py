@@ -91,7 +91,7 @@ def arrival_blocks(
     wanted = max(4 * parallelism, math.ceil(n / rows_per_block))
     blocks = max(1, min(wanted, max_blocks, n))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.expr(f"(`{order_col}` - {lo}) div {width}")
 
 
 def running(
@@ -118,23 +118,30 @@ def running(
             raise ValueError("a composite order needs an explicit block column")
         block = arrival_blocks(df, order_cols[0])
     blk = "__blk"
+    # The key as one never-null struct: null key values group together, and the
+    # join below uses the very columns the window partitions by, so the big
+    # side is shuffled once.
+    part_cols = [blk]
     d = df.withColumn(blk, block)
+    if keys:
+        d = d.withColumn("__key", F.struct(*[F.col(k) for k in keys]))
+        part_cols = ["__key", blk]
 
-    partial = d.groupBy(*keys, blk).agg(
+    partial = d.groupBy(*part_cols).agg(
         *[_block_aggregate(a.kind, a.expr).alias(f"__p{i}") for i, a in enumerate(aggs)]
     )
-    over_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    key_alias = [f"__k{i}" for i in range(len(keys))]
+    over_blocks = Window.partitionBy(*part_cols[:-1]).orderBy(blk).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     prefix = partial.select(
-        *[F.col(k).alias(a) for k, a in zip(keys, key_alias)],
-        F.col(blk).alias("__pblk"),
+        *part_cols,
         *[_merge_aggregate(a.kind, F.col(f"__p{i}")).over(over_blocks).alias(f"__b{i}")
           for i, a in enumerate(aggs)],
     )
 
     frame_end = Window.currentRow if inclusive else -1
     within_block = (
-        Window.partitionBy(*keys, blk).orderBy(*order_cols)
+        Window.partitionBy(*part_cols).orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     rows = d.select(
@@ -142,16 +149,12 @@ def running(
         *[_block_aggregate(a.kind, a.expr).over(within_block).alias(f"__w{i}")
           for i, a in enumerate(aggs)],
     )
-    cond = [rows[blk] == prefix["__pblk"]] + [
-        rows[k].eqNullSafe(prefix[a]) for k, a in zip(keys, key_alias)
-    ]
-    joined = rows.join(prefix, on=cond, how="left")
-    out = joined.select(
-        *[joined[c] for c in df.columns],
+    joined = rows.join(prefix, on=part_cols, how="left")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
         *[_combine(a.kind, F.col(f"__b{i}"), F.col(f"__w{i}")).alias(a.name)
           for i, a in enumerate(aggs)],
     )
-    return out
 
 
 def prior_max(
