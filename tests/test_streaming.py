@@ -131,3 +131,16 @@ def test_topic_count_stream_numbers_every_match_once(spark, scratch_dir):
          .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.msg_value for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
+
+
+def test_candle_upsert_stream_converges_to_the_candle_table(spark, scratch_dir):
+    from tidewater.plans.ticks import candle_table_of
+    from tidewater.streaming.upsert import candle_upsert_stream, read_candle_table
+
+    source = os.path.join(scratch_dir, "ticks")
+    rows = list(reversed(TICK_ROWS))  # late ticks first: nothing may be dropped
+    for i in range(0, len(rows), 4):
+        _write_rows(spark, rows[i:i + 4], TICKS, source, f"f{i:05d}")
+    table = os.path.join(scratch_dir, "table")
+    candle_upsert_stream(spark, source, table, os.path.join(scratch_dir, "ckpt"), files_per_trigger=1).awaitTermination()
+    assert_same_rows(read_candle_table(spark, table), candle_table_of(spark.createDataFrame(TICK_ROWS, TICKS)))

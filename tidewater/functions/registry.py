@@ -114,3 +114,35 @@ def register_mean(spark: SparkSession, name: str = "score_avg") -> str:
     """Aggregate ``name(partial_sum DECIMAL, partial_count BIGINT) -> DOUBLE``: exact mean of partials."""
     spark.udf.register(name, _mean_merge)
     return name
+
+
+class TopTwo:
+    """Table function over one partition of rows: the two best (``cnt`` desc, ``user_name`` asc).
+
+    Keeps two rows of state whatever the partition size and emits them, ranked
+    1 and 2, when the partition ends; one row when the partition has one.
+    """
+
+    def __init__(self):
+        self.best: list[tuple] = []
+
+    def eval(self, row):
+        entry = (-int(row["cnt"]), row["user_name"], row["window_end"], int(row["cnt"]))
+        self.best = sorted(self.best + [entry], key=lambda e: (e[0], e[1] is None, e[1] or ""))[:2]
+
+    def terminate(self):
+        for rank, (_, user, window_end, cnt) in enumerate(self.best, start=1):
+            yield user, rank, cnt, window_end
+
+
+def register_top_two(spark: SparkSession, name: str = "top_two") -> str:
+    """Register ``TopTwo`` as table function ``name`` for ``TABLE(...) PARTITION BY`` calls.
+
+    Input rows need ``user_name``, ``cnt`` and ``window_end``; output is
+    ``(user_name, rank, cnt, window_end)``.
+    """
+    from pyspark.sql.functions import udtf
+
+    fn = udtf(TopTwo, returnType="user_name string, rank int, cnt bigint, window_end bigint")
+    spark.udtf.register(name, fn)
+    return name

@@ -15,6 +15,7 @@ from tidewater.functions.registry import (
     DEFAULT_SALTS,
     register_java_hash,
     register_split_url,
+    register_top_two,
     register_weighted_avg,
 )
 from tidewater.functions.strings import control_trim, format_record
@@ -288,12 +289,14 @@ def watermark_trace(spark: SparkSession, base_dir: str, delay_ms: int = 2_000) -
     )
 
 
-def hourly_top2_users(spark: SparkSession, base_dir: str, delay_s: int = 2, n: int = 2) -> DataFrame:
+def hourly_top2_users(spark: SparkSession, base_dir: str, delay_s: int = 2) -> DataFrame:
     """The two most active users of every hourly window, in SQL over a declared event table.
 
     The table exposes event time truncated to whole seconds; rows an earlier
     arrival has pushed past the watermark (``delay_s``) are dropped.  Users are
-    ranked by non-null URL count, ties by name.
+    ranked by non-null URL count, ties by name, by the registered ``top_two``
+    table function.  A native per-window limit runs first (before the
+    shuffle), so the function sees at most two rows per window per task.
     """
     hits = _hits(spark, base_dir)
     spark = hits.sparkSession
@@ -302,17 +305,19 @@ def hourly_top2_users(spark: SparkSession, base_dir: str, delay_s: int = 2, n: i
     windowed = with_tumbling(marked, "et_ms", HOUR_MS)
     kept = windowed.where(kept_by_watermark(F.col("prior_max"), F.col("window_end"), delay_s * 1000))
     kept.createOrReplaceTempView("click_events")
+    top = register_top_two(spark)
     return spark.sql(f"""
         WITH counts AS (
             SELECT user_name, window_end, count(url) AS cnt
             FROM click_events GROUP BY user_name, window_end
-        ), ranked AS (
-            SELECT user_name, window_end, cnt,
-                   row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, user_name) AS rank
-            FROM counts
+        ), leaders AS (
+            SELECT user_name, window_end, cnt FROM (
+                SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, user_name) AS r
+                FROM counts
+            ) WHERE r <= 2
         )
-        SELECT user_name, CAST(rank AS INT) AS rank, cnt, timestamp_millis(window_end) AS window_end
-        FROM ranked WHERE rank <= {int(n)}
+        SELECT user_name, rank, cnt, timestamp_millis(window_end) AS window_end
+        FROM {top}(TABLE(leaders) PARTITION BY window_end)
     """)
 
 

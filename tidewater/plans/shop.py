@@ -101,6 +101,23 @@ def totals_from_days(day_totals: DataFrame) -> DataFrame:
     )
 
 
+def load_day(actions: DataFrame, day, table_path: str) -> None:
+    """Upsert one UTC day of the log into the per-user totals table at ``table_path``.
+
+    The day's per-user rows replace whatever an earlier load of that day wrote,
+    so loading a day twice changes nothing; other days are untouched.
+    """
+    import posixpath
+
+    rows = day_totals_of(actions).where(F.col("day") == F.lit(day))
+    rows.drop("day").write.mode("overwrite").parquet(posixpath.join(table_path, f"day={day}"))
+
+
+def read_user_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The per-user totals table: all loaded days folded together."""
+    return totals_from_days(spark.read.parquet(table_path))
+
+
 def user_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The per-user totals table after every day slice of the log has been merged."""
     return totals_from_days(day_totals_of(_actions(spark, base_dir)))
