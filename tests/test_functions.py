@@ -98,3 +98,30 @@ def test_control_trim_and_record_format(spark):
                     format_record("Event", F.col("u"), F.col("v"), F.col("t")).alias("r")).first()
     assert row.u == "./home"
     assert row.r == "Event( \t./home \r,null,5)"
+
+
+def test_require_not_null_fails_on_null(spark):
+    import pytest
+
+    from tidewater.functions.numbers import require_not_null
+
+    ok = spark.createDataFrame([(1.0,)], "s double").select(require_not_null(F.col("s"), "score").alias("s"))
+    assert ok.first().s == 1.0
+    bad = spark.createDataFrame([(None,)], "s double").select(require_not_null(F.col("s"), "score").alias("s"))
+    with pytest.raises(Exception, match="score must not be null"):
+        bad.collect()
+
+
+def test_apply_per_window_equals_native_count(spark):
+    import pandas as pd
+
+    from tidewater.operators.windows import apply_per_window
+
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 4), ("a", 12)], "k string, ts long")
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [pdf.k.iloc[0]], "window_start": [pdf.window_start.iloc[0]],
+                             "n": [len(pdf)]})
+
+    got = apply_per_window(df, ["k"], "ts", 10, summarise, "k string, window_start long, n long").collect()
+    assert sorted((r.k, r.window_start, r.n) for r in got) == [("a", 0, 2), ("a", 10, 1), ("b", 0, 1)]

@@ -144,3 +144,34 @@ def test_candle_upsert_stream_converges_to_the_candle_table(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
     candle_upsert_stream(spark, source, table, os.path.join(scratch_dir, "ckpt"), files_per_trigger=1).awaitTermination()
     assert_same_rows(read_candle_table(spark, table), candle_table_of(spark.createDataFrame(TICK_ROWS, TICKS)))
+
+
+def test_student_filter_stream_is_append_only(spark, small_dir, scratch_dir):
+    from tidewater.plans.scores import student_id_filter_stream
+    from tidewater.sources.tables import STUDENT_SCORES
+    from tidewater.streaming.jobs import student_filter_stream
+
+    rows = spark.read.schema(STUDENT_SCORES).parquet(os.path.join(small_dir, "student_scores.parquet")).collect()
+    source = os.path.join(scratch_dir, "scores")
+    for i in range(0, len(rows), max(1, len(rows) // 3)):
+        _write_rows(spark, rows[i:i + max(1, len(rows) // 3)], STUDENT_SCORES, source, f"f{i:06d}")
+    stu_id = rows[0].stu_id
+    stream = student_filter_stream(file_stream(spark, source, STUDENT_SCORES, 1), stu_id)
+    out = os.path.join(scratch_dir, "out")
+    (stream.writeStream.outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+     .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start().awaitTermination())
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), student_id_filter_stream(spark, small_dir, stu_id))
+
+
+def test_hourly_text_stream_commits_every_line(spark, small_dir, scratch_dir):
+    from tidewater.plans.clicks import hourly_text_lines_of
+    from tidewater.sources.tables import PAGE_HITS
+    from tidewater.streaming.jobs import start_hourly_text
+
+    hits = spark.read.schema(PAGE_HITS).parquet(os.path.join(small_dir, "page_hits.parquet"))
+    source = os.path.join(scratch_dir, "hits")
+    _write_rows(spark, hits.collect(), PAGE_HITS, source, "all")
+    out = os.path.join(scratch_dir, "text")
+    start_hourly_text(spark, source, out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    back = spark.read.text(out).selectExpr("bucket", "value AS line")
+    assert_same_rows(back, hourly_text_lines_of(hits))

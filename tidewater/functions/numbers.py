@@ -72,3 +72,8 @@ def grade_band(score: Column, good: float = 90, fair: float = 80, passing: float
         .when(score >= passing, "Pass")
         .otherwise("Fail")
     )
+
+
+def require_not_null(col: Column, name: str) -> Column:
+    """``col`` unchanged, failing the job on a null (a column declared NOT NULL)."""
+    return F.when(col.isNull(), F.raise_error(F.lit(f"{name} must not be null"))).otherwise(col)

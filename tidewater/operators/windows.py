@@ -46,3 +46,17 @@ def as_instants(df: DataFrame, unit_ms: int, *cols: str) -> DataFrame:
 def window_struct(start: Column, end: Column) -> Column:
     """Bounds as Spark's ``struct<start,end>`` window value."""
     return F.struct(start.alias("start"), end.alias("end"))
+
+
+def apply_per_window(
+    df: DataFrame, keys: list[str], ts_col: str, size: int, fn, schema: str,
+) -> DataFrame:
+    """Run a pandas function over all rows of each (key, tumbling window) group.
+
+    ``fn(pdf)`` receives the group's rows with ``window_start`` and
+    ``window_end`` columns and returns a pandas DataFrame of ``schema``.  This
+    is the hook for logic no native aggregate expresses; each group is held in
+    memory by one task, so prefer ``groupBy(...).agg`` whenever it can.
+    """
+    windowed = with_tumbling(df, ts_col, size)
+    return windowed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)

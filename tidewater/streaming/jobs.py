@@ -77,3 +77,71 @@ def topic_match_count_stream(messages: DataFrame, text: str) -> DataFrame:
     )
     counted = running_count_stream(matched, "__key", ["topic_partition", "topic_offset"], out="n")
     return counted.select(F.col("n").cast("string").alias("msg_value"))
+
+
+def start_topic_line_count(
+    spark: SparkSession, servers: str, in_topic: str, out_topic: str, text: str = "Lumi",
+    checkpoint: str | None = None, group_id: str | None = None,
+) -> StreamingQuery:
+    """Consume a topic, count messages mentioning ``text`` and publish each count as a message.
+
+    The counter lives in the checkpointed state, so a restarted job continues
+    the sequence without skipping or repeating a count.
+    """
+    from tidewater.sources.topics import read_topic, write_topic
+
+    counts = topic_match_count_stream(read_topic(spark, servers, in_topic, group_id), text)
+    return write_topic(counts, servers, out_topic, checkpoint or checkpoint_path(spark, "topic-line-count"))
+
+
+def student_filter_messages(messages: DataFrame, stu_id: str) -> DataFrame:
+    """Valid student CSV messages of one student, rendered back as CSV message values."""
+    from tidewater.plans.topics import parse_student_messages, student_messages_csv
+
+    good, _ = parse_student_messages(messages)
+    return student_messages_csv(good.where(F.col("stu_id") == stu_id))
+
+
+def start_topic_csv_filter(
+    spark: SparkSession, servers: str, in_topic: str, out_topic: str, stu_id: str,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Copy one student's valid CSV messages from one topic to another."""
+    from tidewater.sources.topics import read_topic, write_topic
+
+    selected = student_filter_messages(read_topic(spark, servers, in_topic), stu_id)
+    return write_topic(selected, servers, out_topic, checkpoint or checkpoint_path(spark, "topic-csv-filter"))
+
+
+def student_filter_stream(scores: DataFrame, stu_id: str, view: str = "score_stream") -> DataFrame:
+    """One student's records selected in SQL from a renamed streaming view (insert-only)."""
+    renamed = scores.select(
+        F.col("seq"), F.col("stu_id").alias("id"), F.col("name"), F.col("score"), F.col("ts_s").alias("ts")
+    )
+    renamed.createOrReplaceTempView(view)
+    return scores.sparkSession.sql(
+        f"SELECT seq, id AS stu_id, name, score FROM {view} WHERE id = :stu_id", args={"stu_id": stu_id}
+    )
+
+
+def start_hourly_text(
+    spark: SparkSession, source: str, path: str, checkpoint: str | None = None,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Write every click as an ``Event(...)`` text line into hourly ``bucket=yyyy-MM-dd--HH`` folders.
+
+    The file sink commits files with the checkpoint, so only committed files
+    are visible to readers of ``path``.
+    """
+    from tidewater.plans.clicks import hourly_text_lines_of
+    from tidewater.sources.tables import PAGE_HITS
+
+    use_utc(spark)
+    lines = hourly_text_lines_of(file_stream(spark, source, PAGE_HITS, files_per_trigger))
+    return (
+        lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint or checkpoint_path(spark, "hourly-text"))
+        .trigger(availableNow=True)
+        .start()
+    )
