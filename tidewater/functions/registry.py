@@ -46,26 +46,31 @@ def register_assess_score(
     spark: SparkSession, name: str = "assess_score", good: float = 90, fair: float = 80,
     passing: float = 60,
 ) -> str:
-    """Table function ``name(score DOUBLE) -> TABLE(level STRING, hash_code INT)``.
+    """Row function ``name(score DOUBLE) -> ARRAY<STRUCT<level STRING, hash_code INT>>``.
 
-    Exactly one row per non-null score: its grade band (bounds inclusive) and
-    the JVM ``Double.hashCode`` of the score; no row for a null score.
+    Computed in a projection and joined laterally with ``LATERAL inline(...)`` of
+    that column: exactly one
+    row per non-null score -- its grade band (bounds inclusive) and the JVM
+    ``Double.hashCode`` of the score -- and none for a null score.  As a
+    generator it runs inside the scan's stage, with no join or shuffle.
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(score DOUBLE) "
-        "RETURNS TABLE(level STRING, hash_code INT) RETURN "
-        f"SELECT CASE WHEN score >= {good} THEN 'Good' WHEN score >= {fair} THEN 'Fair' "
+        "RETURNS ARRAY<STRUCT<level: STRING, hash_code: INT>> RETURN "
+        "CASE WHEN score IS NULL THEN array() ELSE array(named_struct("
+        f"'level', CASE WHEN score >= {good} THEN 'Good' WHEN score >= {fair} THEN 'Fair' "
         f"WHEN score >= {passing} THEN 'Pass' ELSE 'Fail' END, "
-        f"{double_hash_sql('score')} WHERE score IS NOT NULL"
+        f"'hash_code', {double_hash_sql('score')})) END"
     )
     return name
 
 
 def register_split_url(spark: SparkSession, name: str = "split_url") -> str:
-    """Table function ``name(url STRING) -> TABLE(pos INT, word STRING, len INT)``.
+    """Row function ``name(url STRING) -> ARRAY<STRUCT<pos INT, word STRING, len INT>>``.
 
-    Splits at every ``?`` like the JVM's ``String.split`` (trailing empty pieces
-    dropped); ``len`` counts UTF-16 code units.
+    Computed in a projection and joined laterally with ``LATERAL inline(...)``.  Splits at every ``?``
+    like the JVM's ``String.split`` (trailing empty pieces dropped); ``pos`` is
+    0-based and ``len`` counts UTF-16 code units.
     """
     pieces = (
         "CASE WHEN url = '' THEN array('') "
@@ -74,9 +79,9 @@ def register_split_url(spark: SparkSession, name: str = "split_url") -> str:
     )
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(url STRING) "
-        "RETURNS TABLE(pos INT, word STRING, len INT) RETURN "
-        "SELECT pos, col, cast(octet_length(encode(col, 'UTF-16BE')) div 2 AS INT) "
-        f"FROM (SELECT posexplode({pieces}))"
+        "RETURNS ARRAY<STRUCT<pos: INT, word: STRING, len: INT>> RETURN "
+        f"transform({pieces}, (w, i) -> named_struct('pos', i, 'word', w, "
+        "'len', cast(octet_length(encode(w, 'UTF-16BE')) div 2 AS INT)))"
     )
     return name
 

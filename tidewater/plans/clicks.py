@@ -98,8 +98,8 @@ def split_url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     hits.createOrReplaceTempView("page_hits")
     return hits.sparkSession.sql(f"""
         SELECT h.seq, p.pos, h.user_name, h.url, p.word, p.len
-        FROM page_hits h, LATERAL {fn}(h.url) p
-        WHERE h.url IS NOT NULL
+        FROM (SELECT *, {fn}(url) AS pieces FROM page_hits WHERE url IS NOT NULL) h,
+             LATERAL inline(h.pieces) p
     """)
 
 

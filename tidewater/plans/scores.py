@@ -81,7 +81,10 @@ def best_score_with_lateness_of(
     emission.
     """
     rows = _scored(scores)
-    marked = prior_max(rows, "seq", "ts_s")
+    # One block numbering for both scans, so the second needs no statistics
+    # query over the output of the first.
+    blk = arrival_blocks(rows, "seq")
+    marked = prior_max(rows, "seq", "ts_s", block=blk)
     windowed = with_tumbling(marked, "ts_s", size_s)
     status = lateness_status(F.col("prior_max"), F.col("window_end"), delay_s, lateness_s)
     kept = windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
@@ -101,6 +104,7 @@ def best_score_with_lateness_of(
             Agg("n_late", "count", F.when(F.col("status") == LATE, F.lit(1))),
         ],
         keys=keys,
+        block=blk,
     )
     late = runs.where(F.col("status") == LATE).select(
         *keys, "b",
@@ -293,16 +297,17 @@ def student_top2_changelog_of(scores: DataFrame) -> DataFrame:
     rows = _scored(scores).withColumn(
         "pos", F.when(F.col("score") > 0, F.col("score"))
     )
+    blk = arrival_blocks(rows, "seq")
     first_pass = running(
         rows, "seq", [Agg("m_before", "max", F.col("pos")), Agg("n_before", "count", F.lit(1))],
-        keys=["stu_id"], inclusive=False,
+        keys=["stu_id"], inclusive=False, block=blk,
     )
     pos, m_before = F.col("pos"), F.col("m_before")
     second = F.when(pos.isNotNull() & m_before.isNotNull(), F.least(pos, m_before))
     with_second = first_pass.withColumn("second", second)
     both = running(
         with_second, "seq", [Agg("w_before", "max", F.col("second"))], keys=["stu_id"],
-        inclusive=False,
+        inclusive=False, block=blk,
     )
     zero = F.lit(0.0)
     t1_old = F.coalesce(F.col("m_before"), zero)
@@ -403,7 +408,7 @@ def score_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     scores.createOrReplaceTempView("student_scores")
     return scores.sparkSession.sql(f"""
         SELECT s.seq, s.stu_id, s.name, s.score, a.level, a.hash_code
-        FROM student_scores s, LATERAL {fn}(s.score) a
+        FROM (SELECT *, {fn}(score) AS assessed FROM student_scores) s, LATERAL inline(s.assessed) a
     """)
 
 
