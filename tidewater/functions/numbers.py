@@ -26,33 +26,13 @@ def rescale_score(score: Column, ratio: float = 150.0) -> Column:
 
 
 def double_hash_sql(x: str) -> str:
-    """SQL text of the JVM ``Double.hashCode`` of the double expression ``x``.
-
-    The IEEE-754 bit pattern is rebuilt arithmetically: the exponent from
-    ``log2`` corrected by exact power-of-two scaling, the 52 mantissa bits by
-    an exact multiplication.  NaN and infinities take their canonical
-    patterns; subnormals scale by 2^1074.  The hash is the low 32 bits of
-    ``bits ^ (bits >>> 32)`` as a signed int.  Deterministic and native, so
-    it can sit inside SQL table functions and generated code.
+    """SQL text of the JVM ``Double.hashCode`` of the double expression ``x`` (null stays null).
+
+    Calls the JVM method itself: the low 32 bits of ``bits ^ (bits >>> 32)``
+    of the IEEE-754 pattern, NaN canonicalised.
     """
-    ax = f"abs(CAST({x} AS DOUBLE))"
-    e0 = f"try_cast(floor(log2({ax})) AS INT)"
-    e = (f"({e0} + CASE WHEN {ax} / power(2.0, {e0}) >= 2.0 THEN 1 "
-         f"WHEN {ax} / power(2.0, {e0}) < 1.0 THEN -1 ELSE 0 END)")
-    normal = (f"shiftleft(try_cast({e} + 1023 AS BIGINT), 52) | "
-              f"try_cast(({ax} / power(2.0, {e}) - 1.0) * 4503599627370496.0 AS BIGINT)")
-    magnitude = (
-        f"CASE WHEN isnan(CAST({x} AS DOUBLE)) THEN 9221120237041090560 "
-        f"WHEN {ax} = double('infinity') THEN 9218868437227405312 "
-        f"WHEN {ax} = 0.0 THEN 0 "
-        f"WHEN {ax} < 2.2250738585072014E-308 THEN try_cast({ax} * power(2.0, 537) * power(2.0, 537) AS BIGINT) "
-        f"ELSE {normal} END"
-    )
-    bits = (f"(({magnitude}) | CASE WHEN CAST({x} AS DOUBLE) < 0.0 AND NOT isnan(CAST({x} AS DOUBLE)) "
-            f"THEN -9223372036854775808 ELSE 0 END)")
-    low = f"((({bits}) ^ shiftrightunsigned({bits}, 32)) & 4294967295)"
-    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE CAST(CASE WHEN {low} >= 2147483648 "
-            f"THEN {low} - 4294967296 ELSE {low} END AS INT) END")
+    return (f"CASE WHEN {x} IS NULL THEN NULL ELSE "
+            f"CAST(reflect('java.lang.Double', 'hashCode', CAST({x} AS DOUBLE)) AS INT) END")
 
 
 def java_double_hash(column: str) -> Column:

@@ -28,7 +28,7 @@ def register_java_hash(spark: SparkSession, name: str = "java_hash") -> str:
     """``name(s STRING) -> INT``: the JVM ``String.hashCode`` of ``s``."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "
-        "RETURN cast(reflect('java.util.Objects', 'hashCode', s) AS INT)"
+        "RETURN CASE WHEN s IS NULL THEN NULL ELSE cast(reflect('java.util.Objects', 'hashCode', s) AS INT) END"
     )
     return name
 

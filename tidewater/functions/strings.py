@@ -40,7 +40,7 @@ def utf16_length(col: Column) -> Column:
 
 def java_string_hash(col: Column) -> Column:
     """The JVM ``String.hashCode``: h = 31*h + unit over UTF-16 units, 32-bit wrap."""
-    return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), col).cast("int")
+    return F.when(col.isNotNull(), F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), col).cast("int"))
 
 
 def format_record(name: str, *cols: Column) -> Column:
