@@ -77,8 +77,9 @@ def best_score_with_lateness_of(
     Emission 1 holds the on-time rows; each late row (in arrival order) adds
     an emission over all rows of the window so far.  All on-time rows of a
     window arrive before its first late row (the high-water mark never
-    decreases), so one running aggregate per (student, window) gives every
-    emission.
+    decreases), so one running aggregate per (student, window) numbers the
+    emissions and carries the best row so far; one aggregation keyed by
+    emission then yields every emission from a single pass.
     """
     rows = _scored(scores)
     # One block numbering for both scans, so the second needs no statistics
@@ -91,10 +92,6 @@ def best_score_with_lateness_of(
     record = F.struct(
         F.col("score"), (-F.col("seq")).alias("neg_seq"), F.col("course"), F.col("ts_s"), F.col("seq")
     )
-    on_time = kept.where(F.col("status") == ON_TIME).groupBy("student", "window_start").agg(
-        F.max(record).alias("b")
-    ).withColumn("emission", F.lit(1))
-
     keys = ["student", "window_start"]
     runs = running(
         kept, "seq",
@@ -106,11 +103,10 @@ def best_score_with_lateness_of(
         keys=keys,
         block=blk,
     )
-    late = runs.where(F.col("status") == LATE).select(
-        *keys, "b",
-        (F.when(F.col("n_on") > 0, 1).otherwise(0) + F.col("n_late")).cast("int").alias("emission"),
-    )
-    emissions = on_time.select(*keys, "b", F.col("emission").cast("int")).unionByName(late)
+    emission = F.when(F.col("status") == ON_TIME, F.lit(1)).otherwise(
+        F.when(F.col("n_on") > 0, 1).otherwise(0) + F.col("n_late")
+    ).cast("int")
+    emissions = runs.groupBy(*keys, emission.alias("emission")).agg(F.max("b").alias("b"))
     emissions = as_instants(emissions, 1000, "window_start")
     return emissions.select(
         "student", "window_start", "emission", "b.course", "b.score", "b.ts_s"
