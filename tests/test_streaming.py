@@ -175,3 +175,45 @@ def test_hourly_text_stream_commits_every_line(spark, small_dir, scratch_dir):
     start_hourly_text(spark, source, out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
     back = spark.read.text(out).selectExpr("bucket", "value AS line")
     assert_same_rows(back, hourly_text_lines_of(hits))
+
+
+def _run_to_folder(stream, scratch_dir, name):
+    out = os.path.join(scratch_dir, name)
+    (stream.writeStream.outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, name + "-ckpt"))
+     .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start().awaitTermination())
+    return out
+
+
+def test_window_streams_equal_batch_with_one_row_per_trigger(spark, scratch_dir):
+    from tidewater.plans.scores import tumbling_score_count_avg
+    from tidewater.sources.tables import STUDENT_SCORES
+    from tidewater.streaming.windows import score_count_avg_stream
+
+    # Score records made up for the test, out of order; the 3 s delay drops the record at 119 s.
+    # Spark filters late rows with the previous micro-batch's watermark, so a late record
+    # comes at least two micro-batches after the one that closes its window.
+    rows = [(i * 10, sid, "n", sc, ts) for i, (sid, sc, ts) in enumerate([
+        ("S1", 50.0, 100), ("S1", 70.0, 104), ("S2", None, 101), ("S1", 90.0, 112), ("S2", 40.0, 103),
+        ("S1", 60.0, 108), ("S2", 80.0, 125), ("S2", 30.0, 126), ("S1", 10.0, 119), ("S1", 20.0, 140)])]
+    source = os.path.join(scratch_dir, "scores")
+    _one_file_per_row(spark, rows, STUDENT_SCORES, source)
+    _write_rows(spark, [(10**6, "zz", "n", 0.0, 10**9)], STUDENT_SCORES, source, "zz-seal")
+    out = _run_to_folder(score_count_avg_stream(file_stream(spark, source, STUDENT_SCORES, 1)), scratch_dir, "w")
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, STUDENT_SCORES).write.parquet(os.path.join(folder, "student_scores.parquet"))
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), tumbling_score_count_avg(spark, folder))
+
+
+def test_mean_changelog_stream_equals_batch_for_any_split(spark, small_dir, scratch_dir):
+    from tidewater.plans.scores import student_avg_changelog_of
+    from tidewater.sources.tables import STUDENT_SCORES
+    from tidewater.streaming.state import mean_changelog_stream
+
+    scores = spark.read.schema(STUDENT_SCORES).parquet(os.path.join(small_dir, "student_scores.parquet"))
+    rows = scores.orderBy("seq").collect()
+    source = os.path.join(scratch_dir, "scores")
+    for i, cut in enumerate(range(0, len(rows), 7)):
+        _write_rows(spark, rows[cut:cut + 7], STUDENT_SCORES, source, f"f{i:05d}")
+    stream = mean_changelog_stream(file_stream(spark, source, STUDENT_SCORES, 3), "stu_id", "score", ["seq"])
+    out = _run_to_folder(stream, scratch_dir, "log")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), student_avg_changelog_of(scores))

@@ -76,3 +76,43 @@ def running_count_stream(
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def mean_changelog_stream(
+    df: DataFrame, key: str, value: str, order: Sequence[str], units: int = 10_000
+) -> DataFrame:
+    """Running mean per key as a retract changelog ``(seq, is_add, key, avg)``.
+
+    A key's first row adds its mean; a later row whose new mean differs
+    exactly from the previous one retracts the old mean and adds the new one;
+    an unchanged mean emits nothing.  Values are summed as exact integers of
+    ``1/units``; the state is that sum and the row count.
+    """
+    out_schema = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("is_add", T.BooleanType()),
+        T.StructField(key, T.StringType()), T.StructField("avg_score", T.DoubleType()),
+    ])
+    state_schema = T.StructType([T.StructField("s", T.LongType()), T.StructField("n", T.LongType())])
+    order = list(order)
+
+    def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _sorted_batch(pdfs, order)
+        rows = rows[rows[value].notna()]
+        s, n = state.get if state.exists else (0, 0)
+        out = []
+        for seq, x in zip(rows["seq"].tolist(), rows[value].tolist()):
+            units_x = int(round(float(x) * units))
+            s_new, n_new = s + units_x, n + 1
+            if n == 0:
+                out.append((seq, True, key_values[0], s_new / (n_new * units)))
+            elif units_x * n_new != s_new:
+                out.append((seq, False, key_values[0], s / (n * units)))
+                out.append((seq, True, key_values[0], s_new / (n_new * units)))
+            s, n = s_new, n_new
+        if len(rows):
+            state.update((int(s), int(n)))
+        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
