@@ -26,7 +26,7 @@ from tidewater.operators.ordered import Agg, arrival_blocks, prior_max, running
 from tidewater.operators.ranking import rank_top
 from tidewater.operators.windows import as_instants, with_tumbling
 from tidewater.plans.ticks import record_highs_of
-from tidewater.session import use_utc
+from tidewater.session import materialize, use_utc
 from tidewater.sources.tables import read_table
 
 # Default search texts when a caller names none.
@@ -88,7 +88,9 @@ def best_score_with_lateness_of(
     marked = prior_max(rows, "seq", "ts_s", block=blk)
     windowed = with_tumbling(marked, "ts_s", size_s)
     status = lateness_status(F.col("prior_max"), F.col("window_end"), delay_s, lateness_s)
-    kept = windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
+    kept = materialize(
+        windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
+    )
     record = F.struct(
         F.col("score"), (-F.col("seq")).alias("neg_seq"), F.col("course"), F.col("ts_s"), F.col("seq")
     )
@@ -300,7 +302,7 @@ def student_top2_changelog_of(scores: DataFrame) -> DataFrame:
     )
     pos, m_before = F.col("pos"), F.col("m_before")
     second = F.when(pos.isNotNull() & m_before.isNotNull(), F.least(pos, m_before))
-    with_second = first_pass.withColumn("second", second)
+    with_second = materialize(first_pass.withColumn("second", second))
     both = running(
         with_second, "seq", [Agg("w_before", "max", F.col("second"))], keys=["stu_id"],
         inclusive=False, block=blk,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,3 +40,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def checkpoint_path(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh (or named) location below the shared checkpoint folder for one job."""
     return posixpath.join(checkpoint_root(spark), job, run_id or uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage by checkpointing it into the shared checkpoint folder.
+
+    Used between passes of multi-pass jobs, whose later passes read an earlier
+    result twice: the result is computed once, and a lost executor costs a
+    re-read instead of a recomputation.  Without a configured checkpoint
+    folder the lineage is kept (and the earlier pass is recomputed).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get(CHECKPOINT_CONF, None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
