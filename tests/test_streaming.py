@@ -217,3 +217,28 @@ def test_mean_changelog_stream_equals_batch_for_any_split(spark, small_dir, scra
     stream = mean_changelog_stream(file_stream(spark, source, STUDENT_SCORES, 3), "stu_id", "score", ["seq"])
     out = _run_to_folder(stream, scratch_dir, "log")
     assert_same_rows(spark.read.parquet(out).drop("batch_id"), student_avg_changelog_of(scores))
+
+
+def test_top2_changelog_and_running_mean_streams_equal_batch(spark, small_dir, scratch_dir):
+    from tidewater.plans.scores import running_course_avg, student_top2_changelog_of
+    from tidewater.sources.tables import COURSE_SCORES, STUDENT_SCORES
+    from tidewater.streaming.state import running_mean_stream, top2_changelog_stream
+
+    scores = spark.read.schema(STUDENT_SCORES).parquet(os.path.join(small_dir, "student_scores.parquet"))
+    rows = scores.orderBy("seq").collect()
+    source = os.path.join(scratch_dir, "scores")
+    for i, cut in enumerate(range(0, len(rows), 11)):
+        _write_rows(spark, rows[cut:cut + 11], STUDENT_SCORES, source, f"f{i:05d}")
+    stream = top2_changelog_stream(file_stream(spark, source, STUDENT_SCORES, 2), "stu_id", "score", ["seq"])
+    out = _run_to_folder(stream, scratch_dir, "top2")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), student_top2_changelog_of(scores))
+
+    courses = spark.read.schema(COURSE_SCORES).parquet(os.path.join(small_dir, "course_scores.parquet"))
+    crow = courses.orderBy("seq").collect()
+    csource = os.path.join(scratch_dir, "courses")
+    for i, cut in enumerate(range(0, len(crow), 13)):
+        _write_rows(spark, crow[cut:cut + 13], COURSE_SCORES, csource, f"f{i:05d}")
+    stream = running_mean_stream(file_stream(spark, csource, COURSE_SCORES, 3), "course", "score", ["seq"])
+    out = _run_to_folder(stream, scratch_dir, "means")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id").select("seq", "course", "running_avg"),
+                     running_course_avg(spark, small_dir))

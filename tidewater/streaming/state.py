@@ -116,3 +116,75 @@ def mean_changelog_stream(
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def top2_changelog_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
+    """Top two values above 0 per key (0.0 when empty) as a retract changelog.
+
+    A key's first row adds ranks 1 and 2; later rows retract and re-add only
+    the ranks whose value changes.  The state is the current two values.
+    """
+    out_schema = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("is_add", T.BooleanType()),
+        T.StructField("rank", T.IntegerType()), T.StructField(key, T.StringType()),
+        T.StructField("score", T.DoubleType()),
+    ])
+    state_schema = T.StructType([T.StructField("t1", T.DoubleType()), T.StructField("t2", T.DoubleType())])
+    order = list(order)
+
+    def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _sorted_batch(pdfs, order)
+        rows = rows[rows[value].notna()]
+        seen = state.exists
+        t1, t2 = state.get if seen else (0.0, 0.0)
+        out = []
+        for seq, x in zip(rows["seq"].tolist(), rows[value].tolist()):
+            n1, n2 = t1, t2
+            if x > 0:
+                if x > t1:
+                    n1, n2 = x, t1
+                elif x > t2:
+                    n2 = x
+            if not seen:
+                out += [(seq, True, 1, key_values[0], n1), (seq, True, 2, key_values[0], n2)]
+                seen = True
+            else:
+                for rank, old, new in ((1, t1, n1), (2, t2, n2)):
+                    if old != new:
+                        out += [(seq, False, rank, key_values[0], old), (seq, True, rank, key_values[0], new)]
+            t1, t2 = n1, n2
+        if len(rows):
+            state.update((float(t1), float(t2)))
+        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def running_mean_stream(df: DataFrame, key: str, value: str, order: Sequence[str],
+                        out: str = "running_avg") -> DataFrame:
+    """Each row with a non-null value, with the mean of its key's values so far (inclusive).
+
+    The state is the key's exact integer sum and count; integer values only.
+    """
+    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField(key, T.StringType()),
+                               T.StructField(out, T.DoubleType())])
+    state_schema = T.StructType([T.StructField("s", T.LongType()), T.StructField("n", T.LongType())])
+    order = list(order)
+
+    def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _sorted_batch(pdfs, order)
+        rows = rows[rows[value].notna()]
+        s, n = state.get if state.exists else (0, 0)
+        values = rows[value].to_numpy(dtype="int64")
+        sums = s + np.cumsum(values)
+        counts = n + np.arange(1, len(values) + 1)
+        if len(values):
+            state.update((int(sums[-1]), int(counts[-1])))
+        yield pd.DataFrame({"seq": rows["seq"].to_numpy(dtype="int64"), key: key_values[0],
+                            out: sums / counts})
+
+    return df.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
