@@ -242,3 +242,20 @@ def test_top2_changelog_and_running_mean_streams_equal_batch(spark, small_dir, s
     out = _run_to_folder(stream, scratch_dir, "means")
     assert_same_rows(spark.read.parquet(out).drop("batch_id").select("seq", "course", "running_avg"),
                      running_course_avg(spark, small_dir))
+
+
+def test_late_url_stream_counts_offset_windows(spark, scratch_dir):
+    from tidewater.sources.tables import PAGE_HITS
+    from tidewater.streaming.windows import late_url_counts_stream
+
+    # Clicks made up for the test; one carries a leading blank, one has no url.
+    rows = [(1, "a", " ./home", 4_000), (2, "b", "./home", 6_000), (3, "a", "./home", 14_999),
+            (4, "c", None, 7_000), (5, "b", "./cart", 15_000)]
+    source = os.path.join(scratch_dir, "hits")
+    _write_rows(spark, rows, PAGE_HITS, source, "all")
+    stream = late_url_counts_stream(file_stream(spark, source, PAGE_HITS))
+    out = os.path.join(scratch_dir, "out")
+    (stream.writeStream.outputMode("update").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+     .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start().awaitTermination())
+    got = sorted((r.url, r.window_start_ms, r.cnt) for r in spark.read.parquet(out).collect())
+    assert got == [("./cart", 15_000, 1), ("./home", -5_000, 1), ("./home", 5_000, 2)]

@@ -20,11 +20,11 @@ from tidewater.functions.registry import (
 )
 from tidewater.functions.strings import control_trim, format_record
 from tidewater.functions.time import hour_bucket
-from tidewater.operators.lateness import DROPPED, kept_by_watermark, lateness_status
-from tidewater.operators.ordered import prior_max
+from tidewater.operators.lateness import DROPPED, LATE, kept_by_watermark, lateness_status
+from tidewater.operators.ordered import Agg, arrival_blocks, prior_max, running
 from tidewater.operators.ranking import rank_top
 from tidewater.operators.windows import as_instants, with_sliding, with_tumbling
-from tidewater.session import use_utc
+from tidewater.session import materialize, use_utc
 from tidewater.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -283,6 +283,56 @@ def late_url_counts_with_side_output(spark: SparkSession, base_dir: str) -> Data
     return counts
 
 
+def late_url_emissions_of(
+    hits: DataFrame, size_ms: int = 10_000, offset_ms: int = 5_000, delay_ms: int = 5_000,
+    lateness_ms: int = 60_000,
+) -> DataFrame:
+    """Every emission of the late URL counts: the on-time result, then one per late row.
+
+    Emission 1 is the count of a window's on-time rows (when it has any); each
+    late row, in arrival order, re-emits the window with its count so far.  On-
+    time rows of a window all arrive before its first late row, so one keyed
+    running count numbers the emissions.
+    """
+    clean = hits.where(F.col("url").isNotNull()).withColumn("url", control_trim(F.col("url")))
+    blk = arrival_blocks(clean, "seq")
+    marked = prior_max(clean, "seq", "ts_ms", block=blk)
+    windowed = with_tumbling(marked, "ts_ms", size_ms, offset_ms)
+    status = lateness_status(F.col("prior_max"), F.col("window_end"), delay_ms, lateness_ms)
+    counted = materialize(
+        windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
+    )
+    runs = running(
+        counted, "seq",
+        [Agg("n_all", "count", F.lit(1)),
+         Agg("n_on", "count", F.when(F.col("status") == "on_time", F.lit(1))),
+         Agg("n_late", "count", F.when(F.col("status") == LATE, F.lit(1)))],
+        keys=["url", "window_start"], block=blk,
+    )
+    emission = F.when(F.col("status") == "on_time", F.lit(1)).otherwise(
+        F.when(F.col("n_on") > 0, 1).otherwise(0) + F.col("n_late")
+    ).cast("int")
+    emissions = runs.groupBy("url", "window_start", "window_end", emission.alias("emission")).agg(
+        F.max("n_all").alias("cnt")
+    )
+    return emissions.select(
+        "url", F.col("window_start").alias("window_start_ms"), F.col("window_end").alias("window_end_ms"),
+        "emission", "cnt",
+    )
+
+
+def late_url_count_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All emissions of the offset-window URL counts with allowed lateness."""
+    return late_url_emissions_of(_hits(spark, base_dir))
+
+
+def report_late_url_counts(spark: SparkSession, base_dir: str, rows: int = 20) -> None:
+    """Print the URL counts and their side output, each with a label column."""
+    counts, side = late_url_counts_of(_hits(spark, base_dir))
+    counts.withColumn("label", F.lit("counts")).show(rows, truncate=False)
+    side.withColumn("label", F.lit("late")).show(rows, truncate=False)
+
+
 def late_url_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """The side output of the late URL counts: rows that came later than the allowed lateness."""
     _, side = late_url_counts_of(_hits(spark, base_dir))
@@ -371,6 +421,7 @@ JOBS = (
     "sliding_pv_uv_ratio",
     "late_url_counts_with_side_output",
     "late_url_side_output",
+    "late_url_count_emissions",
     "watermark_trace",
     "hourly_top2_users",
     "processing_time_windows",

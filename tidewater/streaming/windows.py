@@ -77,3 +77,22 @@ def processing_time_clicks_stream(hits: DataFrame) -> DataFrame:
     )
     return counts.select("user_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "clicks")
+
+
+def late_url_counts_stream(hits: DataFrame, delay_s: int = 5, lateness_s: int = 60) -> DataFrame:
+    """URL counts in 10 s windows shifted by 5 s, kept open for the allowed lateness.
+
+    Run in update mode: a window is re-emitted whenever a micro-batch changes
+    its count, including for late rows within ``delay + lateness``; rows
+    beyond that are dropped by the watermark.  Update mode also emits
+    intermediate results before a window closes.
+    """
+    clean = hits.where(F.col("url").isNotNull()).withColumn(
+        "url", F.regexp_replace(F.col("url"), "^[\\x{0000}-\\x{0020}]+|[\\x{0000}-\\x{0020}]+$", "")
+    )
+    timed = _timed(clean, "ts_ms", 1, f"{delay_s + lateness_s} seconds")
+    counts = timed.groupBy("url", F.window("event_time", "10 seconds", "10 seconds", "5 seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    return counts.select("url", "cnt", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
+                         F.unix_millis(F.col("w.end")).alias("window_end_ms"))
