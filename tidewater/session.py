@@ -58,3 +58,26 @@ def materialize(df: DataFrame) -> DataFrame:
             return df
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def recommended_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for running these jobs on ``input_bytes`` of input.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of shuffled data (adaptive execution then coalesces small ones); skewed
+    join partitions are split; scans read splits of the same size.  Pass the
+    result to ``SparkSession.builder.config(map=...)`` when building a session.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
