@@ -21,7 +21,6 @@ Change = tuple[Column, Sequence[Column], Sequence[Column]]
 
 def emit_changes(
     df: DataFrame,
-    first: Column,
     firsts: Sequence[Entry],
     changes: Sequence[Change],
     value_names: Sequence[str],
@@ -33,10 +32,8 @@ def emit_changes(
     condition holds (a key's first result).  ``changes`` are
     ``(condition, old_values, new_values)``: when the condition holds the row
     emits ``(false, old)`` then ``(true, new)``.  ``carry`` columns are copied
-    to every record.  ``first`` is kept for symmetry with the stream form,
-    where it comes from keyed state.
+    to every record.
     """
-    del first
 
     def record(is_add: Column, values: Sequence[Column]) -> Column:
         fields = [is_add.alias("is_add")] + [v.alias(n) for v, n in zip(values, value_names)]

@@ -238,7 +238,7 @@ def student_count_changelog_of(scores: DataFrame) -> DataFrame:
     counted = running(scores, "seq", [Agg("n", "count", F.lit(1))], keys=["stu_id"])
     first = F.col("n") == 1
     return emit_changes(
-        counted, first,
+        counted,
         [(F.lit(True), first, [F.col("n")])],
         [(~first, [F.col("n") - 1], [F.col("n")])],
         ["cnt"],
@@ -273,7 +273,7 @@ def student_avg_changelog_of(scores: DataFrame) -> DataFrame:
     first = n == 1
     changed = (~first) & (x * n != s)
     return emit_changes(
-        summed, first,
+        summed,
         [(F.lit(True), first, [new_mean])],
         [(changed, [old_mean], [new_mean])],
         ["avg_score"],
@@ -314,7 +314,7 @@ def student_top2_changelog_of(scores: DataFrame) -> DataFrame:
     t2_new = F.greatest(t2_old, F.coalesce(F.col("second"), zero))
     first = F.col("n_before") == 0
     return emit_changes(
-        both, first,
+        both,
         [(F.lit(True), first, [F.lit(1), t1_new]), (F.lit(True), first, [F.lit(2), t2_new])],
         [
             ((~first) & (t1_new != t1_old), [F.lit(1), t1_old], [F.lit(1), t1_new]),
