@@ -36,6 +36,12 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 DEFAULT_MAX_BLOCKS = 1 << 16
 
+# Order-column statistics per (plan, column), reused within a session.  Any
+# low bound and width give correct blocks (contiguous ranges of the order);
+# the statistics only balance them, so a cached value never changes a result.
+_STATS: dict[tuple[int, str], tuple[int, int, int]] = {}
+_STATS_LIMIT = 256
+
 
 @dataclass(frozen=True)
 class Agg:
@@ -75,18 +81,25 @@ def arrival_blocks(
 ) -> Column:
     """Column numbering contiguous ranges of the integer ``order_col``.
 
-    Runs one aggregate query (min, max and count of ``order_col``) and returns
-    ``(order_col - min) div width``.  With a unique order column a block never
+    Runs one aggregate query (min, max and count of ``order_col``; reused for
+    the same plan within a session) and returns ``(order_col - min) div width``.  With a unique order column a block never
     holds more than ``width`` rows; the number of blocks is at least a few per
     core, so small inputs still spread over the cluster, and at most
     ``max_blocks``.
     """
-    stats = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
-    ).first()
-    if stats is None or stats["n"] == 0:
-        return F.lit(0).cast("long")
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    cache_key = (df.semanticHash(), order_col)
+    cached = _STATS.get(cache_key)
+    if cached is None:
+        stats = df.agg(
+            F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
+        ).first()
+        if stats is None or stats["n"] == 0:
+            return F.lit(0).cast("long")
+        cached = (int(stats["lo"]), int(stats["hi"]), int(stats["n"]))
+        if len(_STATS) >= _STATS_LIMIT:
+            _STATS.clear()
+        _STATS[cache_key] = cached
+    lo, hi, n = cached
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(4 * parallelism, math.ceil(n / rows_per_block))
     blocks = max(1, min(wanted, max_blocks, n))
