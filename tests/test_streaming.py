@@ -259,3 +259,38 @@ def test_late_url_stream_counts_offset_windows(spark, scratch_dir):
      .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start().awaitTermination())
     got = sorted((r.url, r.window_start_ms, r.cnt) for r in spark.read.parquet(out).collect())
     assert got == [("./cart", 15_000, 1), ("./home", -5_000, 1), ("./home", 5_000, 2)]
+
+
+def test_multi_interval_streams_write_one_table_per_size(spark, scratch_dir):
+    from tidewater.plans.ticks import multi_interval_candles_of
+    from tidewater.streaming.candles import multi_interval_candle_streams
+
+    source = os.path.join(scratch_dir, "ticks")
+    _one_file_per_row(spark, TICK_ROWS, TICKS, source)
+    _seal(spark, source)
+    tables = os.path.join(scratch_dir, "candles")
+    for q in multi_interval_candle_streams(spark, source, tables, checkpoint_root=os.path.join(scratch_dir, "ckpt"),
+                                           files_per_trigger=1):
+        q.awaitTermination()
+    streamed = spark.read.parquet(tables).drop("batch_id").select(
+        "stock_id", F.col("interval_minutes").cast("int"), "open_price", "highest_price", "lowest_price", "close_price")
+    expected = multi_interval_candles_of(spark.createDataFrame(TICK_ROWS, TICKS)).select(
+        "stock_id", "interval_minutes", "open_price", "highest_price", "lowest_price", "close_price")
+    assert_same_rows(streamed, expected)
+
+
+def test_window_activity_stream_reports_the_closing_watermark(spark, scratch_dir):
+    from tidewater.sources.tables import PAGE_HITS
+    from tidewater.streaming.state import window_activity_stream
+
+    # Clicks made up for the test: two windows of user a, one of b, then far later clicks close them.
+    rows = [(1, "a", "./x", 1_000), (2, "b", "./x", 2_000), (3, "a", "./y", 3_000), (4, "a", "./x", 12_000),
+            (5, "c", "./z", 30_000), (6, "c", "./z", 60_000)]
+    source = os.path.join(scratch_dir, "hits")
+    _one_file_per_row(spark, rows, PAGE_HITS, source)
+    out = _run_to_folder(window_activity_stream(file_stream(spark, source, PAGE_HITS, 1)), scratch_dir, "act")
+    got = sorted((r.user_name, r.window_start_ms, r.clicks, r.close_watermark_ms)
+                 for r in spark.read.parquet(out).collect())
+    assert [(u, s, c) for u, s, c, _ in got] == [("a", 0, 2), ("a", 10_000, 1), ("b", 0, 1), ("c", 30_000, 1)]
+    for _, start, _, wm in got:
+        assert wm >= start + 10_000

@@ -93,3 +93,31 @@ def candles_to_database(
         prepare=lambda df: df.withColumn("stock_time", F.to_timestamp("stock_time", "yyyy-MM-dd HH:mm:ss")),
     )
     return candle_stream(spark, source, store, checkpoint)
+
+
+def multi_interval_candle_streams(
+    spark: SparkSession, source: str, table_root: str, minutes=(1, 5, 60),
+    checkpoint_root: str | None = None, files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """One candle query per window size over the same tick folder, each into its own table.
+
+    Each size has its own watermark state and checkpoint, so one size can
+    drop a tick that another keeps.  Tables are ``table_root/interval_minutes=<m>``,
+    one folder per micro-batch inside.
+    """
+    import posixpath
+
+    from tidewater.streaming.sinks import ParquetBatchStore
+
+    use_utc(spark)
+    root = checkpoint_root or checkpoint_path(spark, "multi-interval-candles")
+    queries = []
+    for m in minutes:
+        candles = stream_candles(file_stream(spark, source, TICKS, files_per_trigger), minutes=m)
+        store = ParquetBatchStore(posixpath.join(table_root, f"interval_minutes={m}"))
+        queries.append(
+            candles.writeStream.outputMode("append")
+            .option("checkpointLocation", posixpath.join(root, f"interval-{m}"))
+            .foreachBatch(store.write).trigger(availableNow=True).start()
+        )
+    return queries

@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -188,3 +189,42 @@ def running_mean_stream(df: DataFrame, key: str, value: str, order: Sequence[str
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def window_activity_stream(
+    hits: DataFrame, size_ms: int = 10_000, delay: str = "5 seconds"
+) -> DataFrame:
+    """Clicks per user and window, emitted when the watermark closes the window, with that watermark.
+
+    Keyed state per (user, window start) counts clicks; an event-time timeout
+    at the window end fires once the watermark passes it, and the emitted row
+    carries the watermark at that moment.  Run in append mode.
+    """
+    timed = hits.withColumn("event_time", F.timestamp_millis(F.col("ts_ms"))).withWatermark("event_time", delay)
+    keyed = timed.withColumn(
+        "window_start_ms", (F.floor(F.col("ts_ms") / F.lit(size_ms)) * F.lit(size_ms)).cast("long")
+    ).select("user_name", "window_start_ms", "event_time")
+    out_schema = T.StructType([
+        T.StructField("user_name", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+        T.StructField("window_end_ms", T.LongType()), T.StructField("clicks", T.LongType()),
+        T.StructField("close_watermark_ms", T.LongType()),
+    ])
+    state_schema = T.StructType([T.StructField("clicks", T.LongType())])
+
+    def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user, start = key_values
+        if state.hasTimedOut:
+            (clicks,) = state.get
+            state.remove()
+            yield pd.DataFrame([(user, start, start + size_ms, clicks, state.getCurrentWatermarkMs())],
+                               columns=[f.name for f in out_schema.fields])
+            return
+        seen = state.get[0] if state.exists else 0
+        added = sum(len(p) for p in pdfs)
+        state.update((int(seen + added),))
+        state.setTimeoutTimestamp(int(start + size_ms))
+        yield pd.DataFrame(columns=[f.name for f in out_schema.fields])
+
+    return keyed.groupBy("user_name", "window_start_ms").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )

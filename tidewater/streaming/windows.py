@@ -96,3 +96,20 @@ def late_url_counts_stream(hits: DataFrame, delay_s: int = 5, lateness_s: int =
     )
     return counts.select("url", "cnt", F.unix_millis(F.col("w.start")).alias("window_start_ms"),
                          F.unix_millis(F.col("w.end")).alias("window_end_ms"))
+
+
+def best_score_lateness_stream(scores: DataFrame, size: str = "10 seconds", delay_s: int = 3,
+                               lateness_s: int = 30) -> DataFrame:
+    """Best record per student and window, kept open for the allowed lateness; run in update mode.
+
+    The watermark trails by ``delay + lateness``; every micro-batch that
+    changes a window re-emits its best record, so late records within the
+    allowed lateness produce a new emission.
+    """
+    scored = _timed(scores.where(F.col("score").isNotNull()), "ts_s", 1000, f"{delay_s + lateness_s} seconds")
+    record = F.struct("course", "score", "ts_s", "seq")
+    order = F.struct(F.col("score"), (-F.col("seq")).alias("neg_seq"))
+    best = scored.groupBy("student", F.window("event_time", size).alias("w")).agg(
+        F.max_by(record, order).alias("b")
+    )
+    return best.select("student", F.col("w.start").alias("window_start"), "b.course", "b.score", "b.ts_s")
