@@ -63,8 +63,8 @@ class JdbcBatchStore:
         rows.write.jdbc(self.url, self.table, mode="append", properties=self.properties)
 
 
-def print_batch(df: DataFrame, batch_id: int, label: str | None = None, rows: int = 1000) -> None:
-    """Print a micro-batch to the console, optionally with a label column."""
+def print_batch(df: DataFrame, batch_id: int, label: str | None = None, rows: int | None = None) -> None:
+    """Print a micro-batch to the console (every row unless ``rows`` caps it), optionally labelled."""
     shown = df.withColumn("label", F.lit(label)) if label else df
     print(f"-- batch {batch_id}" + (f" [{label}]" if label else ""))
-    shown.show(rows, truncate=False)
+    shown.show(rows if rows is not None else max(1, df.count()), truncate=False)
