@@ -1,5 +1,5 @@
 -- Daily candles per listed instrument with the change from the start price.
-SELECT t.stock_id, i.name, to_timestamp((t.ts_ms // 86400000) * 86400)::DATE AS trade_date,
+SELECT t.stock_id, i.name, (DATE '1970-01-01' + (t.ts_ms // 86400000)::INTEGER) AS trade_date,
        arg_min(t.price, (t.ts_ms, t.seq)) AS open_price, max(t.price) AS highest_price,
        min(t.price) AS lowest_price, arg_max(t.price, (t.ts_ms, t.seq)) AS close_price,
        count(*) AS tick_count,
