@@ -71,36 +71,35 @@ def user_weighted_avg_time(spark: SparkSession, base_dir: str, salts: int = DEFA
     hits = _hits(spark, base_dir)
     spark = hits.sparkSession
     fn = register_weighted_avg(spark)
-    hits.createOrReplaceTempView("page_hits")
     return spark.sql(f"""
         WITH partial AS (
             SELECT user_name, sum(CAST(ts_ms AS DECIMAL(38, 0)) * 1) AS weighted, sum(1) AS weight
-            FROM page_hits
+            FROM {{page_hits}}
             GROUP BY user_name, pmod(hash(seq), {int(salts)})
         )
         SELECT user_name, {fn}(weighted, weight) AS avg_ts
         FROM partial GROUP BY user_name
-    """)
+    """, page_hits=hits)
 
 
 def user_name_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every click with the JVM string hash of its user name, via the registered ``java_hash``."""
     hits = _hits(spark, base_dir)
     fn = register_java_hash(hits.sparkSession)
-    hits.createOrReplaceTempView("page_hits")
-    return hits.sparkSession.sql(f"SELECT seq, user_name, {fn}(user_name) AS name_hash FROM page_hits")
+    return hits.sparkSession.sql(
+        f"SELECT seq, user_name, {fn}(user_name) AS name_hash FROM {{page_hits}}", page_hits=hits
+    )
 
 
 def split_url_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each click joined laterally to the pieces of its URL split at ``?`` (with UTF-16 lengths)."""
     hits = _hits(spark, base_dir)
     fn = register_split_url(hits.sparkSession)
-    hits.createOrReplaceTempView("page_hits")
     return hits.sparkSession.sql(f"""
         SELECT h.seq, p.pos, h.user_name, h.url, p.word, p.len
-        FROM (SELECT *, {fn}(url) AS pieces FROM page_hits WHERE url IS NOT NULL) h,
+        FROM (SELECT *, {fn}(url) AS pieces FROM {{page_hits}} WHERE url IS NOT NULL) h,
              LATERAL inline(h.pieces) p
-    """)
+    """, page_hits=hits)
 
 
 def hourly_text_lines_of(hits: DataFrame) -> DataFrame:

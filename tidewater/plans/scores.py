@@ -364,14 +364,13 @@ def student_avg_scores(spark: SparkSession, base_dir: str, salts: int = DEFAULT_
     scores = _student_scores(spark, base_dir)
     spark = scores.sparkSession
     fn = register_mean(spark)
-    scores.createOrReplaceTempView("student_scores")
     return spark.sql(f"""
         WITH partial AS (
             SELECT stu_id, sum(CAST(score AS DECIMAL(38, 10))) AS total, count(score) AS n
-            FROM student_scores GROUP BY stu_id, pmod(hash(seq), {int(salts)})
+            FROM {{student_scores}} GROUP BY stu_id, pmod(hash(seq), {int(salts)})
         )
         SELECT stu_id, {fn}(total, n) AS avg_score FROM partial GROUP BY stu_id
-    """)
+    """, student_scores=scores)
 
 
 def moving_score_stats(spark: SparkSession, base_dir: str, preceding: int = 2) -> DataFrame:
@@ -393,9 +392,9 @@ def rescaled_scores(spark: SparkSession, base_dir: str, ratio: float = 150.0) ->
     """Every score rescaled to a ``ratio``-point scale by the registered ``change_score``."""
     scores = _student_scores(spark, base_dir)
     fn = register_change_score(scores.sparkSession)
-    scores.createOrReplaceTempView("student_scores")
     return scores.sparkSession.sql(
-        f"SELECT seq, stu_id, name, score, {fn}(score, {float(ratio)}) AS changed_score FROM student_scores"
+        f"SELECT seq, stu_id, name, score, {fn}(score, {float(ratio)}) AS changed_score FROM {{student_scores}}",
+        student_scores=scores,
     )
 
 
@@ -403,11 +402,10 @@ def score_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grade level and JVM hash of every non-null score via the registered ``assess_score``."""
     scores = _student_scores(spark, base_dir)
     fn = register_assess_score(scores.sparkSession, good=90, fair=80, passing=60)
-    scores.createOrReplaceTempView("student_scores")
     return scores.sparkSession.sql(f"""
         SELECT s.seq, s.stu_id, s.name, s.score, a.level, a.hash_code
-        FROM (SELECT *, {fn}(score) AS assessed FROM student_scores) s, LATERAL inline(s.assessed) a
-    """)
+        FROM (SELECT *, {fn}(score) AS assessed FROM {{student_scores}}) s, LATERAL inline(s.assessed) a
+    """, student_scores=scores)
 
 
 def validate_scores_of(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
