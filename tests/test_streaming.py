@@ -294,3 +294,48 @@ def test_window_activity_stream_reports_the_closing_watermark(spark, scratch_dir
     assert [(u, s, c) for u, s, c, _ in got] == [("a", 0, 2), ("a", 10_000, 1), ("b", 0, 1), ("c", 30_000, 1)]
     for _, start, _, wm in got:
         assert wm >= start + 10_000
+
+
+def test_socket_word_count_transform_on_a_text_stream(spark, scratch_dir):
+    from tidewater.streaming.jobs import socket_word_count_stream
+
+    source = os.path.join(scratch_dir, "text")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.txt"), "w") as fh:
+        fh.write("hello Java\nHello Spark\nhello Java\n")
+    lines = spark.readStream.text(source).withColumnRenamed("value", "line")
+    out = _run_to_folder(socket_word_count_stream(lines), scratch_dir, "words")
+    finals = {}
+    for r in spark.read.parquet(out).collect():
+        finals[r.word] = max(finals.get(r.word, 0), r.running_count)
+    assert finals == {"hello": 2, "Java": 2, "Hello": 1, "Spark": 1}
+
+
+def test_processing_time_window_stream_counts_every_click(spark, small_dir, scratch_dir):
+    from tidewater.sources.tables import PAGE_HITS
+    from tidewater.streaming.windows import processing_time_clicks_stream
+
+    hits = spark.read.schema(PAGE_HITS).parquet(os.path.join(small_dir, "page_hits.parquet"))
+    source = os.path.join(scratch_dir, "hits")
+    _write_rows(spark, hits.collect(), PAGE_HITS, source, "all")
+    out = os.path.join(scratch_dir, "out")
+    (processing_time_clicks_stream(file_stream(spark, source, PAGE_HITS)).writeStream.outputMode("update")
+     .option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+     .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out).groupBy().sum("clicks").first()[0]
+    assert got == hits.count()
+
+
+def test_topic_csv_filter_transform(spark, small_dir):
+    from tidewater.plans.topics import topic_student_filter
+    from tidewater.sources.topics import recorded_messages
+    from tidewater.streaming.jobs import student_filter_messages
+
+    messages = recorded_messages(spark, small_dir, "student-csv")
+    stu_id = topic_student_filter(spark, small_dir).select("stu_id").first()
+    if stu_id is None:
+        return
+    rendered = student_filter_messages(messages, stu_id[0])
+    expected = topic_student_filter(spark, small_dir, stu_id[0]).select(
+        F.concat_ws(",", "stu_id", "name", F.col("score").cast("string"), F.col("ts_s").cast("string")).alias("msg_value"))
+    assert sorted(r.msg_value for r in rendered.collect()) == sorted(r.msg_value for r in expected.collect())

@@ -27,9 +27,14 @@ def word_count_stream(lines: DataFrame, text_col: str = "line",
 
 
 def socket_word_count_stream(lines: DataFrame) -> DataFrame:
-    """Running word counts over socket lines, numbered by arrival within each micro-batch."""
-    numbered = lines.withColumn("line_no", F.monotonically_increasing_id()).withColumn("file", F.lit("socket"))
-    return word_count_stream(numbered)
+    """Running word counts over socket lines, one result per word occurrence.
+
+    A socket delivers one ordered partition and no line numbers, so word
+    occurrences are counted in the order they are delivered (a shuffle keeps
+    the order of rows coming from one partition).
+    """
+    toks = tokens(lines, "line")
+    return running_count_stream(toks, "word", [])
 
 
 def start_word_count(

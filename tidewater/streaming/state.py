@@ -21,7 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def _sorted_batch(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    """One key's rows of a micro-batch, sorted by ``order`` (kept as delivered when empty)."""
     frame = pd.concat(list(pdfs), ignore_index=True)
+    if not order:
+        return frame
     return frame.sort_values(list(order), kind="mergesort").reset_index(drop=True)
 
 
