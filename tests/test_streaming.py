@@ -339,3 +339,47 @@ def test_topic_csv_filter_transform(spark, small_dir):
     expected = topic_student_filter(spark, small_dir, stu_id[0]).select(
         F.concat_ws(",", "stu_id", "name", F.col("score").cast("string"), F.col("ts_s").cast("string")).alias("msg_value"))
     assert sorted(r.msg_value for r in rendered.collect()) == sorted(r.msg_value for r in expected.collect())
+
+
+def test_remaining_window_streams_run_and_agree_with_batch(spark, scratch_dir):
+    from tidewater.plans.clicks import minute_unique_visitors, user_click_counts_tumbling
+    from tidewater.plans.scores import record_high_scores, windowed_best_score
+    from tidewater.sources.tables import COURSE_SCORES, PAGE_HITS
+    from tidewater.streaming.jobs import record_high_scores_stream
+    from tidewater.streaming.windows import (
+        best_score_lateness_stream,
+        best_score_stream,
+        unique_visitors_stream,
+        user_clicks_stream,
+    )
+
+    # Clicks and scores made up for the test, in order (no late rows), then one far-future row each.
+    clicks = [(i + 1, u, "./x", t) for i, (u, t) in enumerate(
+        [("a", 1_000), ("b", 2_500), ("a", 3_900), ("a", 5_000), ("c", 61_000), ("b", 62_000), ("a", 190_000)])]
+    scores = [(i + 1, s, c, sc, t) for i, (s, c, sc, t) in enumerate(
+        [("s", "x", 80, 100), ("s", "y", 80, 101), ("t", "x", 55, 105), ("s", "z", 90, 112), ("t", "y", 70, 118),
+         ("t", "z", None, 119), ("s", "x", 60, 500)])]
+    tables = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(clicks, PAGE_HITS).write.parquet(os.path.join(tables, "page_hits.parquet"))
+    spark.createDataFrame(scores, COURSE_SCORES).write.parquet(os.path.join(tables, "course_scores.parquet"))
+    hit_src, score_src = os.path.join(scratch_dir, "hits"), os.path.join(scratch_dir, "scores")
+    _one_file_per_row(spark, clicks, PAGE_HITS, hit_src)
+    _one_file_per_row(spark, scores, COURSE_SCORES, score_src)
+
+    def closed(df, end_col, horizon):
+        return df.where(F.col(end_col) < F.lit(horizon))
+
+    out = _run_to_folder(user_clicks_stream(file_stream(spark, hit_src, PAGE_HITS, 1)), scratch_dir, "uc")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"),
+                     closed(user_click_counts_tumbling(spark, tables), "window_end", "1970-01-01 00:03:00"))
+    out = _run_to_folder(unique_visitors_stream(file_stream(spark, hit_src, PAGE_HITS, 1)), scratch_dir, "uv")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"),
+                     closed(minute_unique_visitors(spark, tables), "window_end", "1970-01-01 00:03:00"))
+    out = _run_to_folder(best_score_stream(file_stream(spark, score_src, COURSE_SCORES, 1)), scratch_dir, "bs")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"),
+                     closed(windowed_best_score(spark, tables), "window_start", "1970-01-01 00:08:00"))
+    late = _run_to_folder(best_score_lateness_stream(file_stream(spark, score_src, COURSE_SCORES, 1)), scratch_dir, "bl")
+    assert spark.read.parquet(late).count() >= 3
+    out = _run_to_folder(record_high_scores_stream(file_stream(spark, score_src, COURSE_SCORES, 2)), scratch_dir, "rh")
+    assert_same_rows(spark.read.parquet(out).drop("batch_id").select("seq", "student", "score", "course", "ts_s"),
+                     record_high_scores(spark, tables))
