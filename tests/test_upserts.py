@@ -11,7 +11,13 @@ from tests.helpers import assert_same_rows
 from tidewater.plans.shop import load_day, read_user_totals, user_totals_merge
 from tidewater.plans.ticks import candle_table_of
 from tidewater.sources.tables import TICKS, read_table
-from tidewater.streaming.upsert import partial_candles, read_candle_table, write_partial
+from tidewater.streaming.upsert import (
+    batch_part,
+    compact_candle_table,
+    partial_candles,
+    read_candle_table,
+    write_partial,
+)
 
 
 def test_candle_table_is_independent_of_batches_and_replays(spark, small_dir, scratch_dir):
@@ -21,11 +27,16 @@ def test_candle_table_is_independent_of_batches_and_replays(spark, small_dir, sc
     rng.shuffle(rows)
     cuts = sorted(rng.sample(range(1, len(rows)), 4))
     table = os.path.join(scratch_dir, "candles")
-    for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
-        write_partial(partial_candles(spark.createDataFrame(rows[a:b], TICKS)), table, f"part=batch-{i:012d}")
+    parts = os.path.join(table, "parts")
+    bounds = list(zip([0, *cuts], [*cuts, len(rows)]))
+    for i, (a, b) in enumerate(bounds):
+        write_partial(partial_candles(spark.createDataFrame(rows[a:b], TICKS)), parts, batch_part(i))
+        if i == 1:
+            compact_candle_table(spark, table, upto=1)
+        if i == 3:
+            compact_candle_table(spark, table, upto=3)
     # The second batch runs again after a failure: it rewrites its own partial.
-    write_partial(partial_candles(spark.createDataFrame(rows[cuts[0]:cuts[1]], TICKS)), table,
-                  f"part=batch-{1:012d}")
+    write_partial(partial_candles(spark.createDataFrame(rows[cuts[0]:cuts[1]], TICKS)), parts, batch_part(1))
     assert_same_rows(read_candle_table(spark, table), candle_table_of(ticks))
 
 

@@ -9,7 +9,12 @@ lands in a later partial and corrects the folded row.
 
 Candle partials keep the (time, arrival) position of their open and close so
 that folding picks the right prices: the smallest ``struct(ts, seq, price)``
-opens, the largest closes.
+opens, the largest closes.  ``compact_candle_table`` folds partials into a
+snapshot in the same format, so reads stay proportional to the table plus the
+batches since the last compaction.
+
+Layout: ``<table>/parts/part=<batch id>/`` for partials and
+``<table>/snapshots/upto=<batch id>/`` for snapshots.
 """
 
 from __future__ import annotations
@@ -40,26 +45,76 @@ def partial_candles(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
 
 def fold_candles(partials: DataFrame) -> DataFrame:
     """Merge candle parts into one candle per instrument and window."""
-    merged = partials.groupBy("stock_id", "window_start", "window_end").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
-        F.max("highest_price").alias("highest_price"), F.min("lowest_price").alias("lowest_price"),
-        F.sum("tick_count").cast("long").alias("tick_count"),
-    )
-    merged = merged.select(
+    merged = merge_partials(partials).select(
         "stock_id", "window_start", "window_end", F.col("first.price").alias("open_price"),
         "highest_price", "lowest_price", F.col("last.price").alias("close_price"), "tick_count",
     )
     return as_instants(merged, 1, "window_start", "window_end")
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine candle parts into one part per instrument and window (still mergeable)."""
+    return partials.groupBy("stock_id", "window_start", "window_end").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.max("highest_price").alias("highest_price"), F.min("lowest_price").alias("lowest_price"),
+        F.sum("tick_count").cast("long").alias("tick_count"),
+    )
+
+
 def write_partial(partials: DataFrame, table_path: str, part: str) -> None:
     """Write (or rewrite) one named partial of a merge-on-read table."""
     partials.write.mode("overwrite").parquet(posixpath.join(table_path, part))
 
 
+def batch_part(batch_id: int) -> str:
+    """Folder name of a micro-batch's partial: ``part=<12-digit batch id>``."""
+    return f"part={batch_id:012d}"
+
+
+def _parts(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(posixpath.join(table_path, "parts"))
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    snapshots = posixpath.join(table_path, "snapshots")
+    try:
+        row = spark.read.parquet(snapshots).agg(F.max("upto").alias("upto")).first()
+    except Exception as err:  # no snapshot written yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+            return None
+        raise
+    return None if row is None or row["upto"] is None else int(row["upto"])
+
+
 def read_candle_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current candle table: every committed partial folded together."""
-    return fold_candles(spark.read.parquet(table_path).drop("part"))
+    """The current candle table: the latest snapshot folded with every newer partial."""
+    upto = _latest_snapshot(spark, table_path)
+    parts = _parts(spark, table_path)
+    if upto is None:
+        return fold_candles(parts.drop("part"))
+    snapshot = spark.read.parquet(posixpath.join(table_path, "snapshots", f"upto={upto:012d}"))
+    newer = parts.where(F.col("part") > F.lit(upto)).drop("part")
+    return fold_candles(snapshot.unionByName(newer))
+
+
+def compact_candle_table(spark: SparkSession, table_path: str, upto: int) -> None:
+    """Fold the latest snapshot and all partials up to batch ``upto`` into a new snapshot.
+
+    The snapshot keeps the mergeable part format, so later partials still
+    fold onto it; readers use the newest snapshot and skip the partials it
+    covers.  Partials are left in place: compaction only adds a folder.
+    """
+    previous = _latest_snapshot(spark, table_path)
+    parts = _parts(spark, table_path).where(F.col("part") <= F.lit(upto))
+    if previous is not None:
+        parts = parts.where(F.col("part") > F.lit(previous))
+        base = spark.read.parquet(posixpath.join(table_path, "snapshots", f"upto={previous:012d}"))
+        parts = base.unionByName(parts.drop("part"))
+    else:
+        parts = parts.drop("part")
+    merge_partials(parts).write.mode("overwrite").parquet(
+        posixpath.join(table_path, "snapshots", f"upto={upto:012d}")
+    )
 
 
 def candle_upsert_stream(
@@ -71,7 +126,7 @@ def candle_upsert_stream(
     ticks = file_stream(spark, source, TICKS, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_partial(partial_candles(batch), table_path, f"part=batch-{batch_id:012d}")
+        write_partial(partial_candles(batch), posixpath.join(table_path, "parts"), batch_part(batch_id))
 
     writer = (
         ticks.writeStream.option("checkpointLocation", checkpoint or checkpoint_path(spark, "candle-upsert"))
