@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import Agg, running
+from tidewater.operators.ordered import DEFAULT_MAX_BLOCKS, Agg, running
 from tidewater.operators.text import word_counts
 from tidewater.plans.files import DECIMAL_TEXT, INTEGER_TEXT
 from tidewater.session import use_utc
@@ -22,8 +22,9 @@ SCORE_LINES = "score-lines"
 STUDENT_CSV = "student-csv"
 DEFAULT_MENTION = "Lumi"
 DEFAULT_TOPIC_STU_ID = "STU-1500000"
-# Offsets per block of a running count over a topic: bounds one window task.
-OFFSETS_PER_BLOCK = 1 << 16
+# Offsets per block of a running count over a topic: at least this many, and
+# wider for large topics so the block table stays within the block cap.
+MIN_OFFSETS_PER_BLOCK = 1 << 10
 
 
 def _messages(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -45,9 +46,10 @@ def running_match_count_of(messages: DataFrame, text: str) -> DataFrame:
     scan whose blocks are offset ranges of a partition.
     """
     matched = messages.where(F.col("msg_value").contains(text)).select("topic_partition", "topic_offset")
+    width = _offset_block_width(matched)
     block = F.struct(
         F.col("topic_partition"),
-        F.floor(F.col("topic_offset") / F.lit(OFFSETS_PER_BLOCK)).cast("long").alias("__ob"),
+        F.floor(F.col("topic_offset") / F.lit(width)).cast("long").alias("__ob"),
     )
     counted = running(
         matched, ["topic_partition", "topic_offset"], [Agg("n", "count", F.lit(1))], block=block
@@ -55,6 +57,19 @@ def running_match_count_of(messages: DataFrame, text: str) -> DataFrame:
     return counted.select(F.col("n").cast("string").alias("msg_value"))
 
 
+def _offset_block_width(messages: DataFrame) -> int:
+    """Offsets per block so that all partitions together stay within the block cap."""
+    stats = messages.agg(
+        F.count_distinct("topic_partition").alias("parts"),
+        F.min("topic_offset").alias("lo"), F.max("topic_offset").alias("hi"),
+    ).first()
+    if stats is None or stats["parts"] == 0:
+        return MIN_OFFSETS_PER_BLOCK
+    per_partition = max(1, DEFAULT_MAX_BLOCKS // int(stats["parts"]))
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(MIN_OFFSETS_PER_BLOCK, -(-span // per_partition))
+
+
 def topic_student_line_count(spark: SparkSession, base_dir: str, text: str = DEFAULT_MENTION) -> DataFrame:
     """Running counts of score-line messages mentioning ``text``, each published as a message."""
     return running_match_count_of(_messages(spark, base_dir, SCORE_LINES), text)
