@@ -63,3 +63,15 @@ def test_best_score_tie_goes_to_the_first_arrival(spark, scratch_dir):
     spark.createDataFrame(rows, COURSE_SCORES).write.parquet(os.path.join(scratch_dir, "course_scores.parquet"))
     best = jobs()["windowed_best_score"](spark, scratch_dir).first()
     assert (best.course, best.seq) == ("x", 1)
+
+
+def test_window_close_watermark_survives_a_far_future_time(spark, scratch_dir):
+    from tests.helpers import assert_same_rows, duck
+    from tidewater.plans import reference_sql
+
+    # Clicks made up for the test; the fourth carries a corrupt time far in the future.
+    rows = [(1, "a", "./x", 1_000), (2, "b", "./x", 12_000), (3, "a", "./y", 30_000),
+            (4, "c", "./z", 10**15), (5, "a", "./x", 31_000)]
+    spark.createDataFrame(rows, PAGE_HITS).write.parquet(os.path.join(scratch_dir, "page_hits.parquet"))
+    got = jobs()["window_activity_with_watermark"](spark, scratch_dir)
+    assert_same_rows(got, duck(reference_sql("window_activity_with_watermark"), scratch_dir))

@@ -8,7 +8,7 @@ dropped, exactly as a stream whose watermark moves after every row would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.registry import (
@@ -181,44 +181,36 @@ def window_activity_with_watermark(
     """Clicks per user and window with the watermark at which the window closed.
 
     The watermark after a row is the high-water mark so far minus the delay
-    and 1 ms; it never decreases along arrival.  A row whose watermark moved
-    from ``w0`` to ``w1`` closes exactly the window ends ``e`` with
-    ``w0 + 1 < e <= w1 + 1``.  Every row becomes its count record (if kept)
-    plus one record per window it closes -- one per window in total -- and a
-    single aggregation counts both; a window over the aggregated rows of each
-    window end attaches the close watermark.  The input is scanned once.
+    and 1 ms; it never decreases along arrival, so the watermark that closes
+    the window ending at ``e`` is the smallest watermark value ``>= e - 1``.
+    That lookup is a running minimum in descending value order over two kinds
+    of records -- one per watermark advance and one per window end -- so its
+    cost is bounded by the rows, whatever jumps the event times make.
     """
     hits = _hits(spark, base_dir).select("seq", "user_name", "ts_ms")
-    marked = prior_max(hits, "seq", "ts_ms")
+    marked = materialize(prior_max(hits, "seq", "ts_ms"))
     windowed = with_tumbling(marked, "ts_ms", size_ms)
-    kept = kept_by_watermark(F.col("prior_max"), F.col("window_end"), delay_ms)
-
-    before = F.col("prior_max") - F.lit(delay_ms + 1)
-    after = F.greatest(F.col("prior_max"), F.col("ts_ms")) - F.lit(delay_ms + 1)
-    lo = F.ceil((before + 2) / F.lit(size_ms)).cast("long") * F.lit(size_ms)
-    hi = F.floor((after + 1) / F.lit(size_ms)).cast("long") * F.lit(size_ms)
-    closes = F.when(
-        F.col("prior_max").isNotNull() & (after > before) & (lo <= hi),
-        F.sequence(lo, hi, F.lit(size_ms)),
-    ).otherwise(F.array().cast("array<bigint>"))
-
-    def record(is_close, user, end, wm):
-        return F.struct(is_close.alias("is_close"), user.alias("user_name"), end.alias("window_end"),
-                        wm.alias("close_wm"))
-
-    own = F.when(kept, F.array(record(F.lit(False), F.col("user_name"), F.col("window_end"),
-                                      F.lit(None).cast("long")))).otherwise(F.array())
-    closed = F.transform(closes, lambda e: record(F.lit(True), F.lit(None).cast("string"), e, after))
-    records = windowed.select(F.explode(F.concat(own, closed)).alias("r")).select("r.*")
-    agg = records.groupBy("is_close", "user_name", "window_end").agg(
-        F.count(F.lit(1)).alias("clicks"), F.min("close_wm").alias("close_wm")
+    kept = windowed.where(kept_by_watermark(F.col("prior_max"), F.col("window_end"), delay_ms))
+    counts = kept.groupBy("user_name", "window_start", "window_end").agg(F.count(F.lit(1)).alias("clicks"))
+
+    watermark = F.greatest(F.col("prior_max"), F.col("ts_ms")) - F.lit(delay_ms + 1)
+    advances = marked.where(F.col("prior_max").isNull() | (F.col("ts_ms") > F.col("prior_max"))).select(
+        watermark.alias("v"), F.lit(1).alias("is_advance")
+    )
+    ends = counts.select((F.col("window_end") - 1).alias("v")).distinct().withColumn("is_advance", F.lit(0))
+    # Descending value order; at equal values the advance comes first (it closes the window).
+    records = advances.unionByName(ends).withColumn(
+        "k", -(F.col("v") * 2 + F.col("is_advance"))
+    )
+    scanned = running(
+        records, "k", [Agg("close", "min", F.when(F.col("is_advance") == 1, F.col("v")))]
+    )
+    closes = scanned.where(F.col("is_advance") == 0).select(
+        (F.col("v") + 1).alias("window_end"), F.col("close").alias("close_watermark_ms")
     )
-    per_end = Window.partitionBy("window_end")
-    result = agg.withColumn(
-        "close_watermark_ms", F.min(F.when(F.col("is_close"), F.col("close_wm"))).over(per_end)
-    ).where(~F.col("is_close"))
-    return result.select(
-        "user_name", (F.col("window_end") - F.lit(size_ms)).alias("window_start_ms"),
+    joined = counts.join(closes, "window_end", "left")
+    return joined.select(
+        "user_name", F.col("window_start").alias("window_start_ms"),
         F.col("window_end").alias("window_end_ms"), "clicks", "close_watermark_ms",
     )
 
