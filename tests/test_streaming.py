@@ -383,3 +383,14 @@ def test_remaining_window_streams_run_and_agree_with_batch(spark, scratch_dir):
     out = _run_to_folder(record_high_scores_stream(file_stream(spark, score_src, COURSE_SCORES, 2)), scratch_dir, "rh")
     assert_same_rows(spark.read.parquet(out).drop("batch_id").select("seq", "student", "score", "course", "ts_s"),
                      record_high_scores(spark, tables))
+
+
+def test_candle_job_command_line_writes_parquet(spark, scratch_dir):
+    from tidewater.streaming.candles import main
+
+    source = os.path.join(scratch_dir, "ticks")
+    _one_file_per_row(spark, TICK_ROWS, TICKS, source)
+    _seal(spark, source)
+    out = os.path.join(scratch_dir, "out")
+    main(["--source", source, "--out", out, "--checkpoint", os.path.join(scratch_dir, "ckpt")])
+    assert spark.read.parquet(out).count() > 0

@@ -88,13 +88,15 @@ def candles_to_database(
     """The candle job writing to a database table; ``stock_time`` is stored as a timestamp."""
     from tidewater.streaming.sinks import JdbcBatchStore
 
-    store = JdbcBatchStore(
-        jdbc_url, table, properties,
-        prepare=lambda df: df.withColumn("stock_time", F.to_timestamp("stock_time", "yyyy-MM-dd HH:mm:ss")),
-    )
+    store = JdbcBatchStore(jdbc_url, table, properties, prepare=stock_time_as_timestamp)
     return candle_stream(spark, source, store, checkpoint)
 
 
+def stock_time_as_timestamp(candles: DataFrame) -> DataFrame:
+    """Candles with ``stock_time`` parsed back from text to a timestamp for database columns."""
+    return candles.withColumn("stock_time", F.to_timestamp("stock_time", "yyyy-MM-dd HH:mm:ss"))
+
+
 def multi_interval_candle_streams(
     spark: SparkSession, source: str, table_root: str, minutes=(1, 5, 60),
     checkpoint_root: str | None = None, files_per_trigger: int | None = None,
@@ -121,3 +123,44 @@ def multi_interval_candle_streams(
             .foreachBatch(store.write).trigger(availableNow=True).start()
         )
     return queries
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the candle job: ``python -m tidewater.streaming.candles --source DIR --jdbc-url URL ...``."""
+    import argparse
+    import os
+
+    parser = argparse.ArgumentParser(prog="tidewater.streaming.candles", description=candle_stream.__doc__)
+    parser.add_argument("--source", required=True, help="folder of tick files (declared tick schema)")
+    parser.add_argument("--jdbc-url", help="database URL; without it candles go to --out as Parquet")
+    parser.add_argument("--table", default="candles", help="database table for the candles")
+    parser.add_argument("--user", help="database user")
+    parser.add_argument("--password-env", help="name of the environment variable holding the password")
+    parser.add_argument("--driver", help="JDBC driver class")
+    parser.add_argument("--out", help="folder for Parquet output when no database is given")
+    parser.add_argument("--checkpoint", help="checkpoint folder (default: below spark.checkpoint.dir)")
+    parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName("tidewater-candles").getOrCreate()
+    if args.jdbc_url:
+        from tidewater.streaming.sinks import JdbcBatchStore
+
+        props = {k: v for k, v in {
+            "user": args.user,
+            "password": os.environ.get(args.password_env) if args.password_env else None,
+            "driver": args.driver,
+        }.items() if v}
+        store = JdbcBatchStore(args.jdbc_url, args.table, props, prepare=stock_time_as_timestamp)
+    elif args.out:
+        from tidewater.streaming.sinks import ParquetBatchStore
+
+        store = ParquetBatchStore(args.out)
+    else:
+        parser.error("give --jdbc-url or --out")
+    query = candle_stream(spark, args.source, store, args.checkpoint, available_now=not args.continuous)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
