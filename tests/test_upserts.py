@@ -35,7 +35,7 @@ def test_candle_table_is_independent_of_batches_and_replays(spark, small_dir, sc
             compact_candle_table(spark, table, upto=1)
         if i == 3:
             compact_candle_table(spark, table, upto=3)
-    # The second batch runs again after a failure: it rewrites its own partial.
+    # The second batch runs again after a failure: its committed partial is kept as it is.
     write_partial(partial_candles(spark.createDataFrame(rows[cuts[0]:cuts[1]], TICKS)), parts, batch_part(1))
     assert_same_rows(read_candle_table(spark, table), candle_table_of(ticks))
 

@@ -87,8 +87,9 @@ def user_behavior_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def day_totals_of(actions: DataFrame) -> DataFrame:
     """Per user and UTC day of ``ts``: the behaviour counts of that day's slice.
 
-    This is the unit of the per-user totals table: loading a day writes (or
-    replaces) that day's rows, so reloading a day never double counts.
+    This is the unit of the per-user totals table: each load of a day writes a
+    new version of that day's rows and readers take the newest, so reloading a
+    day never double counts.
     """
     return behavior_sums(actions.withColumn("day", utc_date_of_s(F.col("ts"))), ["user_id", "day"])
 
@@ -101,21 +102,27 @@ def totals_from_days(day_totals: DataFrame) -> DataFrame:
     )
 
 
-def load_day(actions: DataFrame, day, table_path: str) -> None:
+def load_day(actions: DataFrame, day, table_path: str, load_id: int | None = None) -> None:
     """Upsert one UTC day of the log into the per-user totals table at ``table_path``.
 
-    The day's per-user rows replace whatever an earlier load of that day wrote,
-    so loading a day twice changes nothing; other days are untouched.
+    Each load of a day is a new version ``day=<day>/load=<load_id>`` (by default
+    the current time in nanoseconds); readers use only the newest version of
+    every day, so loading a day again replaces its contribution, other days
+    are untouched and nothing is deleted.
     """
     import posixpath
+    import time
 
-    rows = day_totals_of(actions).where(F.col("day") == F.lit(day))
-    rows.drop("day").write.mode("overwrite").parquet(posixpath.join(table_path, f"day={day}"))
+    version = load_id if load_id is not None else time.time_ns()
+    rows = day_totals_of(actions).where(F.col("day") == F.lit(day)).drop("day")
+    rows.write.mode("errorifexists").parquet(posixpath.join(table_path, f"day={day}", f"load={version}"))
 
 
 def read_user_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The per-user totals table: all loaded days folded together."""
-    return totals_from_days(spark.read.parquet(table_path))
+    """The per-user totals table: the newest load of every day, folded together."""
+    loads = spark.read.parquet(table_path)
+    newest = loads.groupBy("day").agg(F.max("load").alias("load"))
+    return totals_from_days(loads.join(newest, ["day", "load"]))
 
 
 def user_totals_merge(spark: SparkSession, base_dir: str) -> DataFrame:

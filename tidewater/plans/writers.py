@@ -30,12 +30,13 @@ def _lines(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
 def write_with_quarantine(good: DataFrame, bad: DataFrame, out: str, quarantine: str) -> tuple[int, int]:
     """Write valid rows to ``out`` and rejects to ``quarantine``; return both counts.
 
-    The counts are read back from the written tables, so they describe what
-    was committed.
+    Both folders must not exist yet (existing output is never replaced).  The
+    counts are read back from the written tables, so they describe what was
+    committed.
     """
     spark = good.sparkSession
-    good.write.mode("overwrite").parquet(out)
-    bad.write.mode("overwrite").parquet(quarantine)
+    good.write.mode("errorifexists").parquet(out)
+    bad.write.mode("errorifexists").parquet(quarantine)
     return spark.read.parquet(out).count(), spark.read.parquet(quarantine).count()
 
 
@@ -74,8 +75,8 @@ def ingest_student_messages(spark: SparkSession, base_dir: str, out: str, quaran
 
 
 def write_deduplicated_hits(spark: SparkSession, base_dir: str, out: str) -> int:
-    """Write the click stream without repeated deliveries; return the rows written."""
-    page_hits_dedup(spark, base_dir).write.mode("overwrite").parquet(out)
+    """Write the click stream without repeated deliveries to a new folder; return the rows written."""
+    page_hits_dedup(spark, base_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).count()
 
 

@@ -2,8 +2,7 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Every store
 here makes that harmless: output is keyed by the batch id, and a batch that
-was already committed is written again to the same place (file stores) or
-skipped (database stores).
+was already committed is skipped.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,18 +13,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.commits import write_once
+
 BATCH_COL = "batch_id"
 
 
 class ParquetBatchStore:
-    """Each micro-batch's rows in their own ``batch_id=N`` folder, overwritten on replay."""
+    """Each micro-batch's rows in their own ``batch_id=N`` folder, written once.
+
+    A replayed batch whose folder already holds a committed write is skipped;
+    an aborted attempt left nothing visible, so the replay simply writes.
+    """
 
     def __init__(self, path: str):
         self.path = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        target = posixpath.join(self.path, f"{BATCH_COL}={batch_id}")
-        df.write.mode("overwrite").parquet(target)
+        write_once(df, posixpath.join(self.path, f"{BATCH_COL}={batch_id}"))
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.path)

@@ -1,8 +1,8 @@
 """Upserted tables as merge-on-read folders of partial results.
 
-Each micro-batch (or each loaded slice) writes its partial aggregate into its
-own folder, overwriting that folder when the batch runs again, so a replay
-never double counts.  Reading the table folds all partials with an
+Each micro-batch writes its partial aggregate into its own folder, once: a
+replayed batch finds its committed folder and skips it, so a replay never
+double counts and nothing is deleted.  Reading the table folds all partials with an
 associative, commutative combine, so the result does not depend on how the
 input was cut into batches or in which order they arrived.  Late input simply
 lands in a later partial and corrects the folded row.
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.windows import as_instants, with_tumbling
 from tidewater.plans.ticks import MINUTE_MS
 from tidewater.session import checkpoint_path, use_utc
+from tidewater.sources.commits import write_once
 from tidewater.sources.tables import TICKS
 from tidewater.streaming.replay import file_stream
 
@@ -62,8 +63,8 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def write_partial(partials: DataFrame, table_path: str, part: str) -> None:
-    """Write (or rewrite) one named partial of a merge-on-read table."""
-    partials.write.mode("overwrite").parquet(posixpath.join(table_path, part))
+    """Write one named partial of a merge-on-read table (skipped when already committed)."""
+    write_once(partials, posixpath.join(table_path, part))
 
 
 def batch_part(batch_id: int) -> str:
@@ -102,7 +103,8 @@ def compact_candle_table(spark: SparkSession, table_path: str, upto: int) -> Non
 
     The snapshot keeps the mergeable part format, so later partials still
     fold onto it; readers use the newest snapshot and skip the partials it
-    covers.  Partials are left in place: compaction only adds a folder.
+    covers.  Partials are left in place: compaction only adds a folder, and
+    compacting to the same batch again changes nothing.
     """
     previous = _latest_snapshot(spark, table_path)
     parts = _parts(spark, table_path).where(F.col("part") <= F.lit(upto))
@@ -112,9 +114,7 @@ def compact_candle_table(spark: SparkSession, table_path: str, upto: int) -> Non
         parts = base.unionByName(parts.drop("part"))
     else:
         parts = parts.drop("part")
-    merge_partials(parts).write.mode("overwrite").parquet(
-        posixpath.join(table_path, "snapshots", f"upto={upto:012d}")
-    )
+    write_once(merge_partials(parts), posixpath.join(table_path, "snapshots", f"upto={upto:012d}"))
 
 
 def candle_upsert_stream(
