@@ -103,19 +103,27 @@ def mean_changelog_stream(
         rows = _sorted_batch(pdfs, order)
         rows = rows[rows[value].notna()]
         s, n = state.get if state.exists else (0, 0)
-        out = []
-        for seq, x in zip(rows["seq"].tolist(), rows[value].tolist()):
-            units_x = int(round(float(x) * units))
-            s_new, n_new = s + units_x, n + 1
-            if n == 0:
-                out.append((seq, True, key_values[0], s_new / (n_new * units)))
-            elif units_x * n_new != s_new:
-                out.append((seq, False, key_values[0], s / (n * units)))
-                out.append((seq, True, key_values[0], s_new / (n_new * units)))
-            s, n = s_new, n_new
-        if len(rows):
-            state.update((int(s), int(n)))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+        names = [f.name for f in out_schema.fields]
+        if not len(rows):
+            yield pd.DataFrame(columns=names)
+            return
+        x = np.rint(rows[value].to_numpy(dtype="float64") * units).astype("int64")
+        seq = rows["seq"].to_numpy(dtype="int64")
+        s_new = s + np.cumsum(x)
+        n_new = n + np.arange(1, len(x) + 1, dtype="int64")
+        s_old, n_old = s_new - x, n_new - 1
+        first = n_old == 0
+        changed = ~first & (x * n_new != s_new)
+        adds = first | changed
+        with np.errstate(divide="ignore", invalid="ignore"):
+            old_mean = s_old / (n_old * units)
+        new_mean = s_new / (n_new * units)
+        out = pd.concat([
+            pd.DataFrame({"seq": seq[changed], "is_add": False, key: key_values[0], "avg_score": old_mean[changed]}),
+            pd.DataFrame({"seq": seq[adds], "is_add": True, key: key_values[0], "avg_score": new_mean[adds]}),
+        ], ignore_index=True)
+        state.update((int(s_new[-1]), int(n_new[-1])))
+        yield out[names]
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
