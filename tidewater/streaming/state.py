@@ -147,27 +147,33 @@ def top2_changelog_stream(df: DataFrame, key: str, value: str, order: Sequence[s
     def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _sorted_batch(pdfs, order)
         rows = rows[rows[value].notna()]
+        names = [f.name for f in out_schema.fields]
+        if not len(rows):
+            yield pd.DataFrame(columns=names)
+            return
         seen = state.exists
         t1, t2 = state.get if seen else (0.0, 0.0)
-        out = []
-        for seq, x in zip(rows["seq"].tolist(), rows[value].tolist()):
-            n1, n2 = t1, t2
-            if x > 0:
-                if x > t1:
-                    n1, n2 = x, t1
-                elif x > t2:
-                    n2 = x
+        v = np.maximum(rows[value].to_numpy(dtype="float64"), 0.0)  # values <= 0 never enter
+        seq = rows["seq"].to_numpy(dtype="int64")
+        best = np.maximum.accumulate(np.concatenate([[t1], v]))       # rank 1 before/after each row
+        capped = np.minimum(v, best[:-1])                              # a value paired with the best before it
+        second = np.maximum.accumulate(np.concatenate([[t2], capped]))  # rank 2 before/after each row
+        frames = []
+        for rank, run in ((1, best), (2, second)):
+            old, new = run[:-1], run[1:]
+            first = np.zeros(len(v), dtype=bool)
             if not seen:
-                out += [(seq, True, 1, key_values[0], n1), (seq, True, 2, key_values[0], n2)]
-                seen = True
-            else:
-                for rank, old, new in ((1, t1, n1), (2, t2, n2)):
-                    if old != new:
-                        out += [(seq, False, rank, key_values[0], old), (seq, True, rank, key_values[0], new)]
-            t1, t2 = n1, n2
-        if len(rows):
-            state.update((float(t1), float(t2)))
-        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+                first[0] = True
+            changed = ~first & (old != new)
+            frames.append(pd.DataFrame({"seq": seq[changed], "is_add": False, "rank": rank,
+                                        key: key_values[0], "score": old[changed]}))
+            adds = first | changed
+            frames.append(pd.DataFrame({"seq": seq[adds], "is_add": True, "rank": rank,
+                                        key: key_values[0], "score": new[adds]}))
+        state.update((float(best[-1]), float(second[-1])))
+        out = pd.concat(frames, ignore_index=True)
+        out["rank"] = out["rank"].astype("int32")
+        yield out[names]
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
