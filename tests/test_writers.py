@@ -42,3 +42,16 @@ def test_exports_append_headerless_csv(spark, small_dir, scratch_dir):
     schema = T.StructType([T.StructField("stu_id", T.StringType()), T.StructField("score", T.DoubleType())])
     back = read_headerless_csv(spark, out, schema)
     assert back.count() == exported + exported_again
+
+
+def test_command_line_writes_a_new_folder(spark, small_dir, scratch_dir, monkeypatch):
+    import pytest
+
+    from tidewater.__main__ import main
+
+    out = os.path.join(scratch_dir, "ranking")
+    monkeypatch.setattr("sys.argv", ["tidewater", "behavior_type_ranking", small_dir, "--out", out])
+    main()
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main()
