@@ -87,3 +87,18 @@ def test_moving_frame_matches_plain_window_across_blocks(spark):
         n, a = exp[r.seq]
         assert r.n == n
         assert (r.a is None and a is None) or abs(r.a - a) < 1e-9
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_blocks(spark):
+    from tidewater.operators.ordered import arrival_blocks
+
+    rows = [(i * 3, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq long, k string")
+    block = arrival_blocks(df, "seq", rows_per_block=100)
+    sizes = df.withColumn("b", block).groupBy("k", "b").count()
+    hot = [r["count"] for r in sizes.where("k = 'hot'").collect()]
+    assert len(hot) >= 10
+    assert max(hot) <= 100
+    got = running(df, "seq", [Agg("n", "count", F.lit(1))], keys=["k"], block=block)
+    hot_counts = sorted(r.n for r in got.where("k = 'hot'").collect())
+    assert hot_counts == list(range(1, 1001))
