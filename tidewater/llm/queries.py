@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_path
 
-from . import packing, token_files
+from . import host_rules, packing, token_files, url_rules
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -25,3 +25,20 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     token_files.write_token_files(read(spark, base_dir, "documents"), folder, vocabulary_path())
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it and its source pass the rules."""
+    return host_rules.judge(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
+
+
+#: Sites that the crawl leaves out, and parts of them that it takes all the same.
+SITE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the URL of every page."""
+    rules = [url_rules.site_rule(*r) for r in SITE_RULES] + [url_rules.word_rule(w) for w in url_rules.SPAM_WORDS]
+    pages = read(spark, base_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")

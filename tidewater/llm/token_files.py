@@ -25,7 +25,7 @@ from .tokens import encoder, slices
 _END = "\0\0"
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str, bytes_per_file: int = 32 << 20) -> None:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str, bytes_per_file: int = 16 << 20) -> None:
     """Encode ``docs`` (``doc_id`` long, ``text``) into token files in ``folder``.
 
     A null or empty text is a document of the end id alone.  Repeated keys keep

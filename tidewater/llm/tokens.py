@@ -1,8 +1,9 @@
 """Token ids of whole texts, with a memory of recent words.
 
-A byte-level BPE vocabulary never merges across the blank before a word, so a
-text can be cut there and each piece encoded once.  Natural text repeats most
-of its words; remembering them spares the tokenizer most of its work.
+A byte-level BPE vocabulary never merges across the blank before a word, nor
+from letters into punctuation, so a text can be cut there and each piece encoded
+once.  Natural text repeats most of its words; remembering them spares the
+tokenizer most of its work.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -19,44 +21,77 @@ VOCABULARY = "byte_bpe_50k.json"
 _CUT = re.compile(r" (?=[^\s᠎])")
 _ODD_BLANK = re.compile(r" (?:[\s᠎]|$)")
 
+_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARK = r".,;:!?|#$%&*"
+#: A word with marks around it or line ends inside; its parts are encoded alone.
+_PLAIN = re.compile(rf" (?:[{_LETTER}{_MARK}]|\n(?!\n))+")
+_PART = re.compile(rf" ?[{_LETTER}]+| ?[{_MARK}]+|\n")
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The byte-level vocabulary in ``folder`` (default: the folder in TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _letters_of_bytes() -> dict[int, str]:
+    """The printable character by which a byte-level vocabulary writes each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = (b for b in range(256) if b not in shown)
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 class Encoder:
     """Encodes batches of texts; ids come as little-endian unsigned 32-bit bytes.
 
-    ``remember`` bounds the number of words kept; when it is reached, the
-    memory starts anew.  Special tokens' names in a text are ordinary text.
+    ``remember`` bounds the number of words and of their parts that are kept:
+    when it is reached, those not met again are forgotten.  Special tokens'
+    names in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.words, self.older_words = {}, {}
+        self.parts, self.older_parts = {}, {}
+        self.shown = _letters_of_bytes()
+
+    def _part(self, part: str) -> bytes:
+        """Ids of letters or marks that the vocabulary's own rule doesn't cut further."""
+        ids = self.parts.get(part) or self.older_parts.get(part)
+        if ids is None:
+            found = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.shown))
+            ids = array("I", [t.id for t in found]).tobytes()
+        self.parts[part] = ids
+        return ids
+
+    def _any(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        piece = " " + word
+        if _PLAIN.fullmatch(piece):
+            return b"".join([self._part(p) for p in _PART.findall(piece)])
+        return self._any(piece)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        cut = [(_CUT.split(t) if _ODD_BLANK.search(t) else t.split(" ")) if t else [""] for t in texts]
-        heads = self._learn([p[0] for p in cut])
         if len(self.words) > self.remember:
-            self.words = {}
-        new = {w for p in cut for w in p[1:] if w not in self.words}
-        new = list(new)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            self.words.update(zip(part, self._learn([" " + w for w in part])))
-        return [h + b"".join(map(self.words.__getitem__, p[1:])) for h, p in zip(heads, cut)]
+            self.words, self.older_words = {}, self.words
+        if len(self.parts) > self.remember:
+            self.parts, self.older_parts = {}, self.parts
+        cut = [(_CUT.split(t) if _ODD_BLANK.search(t) else t.split(" ")) if t else [""] for t in texts]
+        heads = [self._any(c[0]) for c in cut]
+        for c in cut:
+            c[0] = ""
+        known, older = self.words, self.older_words
+        known[""] = b""
+        for w in set().union(*cut).difference(known):
+            known[w] = older.get(w) or self._word(w)
+        return [h + b"".join(map(known.__getitem__, c)) for h, c in zip(heads, cut)]
 
 
 @functools.lru_cache(maxsize=2)
@@ -65,7 +100,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def slices(texts, most_bytes: int = 4 << 20):
+def slices(texts, most_bytes: int = 2 << 20):
     """Index ranges of an Arrow string array whose texts hold about ``most_bytes`` each."""
     import pyarrow.compute as pc
 
