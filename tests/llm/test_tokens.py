@@ -40,12 +40,14 @@ def test_words_are_remembered_without_changing_ids(plain):
 
 def test_token_files_read_back(spark, docs, plain, scratch_dir):
     folder = os.path.join(scratch_dir, "files")
-    write_token_files(docs, folder, vocabulary_path(), bytes_per_file=4000)
+    write_token_files(docs, folder, vocabulary_path(), files=4)
     got = read_token_files(spark, folder).orderBy("start").collect()
     keys = [r.doc_id for r in got]
     assert keys == sorted(keys, key=lambda k: (k is not None, k))
     want = sorted(((r.doc_id, plain(r.text) + [0]) for r in docs.collect()), key=str)
     assert sorted(((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in got), key=str) == want
+    sums = read_token_files(spark, folder, checksum=True).collect()
+    assert sorted(r.ids_crc32 for r in sums) == sorted(zlib.crc32(r.ids) for r in got)
     at = 0
     for r in got:
         assert (r.start, r.n_tokens) == (at, len(r.ids) // 4)

@@ -23,8 +23,7 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as flat token files and list the documents found in them."""
     folder = checkpoint_path(spark, "token_files")
     token_files.write_token_files(read(spark, base_dir, "documents"), folder, vocabulary_path())
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, folder, checksum=True)
 
 
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

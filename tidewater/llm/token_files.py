@@ -13,24 +13,26 @@ positions plus the number of ids in all files before it.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import block_count
 from .tokens import encoder, slices
 
 #: The end id as bytes: Spark's text writer puts it after every record.
 _END = "\0\0"
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: str, bytes_per_file: int = 16 << 20) -> None:
+def write_token_files(docs: DataFrame, folder: str, vocabulary: str, files: int | None = None) -> None:
     """Encode ``docs`` (``doc_id`` long, ``text``) into token files in ``folder``.
 
     A null or empty text is a document of the end id alone.  Repeated keys keep
     all their rows; null keys come first and read back as null.  Keys lie
-    between -2**46 and 2**46.  ``folder`` must not exist.
+    between -2**46 and 2**46.  ``folder`` must not exist.  Without a number of
+    ``files``, adaptive execution sizes them like any shuffle's partitions.
     """
     def encode(batches):
         keys, lengths = [], []
@@ -51,8 +53,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, bytes_per_f
             # The writer's end mark is the two highest bytes of the last number.
             yield pa.record_batch([pa.array([tail.tobytes()[:-2]], pa.binary())], ["value"])
 
-    files = block_count(docs, bytes_per_file)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(files, "doc_id")
+    by = [files, "doc_id"] if files else ["doc_id"]
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*by)
     (rows.sortWithinPartitions("doc_id").mapInArrow(encode, "value binary")
      .select(F.col("value").cast("string")).write.option("lineSep", _END).text(folder))
 
@@ -80,11 +82,16 @@ class TokenFile:
         return None if code < 0 else code >> 1 if code % 2 == 0 else -((code + 1) >> 1)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, checksum: bool = False) -> DataFrame:
     """Documents of the token files: ``doc_id``, ``start`` in the corpus, ``n_tokens``, ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit bytes, the end id included.
+    ``ids`` are little-endian unsigned 32-bit bytes, the end id included; with
+    ``checksum``, ``ids_crc32`` (long) takes their place and they don't leave
+    the task that reads them.
     """
+    last = pa.field("ids_crc32", pa.int64()) if checksum else pa.field("ids", pa.binary())
+    value = zlib.crc32 if checksum else bytes
+
     def documents(batches):
         for batch in batches:
             for number, content in zip(batch.column("file").to_pylist(), batch.column("content")):
@@ -94,8 +101,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch([
                         pa.array([number] * len(each), pa.int32()), pa.array([part.key(k) for k in each], pa.int64()),
                         pa.array(part.offsets[i:each.stop]), pa.array(np.diff(part.offsets[i:each.stop + 1])),
-                        pa.array([part[k].astype("<u4").tobytes() for k in each], pa.binary())],
-                        ["file", "doc_id", "at", "n_tokens", "ids"])
+                        pa.array([value(part[k].astype("<u4")) for k in each], last.type)],
+                        ["file", "doc_id", "at", "n_tokens", last.name])
 
     def total(batches):
         for batch in batches:
@@ -107,6 +114,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row per file: the running sum over files is small at any corpus size.
     bases = files.mapInArrow(total, "file int, n long").select(
         "file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("base"))
-    rows = files.mapInArrow(documents, "file int, doc_id long, at long, n_tokens long, ids binary")
+    rows = files.mapInArrow(documents, f"file int, doc_id long, at long, n_tokens long, {last.name} {'long' if checksum else 'binary'}")
     return rows.join(F.broadcast(bases), "file").select(
-        "doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", "ids")
+        "doc_id", (F.col("base") + F.col("at")).alias("start"), "n_tokens", last.name)

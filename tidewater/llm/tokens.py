@@ -81,7 +81,7 @@ class Encoder:
         """Ids of each text; a null text has none."""
         if len(self.words) > self.remember:
             self.words, self.older_words = {}, self.words
-        if len(self.parts) > self.remember:
+        if len(self.parts) > self.remember // 2:
             self.parts, self.older_parts = {}, self.parts
         cut = [(_CUT.split(t) if _ODD_BLANK.search(t) else t.split(" ")) if t else [""] for t in texts]
         heads = [self._any(c[0]) for c in cut]
