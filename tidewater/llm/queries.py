@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_path
 
-from . import host_rules, packing, token_files, url_rules
+from . import host_rules, near_duplicates, packing, token_files, url_rules
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -41,3 +41,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = [url_rules.site_rule(*r) for r in SITE_RULES] + [url_rules.word_rule(w) for w in url_rules.SPAM_WORDS]
     pages = read(spark, base_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near copies among all documents, by two-word shingles and four fifths of their union."""
+    return near_duplicates.near_duplicates(read(spark, base_dir, "documents"), shingle=2, percent=80)
