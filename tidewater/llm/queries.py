@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_path
 
-from . import host_rules, near_duplicates, packing, token_files, url_rules
+from . import copied_passages, host_rules, near_duplicates, packing, token_files, url_rules
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -46,3 +46,9 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near copies among all documents, by two-word shingles and four fifths of their union."""
     return near_duplicates.near_duplicates(read(spark, base_dir, "documents"), shingle=2, percent=80)
+
+
+def copied_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the runs of thirteen words that an earlier document has, as counts and a digest."""
+    return copied_passages.without_copies(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))

@@ -43,8 +43,8 @@ def _letters_of_bytes() -> dict[int, str]:
 class Encoder:
     """Encodes batches of texts; ids come as little-endian unsigned 32-bit bytes.
 
-    ``remember`` bounds the number of words and of their parts that are kept:
-    when it is reached, those not met again are forgotten.  Special tokens'
+    ``remember`` bounds the number of words kept: when it is reached, those not
+    met again are forgotten.  Special tokens'
     names in a text are ordinary text.
     """
 
@@ -55,23 +55,24 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
-        self.words, self.older_words = {}, {}
-        self.parts, self.older_parts = {}, {}
+        self.words, self.older = {}, {}
         self.shown = _letters_of_bytes()
 
     def _part(self, part: str) -> bytes:
         """Ids of letters or marks that the vocabulary's own rule doesn't cut further."""
-        ids = self.parts.get(part) or self.older_parts.get(part)
-        if ids is None:
-            found = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.shown))
-            ids = array("I", [t.id for t in found]).tobytes()
-        self.parts[part] = ids
-        return ids
+        shown = part.replace(" ", self.shown[32]) if part.isascii() and part != "\n" else part.encode().decode("latin-1").translate(self.shown)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
 
     def _any(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word(self, word: str) -> bytes:
+        """Ids of a word and the blank before it."""
+        if word.isalpha():
+            return self._part(" " + word)
+        if word[:-1].isalpha() and word[-1] in _MARK:
+            stem = word[:-1]
+            return (self.words.get(stem) or self.older.get(stem) or self._part(" " + stem)) + self._part(word[-1])
         piece = " " + word
         if _PLAIN.fullmatch(piece):
             return b"".join([self._part(p) for p in _PART.findall(piece)])
@@ -80,14 +81,12 @@ class Encoder:
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         if len(self.words) > self.remember:
-            self.words, self.older_words = {}, self.words
-        if len(self.parts) > self.remember // 2:
-            self.parts, self.older_parts = {}, self.parts
+            self.words, self.older = {}, self.words
         cut = [(_CUT.split(t) if _ODD_BLANK.search(t) else t.split(" ")) if t else [""] for t in texts]
         heads = [self._any(c[0]) for c in cut]
         for c in cut:
             c[0] = ""
-        known, older = self.words, self.older_words
+        known, older = self.words, self.older
         known[""] = b""
         for w in set().union(*cut).difference(known):
             known[w] = older.get(w) or self._word(w)
