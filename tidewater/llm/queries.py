@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_path
+from tidewater.session import checkpoint_path, materialize
 
-from . import copied_passages, host_rules, near_duplicates, packing, token_files, url_rules
+from . import (classifier, copied_passages, host_rules, near_duplicates, packing, repeated_strings, site_quality, token_files,
+               toxicity, url_rules)
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -52,3 +53,36 @@ def copied_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the runs of thirteen words that an earlier document has, as counts and a digest."""
     return copied_passages.without_copies(read(spark, base_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
+
+
+#: Labelled documents that a classifier learns from.
+SAMPLE = 20_000
+
+
+def _sample(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """Labelled rows outside the held-out fifth."""
+    labels = read(spark, base_dir, "labels").where(~classifier.held_out())
+    return classifier.labelled_sample(read(spark, base_dir, "documents"), labels, label, SAMPLE)
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the folder's labels."""
+    return toxicity.ToxicityModel(materialize(_sample(spark, base_dir, "toxic")))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, with the fifth that the model has not learned from marked."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return toxicity_model(spark, base_dir).score(docs).select(
+        "doc_id", classifier.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document from its text and its source's sections by language."""
+    found = site_quality.judge_quality(read(spark, base_dir, "documents"), _sample(spark, base_dir, "quality"))
+    return found.withColumn("held_out", classifier.held_out())
+
+
+def repeated_string_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur elsewhere too, as counts and a digest."""
+    return repeated_strings.digest(repeated_strings.without_repeats(read(spark, base_dir, "documents").select("doc_id", "text")))
