@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_path, materialize
 
-from . import (classifier, copied_passages, host_rules, near_duplicates, packing, repeated_strings, site_quality, token_files,
-               toxicity, url_rules)
+from . import (classifier, contamination, copied_passages, host_rules, near_duplicates, packing,
+               repeated_strings, site_quality, token_files, toxicity,
+               url_rules)
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -86,3 +87,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the strings of 400 bytes that occur elsewhere too, as counts and a digest."""
     return repeated_strings.digest(repeated_strings.without_repeats(read(spark, base_dir, "documents").select("doc_id", "text")))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    found = contamination.find_items(docs, read(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "items", (F.size("items") > 0).alias("leaked"))
