@@ -45,7 +45,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     which nothing is left goes, one that was empty before stays.
     """
     left = without_repeats(docs).where("n_removed < n_bytes OR n_bytes = 0")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("text", "UTF-8"), "�", "")).otherwise(F.col("text").cast("string"))
+    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("text").cast("string")), "�", "")).otherwise(
+        F.col("text").cast("string"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared_windows import PACKET, found_windows, ids_of, packets, places, row_key
+from .shared_windows import PACKET, Places, found_windows, ids_of, packets, row_key, with_answers
 from .tables import block_count
 from .tokens import slices
 from .words import words_of
@@ -49,25 +49,22 @@ def without_copies(docs: DataFrame, words: int = 13, bytes_per_block: int = 12 <
                 owner = found.text[at]
                 yield packets(codes, owner, at - found.first[owner], part.column("key").to_numpy(), ids_of(part.column("doc_id")), blocks, True)
 
-    def remove(batches):
-        for batch in batches:
-            out = []
-            for doc, text, answers in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "answers"))):
-                own = (text or "").encode().split()
-                at, sources = places(answers or [])
-                gone = np.zeros(len(own) + 1, np.int64)
-                gone[at] += 1
-                np.subtract.at(gone, at + words, 1)
-                gone = np.cumsum(gone)[:-1] > 0
-                kept = b" ".join([w for w, g in zip(own, gone.tolist()) if not g]).decode()
-                out.append((doc, len(own), int(gone.sum()), kept, factors(at, sources, words)))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(),
-                     pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())]))]
-            yield pa.record_batch([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)],
-                                  ["doc_id", "n_words", "n_removed", "text", "factors"])
+    def remove(texts, answers):
+        found, out = Places(answers), []
+        for doc, text, key in zip(*(texts.column(c).to_pylist() for c in ("doc_id", "text", "key"))):
+            own = (text or "").encode().split()
+            at, sources = found(key)
+            gone = np.zeros(len(own) + 1, np.int64)
+            gone[at] += 1
+            np.subtract.at(gone, at + words, 1)
+            gone = np.cumsum(gone)[:-1] > 0
+            kept = b" ".join([w for w, g in zip(own, gone.tolist()) if not g]).decode()
+            out.append((doc, len(own), int(gone.sum()), kept, factors(at, sources, words)))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(),
+                 pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("source", pa.int64())]))]
+        return pa.table([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)],
+                        ["doc_id", "n_words", "n_removed", "text", "factors"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", row_key())
     answers = found_windows(rows.mapInArrow(ask, PACKET), blocks, True)
-    answers = answers.groupBy("key").agg(F.collect_list(F.struct("at", "sources")).alias("answers"))
-    return rows.join(answers, "key", "left").select("doc_id", "text", "answers").mapInArrow(
-        remove, f"doc_id long, n_words long, n_removed long, text string, factors {FACTOR}")
+    return with_answers(rows, answers, blocks, remove, f"doc_id long, n_words long, n_removed long, text string, factors {FACTOR}")

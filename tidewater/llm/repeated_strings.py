@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
-from .shared_windows import PACKET, found_windows, places, packets, row_key
+from .shared_windows import PACKET, Places, found_windows, packets, row_key, with_answers
 from .tables import block_count
 from .tokens import slices
 from .words import _BYTE, Rolling, text_bytes
@@ -99,43 +99,49 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
                 codes = Rolling(_BYTE[data])(offsets[owner] + at, offsets[owner] + at + length)
                 yield packets(codes, owner, at, keys, np.zeros(len(keys), np.int64), blocks, False)
 
-    columns = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "_key", "_whole", "_open")]
-
-    def remove(batches):
-        for batch in batches:
-            out = []
-            for text, whole, opened in zip(*(batch.column(c).to_pylist() for c in ("text", "_whole", "_open"))):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                steps = np.zeros(len(data) + 1, np.int64)
-                for r in whole or []:
-                    steps[r["at"]] += 1
-                    steps[r["at"] + r["count"] + length - 1] -= 1
-                at, _ = places(opened or [])
-                steps[at] += 1
-                steps[at + length] -= 1
-                gone = np.cumsum(steps)[:-1] > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans))
-            kinds = [pa.binary()] + [pa.int64()] * 3
-            yield pa.record_batch([*(batch.column(c) for c in columns), *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
-                                  [*columns, "text", "n_bytes", "n_removed", "n_spans"])
-
-    rows = docs.select(*columns, "text").withColumn("_key", row_key())
-    texts = rows.select(F.col("_key").alias("key"), "text")
+    columns = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans")]
+
+    def remove(texts, answers):
+        found, out = Places(answers), []
+        whole = answers.column("runs").combine_chunks().flatten()
+        keys, places, counts = (whole.field(c).to_numpy(zero_copy_only=False) for c in ("key", "at", "count"))
+        order = np.argsort(keys, kind="stable")
+        keys, places, counts = keys[order], places[order], counts[order]
+        for text, key in zip(texts.column("text").to_pylist(), texts.column("key").to_pylist()):
+            data = np.frombuffer((text or "").encode(), np.uint8)
+            steps = np.zeros(len(data) + 1, np.int64)
+            own = slice(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
+            # Rows equal in id and text have their runs listed once for each.
+            np.add.at(steps, places[own], 1)
+            np.subtract.at(steps, places[own] + counts[own] + length - 1, 1)
+            at, _ = found(key)
+            steps[at] += 1
+            steps[at + length] -= 1
+            gone = np.cumsum(steps)[:-1] > 0
+            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+            out.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans))
+        kinds = [pa.binary()] + [pa.int64()] * 3
+        return pa.table([*(texts.column(f"_{i}") for i in range(len(columns))), *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
+                        [*columns, "text", "n_bytes", "n_removed", "n_spans"])
+
+    # The documents' own columns travel under other names, so none can clash.
+    rows = docs.select(row_key().alias("key"), "text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)))
+    texts = rows.select("key", "text")
     found = texts.mapInArrow(find, "key long, at int, count int, least long, whole long, loops boolean")
     kinds = found.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("one"), F.max("loops").alias("loops"))
     shared = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n"), F.max("loops").alias("any")).where("n > 1 OR any")
     # Of equal runs, one asks for all when the hash has other runs too or comes twice in the run.
     marked = materialize(found.drop("loops").join(kinds.join(shared, "least"), ["least", "whole"]).select(
         "key", "at", "count", (F.col("copies") > 1).alias("repeats"), (((F.col("kinds") > 1) | F.col("loops")) & (F.col("key") == F.col("one"))).alias("asks")))
-    gather = lambda kept, name: marked.where(kept).groupBy("key").agg(F.collect_list(F.struct("at", "count")).alias(name))
     blocks = block_count(docs, bytes_per_block)
-    asked = texts.join(gather("asks", "open"), "key").mapInArrow(ask, PACKET)
-    opened = found_windows(asked, blocks, False).groupBy("key").agg(F.collect_list(F.struct("at", "sources")).alias("_open"))
-    answers = gather("repeats", "_whole").join(opened, "key", "full").withColumnRenamed("key", "_key")
+    asks = marked.where("asks").groupBy("key").agg(F.collect_list(F.struct("at", "count")).alias("open"))
+    opened = found_windows(texts.join(asks, "key").mapInArrow(ask, PACKET), blocks, False)
+    whole = marked.where("repeats").groupBy(F.pmod("key", F.lit(blocks)).cast("int").alias("part")).agg(
+        F.collect_list(F.struct("key", "at", "count")).alias("runs"))
+    answers = opened.unionByName(whole, allowMissingColumns=True)
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return rows.join(answers, "_key", "left").drop("_key").mapInArrow(
-        remove, (types + ", " if types else "") + "text binary, n_bytes long, n_removed long, n_spans long")
+    return with_answers(rows, answers, blocks, remove,
+                        (types + ", " if types else "") + "text binary, n_bytes long, n_removed long, n_spans long")
 
 
 def digest(docs: DataFrame) -> DataFrame:

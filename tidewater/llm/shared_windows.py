@@ -70,8 +70,11 @@ def packets(codes, owner, at, keys, ids, blocks: int, earlier: bool) -> pa.Recor
                            ["block", "keys", "ids", "counts", "at", "codes"])
 
 
+ANSWER = "part int, keys binary, counts binary, at binary, sources binary"
+
+
 def found_windows(asked: DataFrame, blocks: int, earlier: bool) -> DataFrame:
-    """Per text ``key`` the places of its shared windows: ``at`` (32-bit) and ``sources`` (smallest id that holds each)."""
+    """Places of shared windows, packed by the part (of ``blocks``) that their texts' keys fall into."""
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         known = rows.block.iloc[0] >= blocks
         keys, ids, at, codes = [], [], [], []
@@ -79,9 +82,7 @@ def found_windows(asked: DataFrame, blocks: int, earlier: bool) -> DataFrame:
             counts = np.frombuffer(r.counts, "<u4")
             keys.append(np.repeat(np.frombuffer(r.keys, np.int64), counts))
             ids.append(np.repeat(np.frombuffer(r.ids, np.int64), counts))
-            step = _values(r.at, 4, "<u4").astype(np.int64)
-            total, starts = np.cumsum(step), np.cumsum(counts) - counts
-            at.append(total - np.repeat(total[starts] - step[starts], counts))
+            at.append(_places(r.at, counts))
             codes.append(_values(r.codes, 8 if known else 7, "<u8"))
         keys, ids, at, codes = map(np.concatenate, (keys, ids, at, codes))
         if known:
@@ -94,21 +95,54 @@ def found_windows(asked: DataFrame, blocks: int, earlier: bool) -> DataFrame:
             shared = ids[order] > least if earlier else np.repeat(size, size) > 1
             order, source = order[shared], least[shared]
             keys, at = keys[order], at[order]
-        order = np.lexsort((at, keys))
-        keys, at, source = keys[order], at[order].astype("<u4"), source[order]
-        bounds = np.append(np.flatnonzero(np.diff(keys, prepend=keys[0] + 1)) if len(keys) else [], len(keys)).astype(int)
-        return pd.DataFrame([(keys[a], _planes(at[a:b], 4), _planes(source[a:b], 8)) for a, b in zip(bounds, bounds[1:])],
-                            columns=["key", "at", "sources"])
-
-    return asked.groupBy("block").applyInPandas(answer, "key long, at binary, sources binary")
-
-
-def places(answers) -> tuple[np.ndarray, np.ndarray]:
-    """All places in the answers for one text, ascending, and their sources."""
-    at = np.concatenate([_values(a["at"], 4, "<u4") for a in answers] or [np.zeros(0, np.uint32)]).astype(np.int64)
-    sources = np.concatenate([_values(a["sources"], 8, "<i8") for a in answers] or [np.zeros(0, np.int64)])
-    at, first = np.unique(at, return_index=True)
-    return at, sources[first]
+        part = keys % blocks
+        order = np.lexsort((at, keys, part))
+        out = []
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(own):
+                starts = np.flatnonzero(np.diff(keys[own], prepend=keys[own[0]] + 1))
+                step = np.diff(at[own], prepend=0)
+                step[starts] = at[own][starts]
+                out.append((int(part[own[0]]), keys[own][starts].tobytes(), np.diff(np.append(starts, len(own))).astype("<u4").tobytes(),
+                            _planes(step.astype("<u4"), 4), _planes(source[own], 8)))
+        return pd.DataFrame(out, columns=["part", "keys", "counts", "at", "sources"])
+
+    return asked.groupBy("block").applyInPandas(answer, ANSWER)
+
+
+def _places(packed: bytes, counts: np.ndarray) -> np.ndarray:
+    """Places from steps that start anew with each text."""
+    step = _values(packed, 4, "<u4").astype(np.int64)
+    total, starts = np.cumsum(step), np.cumsum(counts, dtype=np.int64) - counts
+    # Steps are kept modulo 2**32, since a text's places may come in any order.
+    return (total - np.repeat(total[starts] - step[starts], counts)) & 0xFFFFFFFF
+
+
+class Places:
+    """The answers for one part: for a text's key, the ascending places of its shared windows and their sources."""
+
+    def __init__(self, rows: pa.Table):
+        keys, at, sources = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for r in rows.select(["keys", "counts", "at", "sources"]).to_pylist():
+            if r["keys"] is not None:
+                counts = np.frombuffer(r["counts"], "<u4")
+                keys.append(np.repeat(np.frombuffer(r["keys"], np.int64), counts))
+                at.append(_places(r["at"], counts))
+                sources.append(_values(r["sources"], 8, "<i8"))
+        self.keys, self.at, self.sources = map(np.concatenate, (keys, at, sources))
+        order = np.lexsort((self.at, self.keys))
+        self.keys, self.at, self.sources = self.keys[order], self.at[order], self.sources[order]
+
+    def __call__(self, key: int) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, side="right")
+        at, first = np.unique(self.at[a:b], return_index=True)
+        return at, self.sources[a:b][first]
+
+
+def with_answers(rows: DataFrame, answers: DataFrame, blocks: int, finish, schema: str) -> DataFrame:
+    """``finish(texts, answers)``, Arrow tables, for every part of ``rows`` (with ``key``)."""
+    rows = rows.withColumn("part", F.pmod("key", F.lit(blocks)).cast("int"))
+    return rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
 
 
 def ids_of(column) -> np.ndarray:
