@@ -42,7 +42,7 @@ def without_copies(docs: DataFrame, words: int = 13, bytes_per_block: int = 12 <
 
     def ask(batches):
         for batch in batches:
-            for i, j in slices(batch.column("text"), 6 << 20):
+            for i, j in slices(batch.column("text"), 3 << 20):
                 part = batch.slice(i, j - i)
                 found = words_of(part.column("text"))
                 at, codes = found.windows(words)

@@ -99,7 +99,7 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def slices(texts, most_bytes: int = 2 << 20):
+def slices(texts, most_bytes: int = 1 << 20):
     """Index ranges of an Arrow string array whose texts hold about ``most_bytes`` each."""
     import pyarrow.compute as pc
 
