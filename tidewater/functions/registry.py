@@ -74,8 +74,8 @@ def register_split_url(spark: SparkSession, name: str = "split_url") -> str:
     """
     pieces = (
         "CASE WHEN url = '' THEN array('') "
-        "WHEN regexp_replace(url, '[?]+$', '') = '' THEN cast(array() AS array<string>) "
-        "ELSE split(regexp_replace(url, '[?]+$', ''), '[?]', -1) END"
+        "WHEN regexp_replace(url, '[?]+(?![^?]|[?])', '') = '' THEN cast(array() AS array<string>) "
+        "ELSE split(regexp_replace(url, '[?]+(?![^?]|[?])', ''), '[?]', -1) END"
     )
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(url STRING) "

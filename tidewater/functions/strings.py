@@ -13,7 +13,7 @@ _CONTROL_CLASS = "[\\x{0000}-\\x{0020}]"
 
 def control_trim(col: Column) -> Column:
     """Strip characters up to U+0020 (blanks, tabs, CR, LF, ...) from both ends."""
-    return F.regexp_replace(col, f"^{_CONTROL_CLASS}+|{_CONTROL_CLASS}+$", "")
+    return F.regexp_replace(col, f"^{_CONTROL_CLASS}+|{_CONTROL_CLASS}+\\z", "")
 
 
 def java_split(col: Column, delimiter: str, regex: bool = False) -> Column:
@@ -24,7 +24,7 @@ def java_split(col: Column, delimiter: str, regex: bool = False) -> Column:
     stays null.  ``delimiter`` is a literal unless ``regex`` is set.
     """
     pattern = delimiter if regex else re.escape(delimiter)
-    stripped = F.regexp_replace(col, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
     return (
         F.when(col.isNull(), F.lit(None))
         .when(col == "", F.array(F.lit("")))

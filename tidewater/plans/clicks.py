@@ -317,11 +317,13 @@ def late_url_count_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_url_emissions_of(_hits(spark, base_dir))
 
 
-def report_late_url_counts(spark: SparkSession, base_dir: str, rows: int = 20) -> None:
-    """Print the URL counts and their side output, each with a label column."""
+def report_late_url_counts(spark: SparkSession, base_dir: str) -> None:
+    """Print every URL count and every row of their side output, each with a label."""
     counts, side = late_url_counts_of(_hits(spark, base_dir))
-    counts.withColumn("label", F.lit("counts")).show(rows, truncate=False)
-    side.withColumn("label", F.lit("late")).show(rows, truncate=False)
+    for label, rows in (("counts", counts), ("late", side)):
+        # One partition's rows at a time reach this process.
+        for row in rows.toLocalIterator():
+            print(label, *row, sep="\t")
 
 
 def late_url_side_output(spark: SparkSession, base_dir: str) -> DataFrame:

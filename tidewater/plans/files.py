@@ -17,9 +17,9 @@ from tidewater.session import use_utc
 from tidewater.sources.files import lines_of_kind, split_csv_line, strip_final_cr
 
 # Text shapes accepted as numbers.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 DEFAULT_SEARCH = "Compilers"
 DEFAULT_USER = "guest"
@@ -96,7 +96,7 @@ def click_csv_table(lines: DataFrame, name: str = "click_csv") -> tuple[DataFram
     """
     text = strip_final_cr(F.col("line"))
     parts = split_csv_line(text)
-    ts_text = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+$", "")
+    ts_text = F.regexp_replace(F.get(parts, 2), r"^[ \t]+|[ \t]+\z", "")
     parsed = lines.select(
         "file", "line_no", "line", F.size(parts).alias("__n"),
         F.get(parts, 0).alias("user_name"), F.get(parts, 1).alias("url"),

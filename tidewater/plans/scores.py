@@ -214,11 +214,11 @@ def course_grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def course_avg_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per course: scored records, distinct students and mean score."""
-    rows = _scored(_course_scores(spark, base_dir))
-    return rows.groupBy("course").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("student").alias("students"),
+    """Per course: scored records, their distinct students and mean score (null without any)."""
+    scored = F.col("score").isNotNull()
+    return _course_scores(spark, base_dir).groupBy("course").agg(
+        F.count("score").alias("records"),
+        F.count_distinct(F.when(scored, F.col("student"))).alias("students"),
         F.avg("score").alias("avg_score"),
     )
 

@@ -1,2 +1,3 @@
-SELECT course, count(*) AS records, count(DISTINCT student) AS students, avg(score) AS avg_score
-FROM course_scores WHERE score IS NOT NULL GROUP BY course
+SELECT course, count(score) AS records,
+       count(DISTINCT CASE WHEN score IS NOT NULL THEN student END) AS students, avg(score) AS avg_score
+FROM course_scores GROUP BY course

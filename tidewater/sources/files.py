@@ -28,7 +28,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def strip_final_cr(col: F.Column) -> F.Column:
     """Remove one carriage return at the end of a line."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def split_csv_line(col: F.Column, sep: str = ",") -> F.Column:
