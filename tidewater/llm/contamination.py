@@ -109,7 +109,7 @@ class Items:
         return out
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, near: float = 0.4, share: float = 0.6, rank: int = 128, most: int = 20_000) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, near: float = 0.55, share: float = 0.6, rank: int = 128, most: int = 20_000) -> DataFrame:
     """``docs`` with ``items``: the ``item_id`` (as text) of every benchmark item that a document holds.
 
     An item is held if ``share`` of its telling words, and half of its last quarter,
