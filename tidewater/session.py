@@ -7,6 +7,7 @@ folder; it is taken from ``spark.checkpoint.dir`` as the cluster configures it.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -42,6 +43,15 @@ def checkpoint_path(spark: SparkSession, job: str, run_id: str | None = None) ->
     return posixpath.join(checkpoint_root(spark), job, run_id or uuid.uuid4().hex)
 
 
+def stream_checkpoint(spark: SparkSession, job: str, output: str) -> str:
+    """The checkpoint of the stream ``job`` that feeds ``output``: the same in every run.
+
+    A restarted job therefore goes on after its last committed batch instead of
+    numbering its batches anew, which the output would take for repeats.
+    """
+    return checkpoint_path(spark, job, hashlib.sha256(output.encode()).hexdigest()[:32])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut ``df``'s lineage by checkpointing it into the shared checkpoint folder.
 

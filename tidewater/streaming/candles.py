@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.numbers import round_half_up
 from tidewater.functions.time import format_in_zone
 from tidewater.plans.ticks import CANDLE_ZONE
-from tidewater.session import checkpoint_path, use_utc
+from tidewater.session import stream_checkpoint, use_utc
 from tidewater.sources.tables import TICKS
 from tidewater.streaming.replay import file_stream, ms_event_time
 from tidewater.streaming.sinks import print_batch
@@ -55,9 +55,9 @@ def candle_stream(
     """Start the tick-to-candle job.
 
     ``source`` is a folder of tick files (declared schema), ``store`` any
-    object with ``write(df, batch_id)`` (``sinks.JdbcBatchStore`` for a
+    object with ``write(df, batch_id)`` and ``location`` (``sinks.JdbcBatchStore`` for a
     database table, ``sinks.ParquetBatchStore`` for files), ``checkpoint`` a
-    folder on shared storage (default: below ``spark.checkpoint.dir``).
+    folder on shared storage (default: one per store below ``spark.checkpoint.dir``).
     """
     use_utc(spark)
     ticks = file_stream(spark, source, TICKS, files_per_trigger)
@@ -74,7 +74,7 @@ def candle_stream(
 
     writer = (
         candles.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint or checkpoint_path(spark, "candles"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "candles", store.location))
         .foreachBatch(sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -112,7 +112,7 @@ def multi_interval_candle_streams(
     from tidewater.streaming.sinks import ParquetBatchStore
 
     use_utc(spark)
-    root = checkpoint_root or checkpoint_path(spark, "multi-interval-candles")
+    root = checkpoint_root or stream_checkpoint(spark, "multi-interval-candles", table_root)
     queries = []
     for m in minutes:
         candles = stream_candles(file_stream(spark, source, TICKS, files_per_trigger), minutes=m)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.text import tokens
-from tidewater.session import checkpoint_path, use_utc
+from tidewater.session import stream_checkpoint, use_utc
 from tidewater.sources.tables import RAW_LINES
 from tidewater.streaming.replay import file_stream
 from tidewater.streaming.sinks import ParquetBatchStore
@@ -52,7 +52,7 @@ def start_word_count(
     store = ParquetBatchStore(output)
     return (
         counts.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint or checkpoint_path(spark, "word-count"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "word-count", output))
         .foreachBatch(store.write)
         .trigger(availableNow=True)
         .start()
@@ -96,7 +96,7 @@ def start_topic_line_count(
     from tidewater.sources.topics import read_topic, write_topic
 
     counts = topic_match_count_stream(read_topic(spark, servers, in_topic, group_id), text)
-    return write_topic(counts, servers, out_topic, checkpoint or checkpoint_path(spark, "topic-line-count"))
+    return write_topic(counts, servers, out_topic, checkpoint or stream_checkpoint(spark, "topic-line-count", f"{servers}/{out_topic}"))
 
 
 def student_filter_messages(messages: DataFrame, stu_id: str) -> DataFrame:
@@ -115,7 +115,7 @@ def start_topic_csv_filter(
     from tidewater.sources.topics import read_topic, write_topic
 
     selected = student_filter_messages(read_topic(spark, servers, in_topic), stu_id)
-    return write_topic(selected, servers, out_topic, checkpoint or checkpoint_path(spark, "topic-csv-filter"))
+    return write_topic(selected, servers, out_topic, checkpoint or stream_checkpoint(spark, "topic-csv-filter", f"{servers}/{out_topic}/{stu_id}"))
 
 
 def student_filter_stream(scores: DataFrame, stu_id: str, view: str = "score_stream") -> DataFrame:
@@ -146,7 +146,7 @@ def start_hourly_text(
     return (
         lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
         .option("path", path)
-        .option("checkpointLocation", checkpoint or checkpoint_path(spark, "hourly-text"))
+        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "hourly-text", path))
         .trigger(availableNow=True)
         .start()
     )

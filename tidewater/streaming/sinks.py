@@ -26,7 +26,7 @@ class ParquetBatchStore:
     """
 
     def __init__(self, path: str):
-        self.path = path
+        self.path = self.location = path
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_once(df, posixpath.join(self.path, f"{BATCH_COL}={batch_id}"))
@@ -47,6 +47,7 @@ class JdbcBatchStore:
                  prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.url = url
         self.table = table
+        self.location = f"{url}/{table}"
         self.properties = dict(properties or {})
         self.prepare = prepare
 
@@ -55,7 +56,7 @@ class JdbcBatchStore:
         try:
             return df.sparkSession.read.jdbc(self.url, probe, properties=self.properties).limit(1).count() > 0
         except Exception as err:  # a missing table means nothing was committed yet
-            if "not exist" in str(err).lower() or "not found" in str(err).lower():
+            if any(told in str(err).lower() for told in ("not exist", "n't exist", "not found")):
                 return False
             raise
 

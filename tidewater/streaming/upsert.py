@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.windows import as_instants, with_tumbling
 from tidewater.plans.ticks import MINUTE_MS
-from tidewater.session import checkpoint_path, use_utc
+from tidewater.session import stream_checkpoint, use_utc
 from tidewater.sources.commits import write_once
 from tidewater.sources.tables import TICKS
 from tidewater.streaming.replay import file_stream
@@ -129,7 +129,7 @@ def candle_upsert_stream(
         write_partial(partial_candles(batch), posixpath.join(table_path, "parts"), batch_part(batch_id))
 
     writer = (
-        ticks.writeStream.option("checkpointLocation", checkpoint or checkpoint_path(spark, "candle-upsert"))
+        ticks.writeStream.option("checkpointLocation", checkpoint or stream_checkpoint(spark, "candle-upsert", table_path))
         .foreachBatch(merge)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
