@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
-from .shared_windows import PACKET, Places, found_windows, packets, row_key, with_answers
+from .shared_windows import PACKET, PACKET_ARROW, Places, found_windows, packets, row_key, with_answers
 from .tables import block_count
 from .tokens import slices
 from .words import _BYTE, Rolling, text_bytes
@@ -36,6 +36,12 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
+def _ranges(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges that begin at ``first``, each with its range's place."""
+    owner = np.repeat(np.arange(len(first)), count)
+    return owner, np.arange(len(owner)) + (first - np.cumsum(count) + count)[owner]
+
+
 def runs(texts, length: int, inner: int) -> tuple[np.ndarray, ...]:
     """Runs of strings with the same smallest inner hash.
 
@@ -84,20 +90,23 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
                 yield pa.record_batch([part.column("key").take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32)),
                                        pa.array(least.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(loops)], ["key", "at", "count", "least", "whole", "loops"])
 
-    def ask(batches):
-        for batch in batches:
+    def ask(texts, asked):
+        order = np.argsort(asked.column("key").to_numpy(), kind="stable")
+        known, places, counts = (asked.column(c).to_numpy()[order].astype(np.int64) for c in ("key", "at", "count"))
+        out = []
+        for batch in texts.combine_chunks().to_batches():
             for i, j in slices(batch.column("text")):
                 part = batch.slice(i, j - i)
-                data, offsets = text_bytes(part.column("text"))
-                open_runs = part.column("open")
-                owner = np.repeat(np.arange(j - i), open_runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                found = open_runs.flatten()
-                count = found.field("count").to_numpy(zero_copy_only=False).astype(np.int64)
-                owner = np.repeat(owner, count)
-                at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - found.field("at").to_numpy(zero_copy_only=False), count)
                 keys = part.column("key").to_numpy()
-                codes = Rolling(_BYTE[data])(offsets[owner] + at, offsets[owner] + at + length)
-                yield packets(codes, owner, at, keys, np.zeros(len(keys), np.int64), blocks, False)
+                low = np.searchsorted(known, keys)
+                owner, run = _ranges(low, np.searchsorted(known, keys, side="right") - low)
+                each, at = _ranges(places[run], counts[run])
+                if len(each):
+                    data, offsets = text_bytes(part.column("text"))
+                    owner = owner[each]
+                    codes = Rolling(_BYTE[data])(offsets[owner] + at, offsets[owner] + at + length)
+                    out.append(packets(codes, owner, at, keys, np.zeros(len(keys), np.int64), blocks, False))
+        return pa.Table.from_batches(out, PACKET_ARROW)
 
     columns = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans")]
 
@@ -126,16 +135,16 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
 
     # The documents' own columns travel under other names, so none can clash.
     rows = docs.select(row_key().alias("key"), "text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)))
-    texts = rows.select("key", "text")
-    found = texts.mapInArrow(find, "key long, at int, count int, least long, whole long, loops boolean")
+    found = rows.select("key", "text").mapInArrow(find, "key long, at int, count int, least long, whole long, loops boolean")
     kinds = found.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("one"), F.max("loops").alias("loops"))
     shared = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n"), F.max("loops").alias("any")).where("n > 1 OR any")
     # Of equal runs, one asks for all when the hash has other runs too or comes twice in the run.
     marked = materialize(found.drop("loops").join(kinds.join(shared, "least"), ["least", "whole"]).select(
         "key", "at", "count", (F.col("copies") > 1).alias("repeats"), (((F.col("kinds") > 1) | F.col("loops")) & (F.col("key") == F.col("one"))).alias("asks")))
     blocks = block_count(docs, bytes_per_block)
-    asks = marked.where("asks").groupBy("key").agg(F.collect_list(F.struct("at", "count")).alias("open"))
-    opened = found_windows(texts.join(asks, "key").mapInArrow(ask, PACKET), blocks, False)
+    asks = marked.where("asks").select("key", "at", "count", F.pmod("key", F.lit(blocks)).cast("int").alias("part"))
+    # Both steps deal out the texts alike, so Spark shuffles them once.
+    opened = found_windows(with_answers(rows, asks, blocks, ask, PACKET), blocks, False)
     whole = marked.where("repeats").groupBy(F.pmod("key", F.lit(blocks)).cast("int").alias("part")).agg(
         F.collect_list(F.struct("key", "at", "count")).alias("runs"))
     answers = opened.unionByName(whole, allowMissingColumns=True)

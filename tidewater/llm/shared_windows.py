@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PACKET = "block int, keys binary, ids binary, counts binary, at binary, codes binary"
+PACKET_ARROW = pa.schema([("block", pa.int32()), *((c, pa.binary()) for c in ("keys", "ids", "counts", "at", "codes"))])
 #: Documents without an id come after all others.
 LAST = np.iinfo(np.int64).max
 
@@ -65,9 +66,7 @@ def packets(codes, owner, at, keys, ids, blocks: int, earlier: bool) -> pa.Recor
             rows.append((int(block[part[0]]), keys[texts].tobytes(), ids[texts].tobytes(),
                          np.diff(np.append(starts, len(part))).astype("<u4").tobytes(), _planes(step.astype("<u4"), 4),
                          _planes(value[part], 8 if block[part[0]] >= blocks else 7)))
-    kinds = [pa.int32()] + [pa.binary()] * 5
-    return pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                           ["block", "keys", "ids", "counts", "at", "codes"])
+    return pa.record_batch([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(PACKET_ARROW)], schema=PACKET_ARROW)
 
 
 ANSWER = "part int, keys binary, counts binary, at binary, sources binary"
