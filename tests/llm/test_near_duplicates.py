@@ -33,8 +33,8 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("n", [2, 5])
-def test_near_duplicates_match_all_pairs(spark, n):
+@pytest.mark.parametrize("n, pairwise", [(2, 32), (5, 32), (2, 2)])
+def test_near_duplicates_match_all_pairs(spark, n, pairwise):
     rng = random.Random(2)
     texts = {i: t for i, t in enumerate([None, "", "One", "one", "two", "one two", "One  TWO", " \n"])}
     for family in range(6):
@@ -49,7 +49,7 @@ def test_near_duplicates_match_all_pairs(spark, n):
     edges = [(i, j) for i in sets for j in sets if i < j and sets[i] and sets[j]
              and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, key int")
-    got = {r.doc_id: r for r in near_duplicates(docs, n, 80).collect()}
+    got = {r.doc_id: r for r in near_duplicates(docs, n, 80, pairwise).collect()}
     least = closure(sets, edges)
     assert {i: r.component_id for i, r in got.items()} == least
     assert all(r.n_shingles == len(sets[i]) and r.kept == (least[i] == i) for i, r in got.items())

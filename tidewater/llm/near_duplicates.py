@@ -6,8 +6,9 @@
     a whole band of it meet in a bucket.
 3.  In a bucket every class is compared with one hub, not with every other
     class.  Links that hold on the full sets are joined to components.
-4.  Buckets that still hold several components are compared again: small ones
-    pair by pair, large ones with another hub.
+4.  Buckets that still hold several components get new hubs, from the rarest
+    components first and more in every round, until no pair that could join two
+    components is left uncompared.  Small buckets are done after one such round.
 
 A hub's comparisons are spread over several tasks when it has many.
 """
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import materialize
@@ -116,6 +117,29 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, most: int = 2000) ->
             .select("hub", "key", "own", "codes").mapInArrow(compare, "a long, b long"))
 
 
+def _join_apart(met: DataFrame, links: DataFrame, sets: DataFrame, percent: int, pairwise: int) -> DataFrame:
+    """``key`` and ``component`` by ``links`` and all further links between classes that ``met`` in a bucket (of ``n``)."""
+    width = 1
+    while True:
+        joined = materialize(connected_components(links).withColumnRenamed("node", "key"))
+        apart = met.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        apart = materialize(apart.join(mixed.select("bucket"), "bucket"))
+        if apart.isEmpty():
+            return joined
+        common = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("common"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("common", "key"))
+        hubs = materialize(apart.join(common, ["bucket", "component"]).withColumn("place", place)
+                           .where(f"place <= {max(pairwise, width)} AND (n <= {pairwise} OR place <= {width})")
+                           .select("bucket", F.col("key").alias("hub"), F.col("component").alias("of_hub")))
+        apart = apart.join(hubs.select("bucket", F.col("hub").alias("key"), F.lit(True).alias("chosen")), ["bucket", "key"], "left")
+        pairs = apart.join(hubs, "bucket").where("component <> of_hub AND (chosen IS NULL OR key > hub)")
+        more = _links(pairs.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
+        links = materialize(joined.select(F.col("key").alias("a"), F.col("component").alias("b")).unionByName(more))
+        met = apart.where("chosen IS NULL").select("bucket", "key", "n")
+        width *= 4
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwise: int = 32) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -124,14 +148,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwi
     and the document with that id is kept.  A text of fewer than ``shingle``
     words is one shingle; a null or empty one has none, is linked with nothing
     and kept.  Of rows with the same ``doc_id`` and set all are kept or none.
-    Buckets of up to ``pairwise`` classes are compared pair by pair at last.
+    In buckets of up to ``pairwise`` classes, all that the first hub leaves apart are compared at once.
     A null ``doc_id`` takes part; alone, its component is null.
     """
     rows = materialize(_describe(docs, shingle, sets=False))
     classes = rows.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("first_doc"), F.first("buckets").alias("buckets"))
     met = classes.select("key", F.explode("buckets").alias("bucket"))
-    hubs = met.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    hubs = met.groupBy("bucket").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = materialize(met.join(hubs, "bucket"))
 
     # One set for each class that met another, from the document with its smallest id.
@@ -140,19 +164,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwi
     sets = _describe(docs, shingle, sets=True).select("key", "codes", F.coalesce("doc_id", F.lit(-1)).alias("first_doc"))
     sets = materialize(sets.join(wanted, ["key", "first_doc"]).dropDuplicates(["key", "first_doc"]).select("key", "codes"))
 
-    first = materialize(_links(met.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
-    joined = connected_components(first).withColumnRenamed("node", "key")
-    apart = met.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = materialize(apart.join(mixed.select("bucket"), "bucket").select("bucket", "key", "component", "other", "n"))
-    small = apart.where(F.col("n") <= pairwise)
-    left, right = (small.select("bucket", F.col("key").alias(k), F.col("component").alias("of_" + k)) for k in "ab")
-    again = left.join(right, "bucket").where("a > b AND of_a <> of_b").select("a", "b")
-    again = again.unionByName(apart.where((F.col("n") > pairwise) & (F.col("key") != F.col("other"))).select(
-        F.col("key").alias("a"), F.col("other").alias("b")))
-    links = first.unionByName(_links(again.distinct(), sets, percent))
-
-    joined = connected_components(links).withColumnRenamed("node", "key")
+    links = materialize(_links(met.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
+    joined = _join_apart(met.where("key <> hub").select("bucket", "key", "n"), links, sets, percent, pairwise)
     least = joined.join(classes.select("key", "first_doc"), "key").groupBy("component").agg(F.min("first_doc").alias("component_id"))
     linked = joined.join(least, "component").select("key", "component_id")
     found = classes.join(linked, "key", "left").select("key", F.coalesce("component_id", "first_doc").alias("component_id"))
