@@ -119,7 +119,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, most: int = 2000) ->
 
 def _join_apart(met: DataFrame, links: DataFrame, sets: DataFrame, percent: int, pairwise: int) -> DataFrame:
     """``key`` and ``component`` by ``links`` and all further links between classes that ``met`` in a bucket (of ``n``)."""
-    width = 1
+    width = 8
     while True:
         joined = materialize(connected_components(links).withColumnRenamed("node", "key"))
         apart = met.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -137,7 +137,7 @@ def _join_apart(met: DataFrame, links: DataFrame, sets: DataFrame, percent: int,
         more = _links(pairs.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
         links = materialize(joined.select(F.col("key").alias("a"), F.col("component").alias("b")).unionByName(more))
         met = apart.where("chosen IS NULL").select("bucket", "key", "n")
-        width *= 4
+        width *= 8
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwise: int = 32) -> DataFrame:
