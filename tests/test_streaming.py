@@ -394,3 +394,15 @@ def test_candle_job_command_line_writes_parquet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     main(["--source", source, "--out", out, "--checkpoint", os.path.join(scratch_dir, "ckpt")])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_window_activity_stream_drops_rows_of_closed_windows(spark, scratch_dir):
+    from tidewater.streaming.state import window_activity_stream
+
+    source = os.path.join(scratch_dir, "late_hits")
+    # Made-up clicks, one micro-batch each; the third comes after its window has closed.
+    for seq, ts_ms in enumerate([1_000, 100_000, 2_000, 200_000]):
+        rows = spark.createDataFrame([(seq, "ann", "./home", ts_ms)], PAGE_HITS)
+        rows.coalesce(1).write.mode("append").parquet(source)
+    out = _run_to_folder(window_activity_stream(file_stream(spark, source, PAGE_HITS, 1)), scratch_dir, "late_act")
+    assert sorted((r.window_start_ms, r.clicks) for r in out.collect()) == [(0, 1), (100_000, 1)]

@@ -215,7 +215,8 @@ def window_activity_stream(
 
     Keyed state per (user, window start) counts clicks; an event-time timeout
     at the window end fires once the watermark passes it, and the emitted row
-    carries the watermark at that moment.  Run in append mode.
+    carries the watermark at that moment.  Rows of a window that the watermark
+    has passed are dropped.  Run in append mode.
     """
     timed = hits.withColumn("event_time", F.timestamp_millis(F.col("ts_ms"))).withWatermark("event_time", delay)
     keyed = timed.withColumn(
@@ -230,7 +231,10 @@ def window_activity_stream(
 
     def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user, start = key_values
-        if state.hasTimedOut:
+        closed = start + size_ms < state.getCurrentWatermarkMs()
+        if closed and not state.exists:
+            return
+        if closed or state.hasTimedOut:
             (clicks,) = state.get
             state.remove()
             yield pd.DataFrame([(user, start, start + size_ms, clicks, state.getCurrentWatermarkMs())],
