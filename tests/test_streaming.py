@@ -397,6 +397,7 @@ def test_candle_job_command_line_writes_parquet(spark, scratch_dir):
 
 
 def test_window_activity_stream_drops_rows_of_closed_windows(spark, scratch_dir):
+    from tidewater.sources.tables import PAGE_HITS
     from tidewater.streaming.state import window_activity_stream
 
     source = os.path.join(scratch_dir, "late_hits")
@@ -405,4 +406,4 @@ def test_window_activity_stream_drops_rows_of_closed_windows(spark, scratch_dir)
         rows = spark.createDataFrame([(seq, "ann", "./home", ts_ms)], PAGE_HITS)
         rows.coalesce(1).write.mode("append").parquet(source)
     out = _run_to_folder(window_activity_stream(file_stream(spark, source, PAGE_HITS, 1)), scratch_dir, "late_act")
-    assert sorted((r.window_start_ms, r.clicks) for r in out.collect()) == [(0, 1), (100_000, 1)]
+    assert sorted((r.window_start_ms, r.clicks) for r in spark.read.parquet(out).collect()) == [(0, 1), (100_000, 1)]
