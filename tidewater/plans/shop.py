@@ -114,7 +114,10 @@ def load_day(actions: DataFrame, day, table_path: str, load_id: int | None = Non
     import time
 
     version = load_id if load_id is not None else time.time_ns()
-    rows = day_totals_of(actions).where(F.col("day") == F.lit(day)).drop("day")
+    # A range of raw times reaches the scan, so a load reads only that day's row groups.
+    start = F.unix_date(F.lit(day).cast("date")).cast("long") * 86_400
+    of_day = actions.where((F.col("ts") >= start) & (F.col("ts") < start + 86_400))
+    rows = behavior_sums(of_day, ["user_id"])
     rows.write.mode("errorifexists").parquet(posixpath.join(table_path, f"day={day}", f"load={version}"))
 
 
