@@ -39,12 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur elsewhere too.
+    """Documents without the strings of 400 bytes and the passages of over 50 words that occur elsewhere too.
 
     Bytes of a character that a cut has split are dropped with it; a document of
     which nothing is left goes, one that was empty before stays.
     """
-    left = without_repeats(docs).where("n_removed < n_bytes OR n_bytes = 0")
+    left = without_repeats(docs, words=51).where("n_removed < n_bytes OR n_bytes = 0")
     text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("text").cast("string")), "�", "")).otherwise(
         F.col("text").cast("string"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -57,3 +57,21 @@ def test_pipeline_keeps_the_documents_columns(spark, small_dir):
     assert stage(spark, docs.where("false"), small_dir).count() == 0
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.groupBy("doc_id").count().count() > 0.4 * before
+
+
+def _documents(spark, rows):
+    return spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int")
+
+
+def _prose(rng, n):
+    return " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+
+
+def test_shared_passage_of_51_words_is_cut(spark):
+    rng = random.Random(9)
+    passage = _prose(rng, 51)
+    assert len(passage) < 310
+    own = [_prose(rng, 80) for _ in range(4)]
+    docs = _documents(spark, [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")])
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left == {1: f"{own[0]} {own[1]}", 2: f"{own[2]} {own[3]}"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from tidewater.llm.repeated_strings import without_repeats
@@ -31,3 +32,25 @@ def test_repeats_match_brute_force(spark):
     rows = without_repeats(table, length=20, inner=7, bytes_per_block=2000).collect()
     assert sorted([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.text)) for r in rows], key=str) == plain(docs, 20)
     assert without_repeats(table.where("false")).count() == 0
+
+
+def test_repeated_runs_of_words_match_brute_force(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefé") for _ in range(rng.randrange(1, 9)))
+    passages = [[word() for _ in range(rng.choice([5, 6, 7, 15]))] for _ in range(8)]
+    longest = max(passages, key=len)
+    docs = [(0, None), (1, ""), (2, " \n"), (3, " " + " ".join(longest) + "\n"), (4, "a " * 9), (None, "\t".join(longest))]
+    for i in range(5, 80):
+        parts = [rng.choice(passages) if rng.random() < 0.4 else [word()] for _ in range(rng.randrange(1, 9))]
+        docs.append((i, "".join(w + rng.choice([" ", "  ", "\n"]) for p in parts for w in p)))
+    docs.append(docs[20])
+    split = {t: re.findall(r"[^ \t\n]+", t or "") for _, t in docs}
+    seen = Counter(tuple(split[t][k:k + 6]) for _, t in docs for k in range(len(split[t]) - 5))
+    left = []
+    for i, t in docs:
+        gone = {j for k in range(len(split[t]) - 5) if seen[tuple(split[t][k:k + 6])] > 1 for j in range(k, k + 6)}
+        left.append((i, [w for j, w in enumerate(split[t]) if j not in gone]))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    rows = without_repeats(table, bytes_per_block=2000, words=6).collect()
+    assert sorted([(r.doc_id, bytes(r.text).decode().split()) for r in rows], key=str) == sorted(left, key=str)
+    assert next(r for r in rows if r.doc_id == 3).n_removed == len(docs[3][1].encode())
