@@ -17,6 +17,7 @@ from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.packing import pack
 from tidewater.llm.queries import toxicity_model
 from tidewater.llm.repeated_strings import without_repeats
+from tidewater.llm.shared_windows import row_key
 from tidewater.llm.tables import read
 from tidewater.llm.tokens import vocabulary_path
 from tidewater.session import checkpoint_path
@@ -29,13 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies (five-word shingles, four fifths in common).
+    """One row of each group of near copies (five-word shingles, four fifths in common).
 
-    Documents without an id can't be told apart by it and stay, as do rows that
-    share the id of a kept document.
+    The row with the smallest id stays, one without an id only if no other has
+    one.  Rows equal in id and text are one document and leave one row.
     """
-    copies = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_row", row_key())
+    # Ids may be missing or shared, so the groups are made of row keys.
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = rows.select("_row", "doc_id").distinct()
+    first = found.join(ids, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("least")).select("least._row")
+    return rows.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -75,3 +75,15 @@ def test_shared_passage_of_51_words_is_cut(spark):
     docs = _documents(spark, [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")])
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert left == {1: f"{own[0]} {own[1]}", 2: f"{own[2]} {own[3]}"}
+
+
+def test_one_row_of_each_group_of_copies_outlives_both_stages(spark):
+    rng = random.Random(10)
+    a, b, c, d, e, f = (_prose(rng, 100) for _ in range(6))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (4, c), (5, d), (5, d + " more"), (6, e), (6, f), (7, e), (8, ""), (9, None)]
+    docs = _documents(spark, rows).repartition(4)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, kept, "").collect()]
+    assert len(left) == 8
+    assert {(1, a), (None, b), (3, c), (6, e), (6, f), (8, "")} < set(left)
+    assert len({(5, d), (5, d + " more")} & set(left)) == 1
