@@ -43,6 +43,9 @@ def test_copied_and_reworded_items_are_found(spark):
     rows = find_items(table, bench).collect()
     assert len(rows) == len(docs)
     assert {r.doc_id: r["items"] for r in rows if r["items"]} == {i: [k] for i, k in leaks.items()}
+    parts = find_items(table, bench, most=9)
+    assert parts.dtypes == find_items(table, bench).dtypes
+    assert sorted(map(tuple, parts.collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert find_items(table.where("false"), bench).count() == 0
     assert {tuple(r["items"]) for r in find_items(table, bench.where("false")).collect()} == {()}
 

@@ -10,11 +10,15 @@ its answer stands, included.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 from .tokens import slices
 from .words import words_of
 
@@ -58,6 +62,14 @@ class Items:
         at = np.searchsorted(self.vocabulary, codes)
         return np.where(self.vocabulary[np.minimum(at, len(self.vocabulary) - 1)] == codes, at, len(self.vocabulary))
 
+    def _tables(self, weight: np.ndarray, rows: int = 128):
+        """The items' TF-IDF vectors of length one, some at a time: all at once would take items times words."""
+        for i in range(0, len(self.lengths), rows):
+            table = np.zeros((min(rows, len(self.lengths) - i), len(weight)))
+            a, b = np.searchsorted(self.owner, [i, i + rows])
+            np.add.at(table, (self.owner[a:b] - i, self.term[a:b]), weight[self.term[a:b]])
+            yield table / (np.linalg.norm(table, axis=1, keepdims=True) + 1e-12)
+
     def fit(self, counts: np.ndarray, total: int, rank: int) -> None:
         """``counts`` of the vocabulary in a corpus of ``total`` words."""
         weight = np.log((total + 2) / (counts + 1))
@@ -68,13 +80,12 @@ class Items:
         self.codes = [c if w else t for w, t, c in zip(self.whole, telling, self.codes)]
         self.order = [self._masks(c) for c in self.codes]
         self.ends = [(self._masks(c[-self._end(c):]), self._end(c)) for c in self.codes]
-        table = np.zeros((len(self.codes), len(weight)))
-        np.add.at(table, (self.owner, self.term), weight[self.term])
-        table /= np.linalg.norm(table, axis=1, keepdims=True) + 1e-12
-        sketch = table.T @ (table @ np.random.default_rng(0).normal(size=(len(weight), min(rank, *table.shape))))
-        basis = np.linalg.qr(table.T @ (table @ np.linalg.qr(sketch)[0]))[0]
+        start = np.random.default_rng(0).normal(size=(len(weight), min(rank, len(self.codes), len(weight))))
+        sketch = sum(t.T @ (t @ start) for t in self._tables(weight))
+        middle = np.linalg.qr(sketch)[0]
+        basis = np.linalg.qr(sum(t.T @ (t @ middle) for t in self._tables(weight)))[0]
         self.latent = np.vstack([basis * weight[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
-        vectors = table @ basis
+        vectors = np.vstack([t @ basis for t in self._tables(weight)])
         self.vectors = (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12)).T.astype(np.float32)
 
     def holds(self, item: int, words: list[int], share: float) -> bool:
@@ -109,20 +120,9 @@ class Items:
         return out
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, near: float = 0.55, share: float = 0.6, rank: int = 128, most: int = 20_000) -> DataFrame:
-    """``docs`` with ``items``: the ``item_id`` (as text) of every benchmark item that a document holds.
-
-    An item is held if ``share`` of its telling words, and half of its last quarter,
-    come in order in one place of the document; an item with under five telling
-    words must be there in full.  Null and empty texts hold and
-    are nothing.  The benchmark is sent to every task: one of more than ``most``
-    items must be searched in parts.  A column ``items`` of ``docs`` is replaced.
-    """
-    rows = benchmark.where(F.length(F.trim("text")) > 0).select(F.col("item_id").cast("string"), "text").limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"the benchmark has more than {most} items; search it in parts")
+def _find(docs: DataFrame, rows: list, near: float, share: float, rank: int) -> DataFrame:
+    """``docs`` with the ``items`` found among ``rows`` of the benchmark."""
     names = [r.item_id for r in rows]
-    docs = docs.drop("items")
     items = Items([r.text for r in rows])
     if not len(items.vocabulary):
         return docs.withColumn("items", F.array().cast("array<string>"))
@@ -150,3 +150,30 @@ def find_items(docs: DataFrame, benchmark: DataFrame, near: float = 0.55, share:
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.mapInArrow(search, f"{types}, items array<string>")
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, near: float = 0.55, share: float = 0.6, rank: int = 128,
+               most: int = 2000, most_bytes: int = 2 << 20) -> DataFrame:
+    """``docs`` with ``items``: the ``item_id`` (as text) of every benchmark item that a document holds.
+
+    An item is held if ``share`` of its telling words, and half of its last quarter,
+    come in order in one place of the document; an item with under five telling
+    words must be there in full.  Null and empty texts hold and
+    are nothing.  A benchmark of more than ``most`` items or ``most_bytes`` of text
+    is searched in blocks of about that size, each with a latent space of its own,
+    so memory doesn't grow with it.  A column ``items`` of ``docs`` is replaced.
+    """
+    docs = docs.drop("items")
+    rows = benchmark.where(F.length(F.trim("text")) > 0).select(F.col("item_id").cast("string"), "text")
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    blocks = max(-(-size.n // most), -(-(size.bytes or 0) // most_bytes))
+    if blocks < 2:
+        return _find(docs, rows.collect(), near, share, rank)
+    # What a text holds depends on nothing else, so its hash leads the items back to all its rows.
+    texts = docs.select(F.xxhash64("text").alias("_text"), "text")
+    dealt = rows.distinct().withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    found = [materialize(_find(texts, dealt.where(F.col("block") == k).collect(), near, share, rank)
+                         .select("_text", F.explode("items").alias("item")).distinct()) for k in range(blocks)]
+    items = reduce(DataFrame.unionByName, found).groupBy("_text").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return docs.withColumn("_text", F.xxhash64("text")).join(items, "_text", "left").select(
+        *(F.col(f"`{c}`") for c in docs.columns), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
