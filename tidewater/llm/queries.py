@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_path, materialize
 
-from . import (classifier, contamination, copied_passages, host_rules, near_duplicates, packing,
-               repeated_strings, site_quality, token_files, toxicity,
-               url_rules)
+from . import (classifier, contamination, copied_passages, host_rules, lexical_search, near_duplicates,
+               packing, repeated_strings, site_quality, token_counts, token_files, toxicity, url_rules)
 from .tables import read
 from .tokens import vocabulary_path
 
@@ -94,3 +93,13 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     found = contamination.find_items(docs, read(spark, base_dir, "benchmark"))
     return found.select("doc_id", "items", (F.size("items") > 0).alias("leaked"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for 512 tokens."""
+    return token_counts.count_tokens(read(spark, base_dir, "documents"), vocabulary_path())
+
+
+def benchmark_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
