@@ -279,23 +279,6 @@ def test_multi_interval_streams_write_one_table_per_size(spark, scratch_dir):
     assert_same_rows(streamed, expected)
 
 
-def test_window_activity_stream_reports_the_closing_watermark(spark, scratch_dir):
-    from tidewater.sources.tables import PAGE_HITS
-    from tidewater.streaming.state import window_activity_stream
-
-    # Clicks made up for the test: two windows of user a, one of b, then far later clicks close them.
-    rows = [(1, "a", "./x", 1_000), (2, "b", "./x", 2_000), (3, "a", "./y", 3_000), (4, "a", "./x", 12_000),
-            (5, "c", "./z", 30_000), (6, "c", "./z", 60_000)]
-    source = os.path.join(scratch_dir, "hits")
-    _one_file_per_row(spark, rows, PAGE_HITS, source)
-    out = _run_to_folder(window_activity_stream(file_stream(spark, source, PAGE_HITS, 1)), scratch_dir, "act")
-    got = sorted((r.user_name, r.window_start_ms, r.clicks, r.close_watermark_ms)
-                 for r in spark.read.parquet(out).collect())
-    assert [(u, s, c) for u, s, c, _ in got] == [("a", 0, 2), ("a", 10_000, 1), ("b", 0, 1), ("c", 30_000, 1)]
-    for _, start, _, wm in got:
-        assert wm >= start + 10_000
-
-
 def test_socket_word_count_transform_on_a_text_stream(spark, scratch_dir):
     from tidewater.streaming.jobs import socket_word_count_stream
 
@@ -394,16 +377,3 @@ def test_candle_job_command_line_writes_parquet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     main(["--source", source, "--out", out, "--checkpoint", os.path.join(scratch_dir, "ckpt")])
     assert spark.read.parquet(out).count() > 0
-
-
-def test_window_activity_stream_drops_rows_of_closed_windows(spark, scratch_dir):
-    from tidewater.sources.tables import PAGE_HITS
-    from tidewater.streaming.state import window_activity_stream
-
-    source = os.path.join(scratch_dir, "late_hits")
-    # Made-up clicks, one micro-batch each; the third comes after its window has closed.
-    for seq, ts_ms in enumerate([1_000, 100_000, 2_000, 200_000]):
-        rows = spark.createDataFrame([(seq, "ann", "./home", ts_ms)], PAGE_HITS)
-        rows.coalesce(1).write.mode("append").parquet(source)
-    out = _run_to_folder(window_activity_stream(file_stream(spark, source, PAGE_HITS, 1)), scratch_dir, "late_act")
-    assert sorted((r.window_start_ms, r.clicks) for r in spark.read.parquet(out).collect()) == [(0, 1), (100_000, 1)]

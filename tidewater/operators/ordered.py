@@ -30,7 +30,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
@@ -99,9 +99,15 @@ def arrival_blocks(
         if len(_STATS) >= _STATS_LIMIT:
             _STATS.clear()
         _STATS[cache_key] = cached
-    lo, hi, n = cached
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(4 * parallelism, math.ceil(n / rows_per_block))
+    return equal_blocks(df.sparkSession, order_col, *cached, rows_per_block, max_blocks)
+
+
+def equal_blocks(
+    spark: SparkSession, order_col: str, lo: int, hi: int, n: int,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, max_blocks: int = DEFAULT_MAX_BLOCKS,
+) -> Column:
+    """Column numbering equal ranges of ``order_col``, whose ``n`` values lie between ``lo`` and ``hi``."""
+    wanted = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_block))
     blocks = max(1, min(wanted, max_blocks, n))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return F.expr(f"(`{order_col}` - {lo}) div {width}")

@@ -8,7 +8,7 @@ dropped, exactly as a stream whose watermark moves after every row would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.registry import (
@@ -20,11 +20,11 @@ from tidewater.functions.registry import (
 )
 from tidewater.functions.strings import control_trim, format_record
 from tidewater.functions.time import hour_bucket
-from tidewater.operators.lateness import DROPPED, LATE, kept_by_watermark, lateness_status
-from tidewater.operators.ordered import Agg, arrival_blocks, prior_max, running
+from tidewater.operators.lateness import DROPPED, LATE, ON_TIME, kept_by_watermark, lateness_status, with_closing_mark
+from tidewater.operators.ordered import prior_max
 from tidewater.operators.ranking import rank_top
 from tidewater.operators.windows import as_instants, with_sliding, with_tumbling
-from tidewater.session import materialize, use_utc
+from tidewater.session import use_utc
 from tidewater.sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -181,38 +181,18 @@ def window_activity_with_watermark(
     """Clicks per user and window with the watermark at which the window closed.
 
     The watermark after a row is the high-water mark so far minus the delay
-    and 1 ms; it never decreases along arrival, so the watermark that closes
-    the window ending at ``e`` is the smallest watermark value ``>= e - 1``.
-    That lookup is a running minimum in descending value order over two kinds
-    of records -- one per watermark advance and one per window end -- so its
-    cost is bounded by the rows, whatever jumps the event times make.
+    and 1 ms; it closes the window ending at ``e`` when it reaches ``e - 1``.
     """
     hits = _hits(spark, base_dir).select("seq", "user_name", "ts_ms")
-    marked = materialize(prior_max(hits, "seq", "ts_ms"))
+    marked = prior_max(hits, "seq", "ts_ms")
     windowed = with_tumbling(marked, "ts_ms", size_ms)
     kept = windowed.where(kept_by_watermark(F.col("prior_max"), F.col("window_end"), delay_ms))
     counts = kept.groupBy("user_name", "window_start", "window_end").agg(F.count(F.lit(1)).alias("clicks"))
-
-    watermark = F.greatest(F.col("prior_max"), F.col("ts_ms")) - F.lit(delay_ms + 1)
-    advances = marked.where(F.col("prior_max").isNull() | (F.col("ts_ms") > F.col("prior_max"))).select(
-        watermark.alias("v"), F.lit(1).alias("is_advance")
-    )
-    ends = counts.select((F.col("window_end") - 1).alias("v")).distinct().withColumn("is_advance", F.lit(0))
-    # Descending value order; at equal values the advance comes first (it closes the window).
-    records = advances.unionByName(ends).withColumn(
-        "k", -(F.col("v") * 2 + F.col("is_advance"))
-    )
-    scanned = running(
-        records, "k", [Agg("close", "min", F.when(F.col("is_advance") == 1, F.col("v")))]
-    )
-    closes = scanned.where(F.col("is_advance") == 0).select(
-        (F.col("v") + 1).alias("window_end"), F.col("close").alias("close_watermark_ms")
-    )
-    joined = counts.join(closes, "window_end", "left")
-    return joined.select(
-        "user_name", F.col("window_start").alias("window_start_ms"),
-        F.col("window_end").alias("window_end_ms"), "clicks", "close_watermark_ms",
-    )
+    # The smallest high-water mark that closes a window: each row's own, or the largest before it.
+    seen = marked.select(F.greatest("prior_max", "ts_ms"))
+    return with_closing_mark(counts, seen, size_ms, delay_ms).select(
+        "user_name", F.col("window_start").alias("window_start_ms"), F.col("window_end").alias("window_end_ms"),
+        "clicks", (F.col("closed_at") - F.lit(delay_ms + 1)).alias("close_watermark_ms"))
 
 
 def sliding_url_counts(
@@ -282,36 +262,34 @@ def late_url_emissions_of(
 
     Emission 1 is the count of a window's on-time rows (when it has any); each
     late row, in arrival order, re-emits the window with its count so far.  On-
-    time rows of a window all arrive before its first late row, so one keyed
-    running count numbers the emissions.
+    time rows of a window all arrive before its first late row, so only the
+    few late rows are put in order.
     """
     clean = hits.where(F.col("url").isNotNull()).withColumn("url", control_trim(F.col("url")))
-    blk = arrival_blocks(clean, "seq")
-    marked = prior_max(clean, "seq", "ts_ms", block=blk)
-    windowed = with_tumbling(marked, "ts_ms", size_ms, offset_ms)
-    status = lateness_status(F.col("prior_max"), F.col("window_end"), delay_ms, lateness_ms)
-    counted = materialize(
-        windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
-    )
-    runs = running(
-        counted, "seq",
-        [Agg("n_all", "count", F.lit(1)),
-         Agg("n_on", "count", F.when(F.col("status") == "on_time", F.lit(1))),
-         Agg("n_late", "count", F.when(F.col("status") == LATE, F.lit(1)))],
-        keys=["url", "window_start"], block=blk,
-    )
-    emission = F.when(F.col("status") == "on_time", F.lit(1)).otherwise(
-        F.when(F.col("n_on") > 0, 1).otherwise(0) + F.col("n_late")
-    ).cast("int")
-    emissions = runs.groupBy("url", "window_start", "window_end", emission.alias("emission")).agg(
-        F.max("n_all").alias("cnt")
-    )
-    return emissions.select(
+    windowed = with_tumbling(prior_max(clean, "seq", "ts_ms"), "ts_ms", size_ms, offset_ms)
+    tagged = windowed.withColumn("status", lateness_status(F.col("prior_max"), F.col("window_end"), delay_ms, lateness_ms))
+    keys = ["url", "window_start", "window_end"]
+    totals = tagged.where(F.col("status") == ON_TIME).groupBy(*keys).agg(F.count(F.lit(1)).alias("on_time"))
+    first = totals.select(*keys, F.lit(1).alias("emission"), F.col("on_time").alias("cnt"))
+    again = late_emissions(tagged.where(F.col("status") == LATE), totals.withColumn("late", F.lit(0).cast("long")), keys)
+    return first.unionByName(again).select(
         "url", F.col("window_start").alias("window_start_ms"), F.col("window_end").alias("window_end_ms"),
         "emission", "cnt",
     )
 
 
+def late_emissions(late: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """The emission that each late row of a window causes, numbered in arrival order.
+
+    ``before`` has the window's rows that count already: ``on_time`` and ``late``.
+    """
+    order = F.row_number().over(Window.partitionBy(*keys).orderBy("seq"))
+    known = late.select(*keys, "seq", order.alias("place")).join(before, keys, "left").fillna(0, ["on_time", "late"])
+    place = F.col("late") + F.col("place")
+    return known.select(*keys, (place + F.when(F.col("on_time") > 0, 1).otherwise(0)).cast("int").alias("emission"),
+                        (F.col("on_time") + place).alias("cnt"))
+
+
 def late_url_count_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All emissions of the offset-window URL counts with allowed lateness."""
     return late_url_emissions_of(_hits(spark, base_dir))

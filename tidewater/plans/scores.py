@@ -250,27 +250,22 @@ def student_count_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     return student_count_changelog_of(_student_scores(spark, base_dir))
 
 
-# Scores are summed as integer units of 10^-4, exact in a long and in a double.
-_UNITS = 10_000
-
-
 def student_avg_changelog_of(scores: DataFrame) -> DataFrame:
     """Mean score per student as a retract changelog; an unchanged mean emits nothing.
 
-    Scores are summed as exact integers of ``10^-4`` units, so "changed" is an
-    exact comparison (``x * n != sum``) and each mean is one correctly rounded
-    division: the double nearest the true mean.
+    Scores are summed as the decimals they are written as (up to 15 places), so
+    "changed" is an exact comparison (``x * n != sum``) and each mean is the
+    double nearest the true mean.
     """
-    rows = _scored(scores).withColumn(
-        "x", (exact_decimal(F.col("score"), 4) * _UNITS).cast("long")
-    )
+    rows = _scored(scores).withColumn("x", exact_decimal(F.col("score"), 15, 25))
     summed = running(
         rows, "seq", [Agg("s", "sum", F.col("x")), Agg("n", "count", F.lit(1))], keys=["stu_id"]
     )
-    n, s, x = F.col("n"), F.col("s"), F.col("x")
-    new_mean = s.cast("double") / (n * _UNITS).cast("double")
-    old_mean = (s - x).cast("double") / ((n - 1) * _UNITS).cast("double")
-    first = n == 1
+    s, x = F.col("s").cast("decimal(35,15)"), F.col("x")
+    n, before = F.col("n").cast("decimal(12,0)"), (F.col("n") - 1).cast("decimal(12,0)")
+    first = F.col("n") == 1
+    new_mean = (s / n).cast("double")
+    old_mean = F.when(~first, (s - x).cast("decimal(35,15)") / before).cast("double")
     changed = (~first) & (x * n != s)
     return emit_changes(
         summed,

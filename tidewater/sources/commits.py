@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a successfully committed write."""
+    return exists(spark, posixpath.join(folder, "_SUCCESS"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file at ``path``."""
     try:
-        spark.read.text(posixpath.join(folder, "_SUCCESS")).limit(1).collect()
+        spark.read.text(path)
         return True
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():

@@ -1,46 +1,86 @@
-"""The candle stream: ticks in, one-minute candles out to the console and a store.
+"""The candle stream: ticks in, candles out to the console and a store.
 
 ``candle_stream`` is the whole job behind one entry point.  It reads ticks as
-a stream with a declared schema, declares event time with no allowed disorder
-(a tick whose window an earlier tick has closed is dropped), builds candles in
-append mode (each window is emitted once, when the watermark passes its end)
-and hands every micro-batch to one ``foreachBatch`` function that prints it
-and stores it idempotently.  Progress and window state live in the
+a stream with a declared schema, allows no disorder (a tick whose window an
+earlier tick has closed is dropped, in whatever micro-batch both come), builds
+each candle once, when a tick reaches the end of its window, prints the new
+candles and stores them idempotently.  Progress and open windows live in the
 checkpoint, so a restarted job resumes where it stopped and stores every
-candle exactly once.
+candle exactly once.  ``close_candles`` stores the last candles when the feed has ended.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.numbers import round_half_up
 from tidewater.functions.time import format_in_zone
-from tidewater.plans.ticks import CANDLE_ZONE
+from tidewater.operators.lateness import kept_by_watermark
+from tidewater.operators.windows import with_tumbling
+from tidewater.plans.ticks import CANDLE_ZONE, MINUTE_MS
 from tidewater.session import stream_checkpoint, use_utc
 from tidewater.sources.tables import TICKS
-from tidewater.streaming.replay import file_stream, ms_event_time
-from tidewater.streaming.sinks import print_batch
-
-
-def stream_candles(ticks: DataFrame, minutes: int = 1, delay: str = "0 seconds",
-                   zone: str = CANDLE_ZONE) -> DataFrame:
-    """Streaming candles per instrument and window, labelled by window end in ``zone``."""
-    timed = ms_event_time(ticks).withWatermark("event_time", delay)
-    priced = timed.where(F.col("price").isNotNull())
-    order = F.struct(F.col("ts_ms"), F.col("seq"))
-    candles = priced.groupBy(F.window("event_time", f"{minutes} minutes").alias("w"), "stock_id").agg(
-        round_half_up(F.min_by("price", order)).alias("open_price"),
-        round_half_up(F.max("price")).alias("highest_price"),
-        round_half_up(F.min("price")).alias("lowest_price"),
-        round_half_up(F.max_by("price", order)).alias("close_price"),
-    )
-    return candles.select(
-        format_in_zone(F.col("w.end"), zone).alias("stock_time"), "stock_id",
-        "open_price", "highest_price", "lowest_price", "close_price",
-    )
+from tidewater.streaming.arrivals import Arrivals, WindowJob
+from tidewater.streaming.replay import file_stream
+from tidewater.streaming.sinks import ParquetBatchStore, print_batch
+
+
+def candle_job(minutes: tuple[int, ...] = (1,), zone: str = CANDLE_ZONE) -> WindowJob:
+    """Candles per instrument and window of each size, labelled by window end in ``zone``."""
+    keys = ["interval_minutes", "stock_id", "window_end"]
+
+    def partial(ticks: DataFrame) -> DataFrame:
+        point = F.struct(F.col("ts_ms").alias("ts"), "seq", "price")
+        sizes = []
+        for size in minutes:
+            windowed = with_tumbling(ticks, "ts_ms", size * MINUTE_MS)
+            kept = windowed.where(kept_by_watermark(F.col("seen"), F.col("window_end")))
+            sizes.append(kept.groupBy("stock_id", "window_end").agg(
+                F.min(point).alias("first"), F.max(point).alias("last"), F.max("price").alias("highest"),
+                F.min("price").alias("lowest")).withColumn("interval_minutes", F.lit(size)))
+        parts = sizes[0]
+        for more in sizes[1:]:
+            parts = parts.unionByName(more)
+        return parts.withColumn("last_end", F.col("window_end"))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys, "last_end").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.max("highest").alias("highest"),
+            F.min("lowest").alias("lowest"))
+
+    def finish(parts: DataFrame, closes) -> DataFrame:
+        prices = {"open_price": "first.price", "highest_price": "highest", "lowest_price": "lowest", "close_price": "last.price"}
+        return parts.where(closes(F.col("window_end"))).select(
+            *(["interval_minutes"] if len(minutes) > 1 else []),
+            format_in_zone(F.timestamp_millis("window_end"), zone).alias("stock_time"), "stock_id",
+            *[round_half_up(F.col(c)).alias(name) for name, c in prices.items()])
+
+    point = "struct<ts: long, seq: long, price: double>"
+    return WindowJob(partial, merge, finish, f"interval_minutes int, stock_id string, window_end long, last_end long, "
+                     f"first {point}, last {point}, highest double, lowest double", delay=0)
+
+
+class PrintedStore:
+    """A store that also prints what it is given."""
+
+    def __init__(self, store, label: str):
+        self.store, self.label = store, label
+        self.begun, self.location = store.begun, store.location
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        print_batch(df, batch_id, self.label)
+        self.store.write(df, batch_id)
+        df.unpersist()
+
+
+def _folder(checkpoint: str) -> str:
+    """Where the job keeps its open windows: beside Spark's own progress."""
+    return posixpath.join(checkpoint, "windows")
 
 
 def candle_stream(
@@ -51,34 +91,32 @@ def candle_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     print_label: str | None = "candles",
+    minutes: tuple[int, ...] = (1,),
 ) -> StreamingQuery:
     """Start the tick-to-candle job.
 
     ``source`` is a folder of tick files (declared schema), ``store`` any
-    object with ``write(df, batch_id)`` and ``location`` (``sinks.JdbcBatchStore`` for a
+    object with ``write(df, batch_id)``, ``begun(spark)`` and ``location`` (``sinks.JdbcBatchStore`` for a
     database table, ``sinks.ParquetBatchStore`` for files), ``checkpoint`` a
     folder on shared storage (default: one per store below ``spark.checkpoint.dir``).
+    With several window sizes each tick is tested for each, in one pass.
     """
     use_utc(spark)
-    ticks = file_stream(spark, source, TICKS, files_per_trigger)
-    candles = stream_candles(ticks)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if print_label is not None:
-                print_batch(batch, batch_id, print_label)
-            store.write(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (
-        candles.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "candles", store.location))
-        .foreachBatch(sink)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    checkpoint = checkpoint or stream_checkpoint(spark, "candles", store.location)
+    priced = file_stream(spark, source, TICKS, files_per_trigger).where(F.col("price").isNotNull())
+    shown = store if print_label is None else PrintedStore(store, print_label)
+    output = _folder(checkpoint)
+    return candle_job(minutes).start(priced, output, checkpoint, Arrivals(output), shown, available_now)
+
+
+def close_candles(spark: SparkSession, store, checkpoint: str | None = None, minutes: tuple[int, ...] = (1,)) -> None:
+    """Store the candles of the windows that no tick has closed: call it once, when the feed has ended for good."""
+    output = _folder(checkpoint or stream_checkpoint(spark, "candles", store.location))
+    store.write(candle_job(minutes).still_open(spark, output, Arrivals(output)), END_OF_INPUT)
+
+
+#: Number of the write that follows the last micro-batch.
+END_OF_INPUT = -1
 
 
 def candles_to_database(
@@ -98,31 +136,16 @@ def stock_time_as_timestamp(candles: DataFrame) -> DataFrame:
 
 
 def multi_interval_candle_streams(
-    spark: SparkSession, source: str, table_root: str, minutes=(1, 5, 60),
+    spark: SparkSession, source: str, table_root: str, minutes: tuple[int, ...] = (1, 5, 60),
     checkpoint_root: str | None = None, files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """One candle query per window size over the same tick folder, each into its own table.
+    """Candles of several window sizes from one stream over the tick folder, told apart by ``interval_minutes``.
 
-    Each size has its own watermark state and checkpoint, so one size can
-    drop a tick that another keeps.  Tables are ``table_root/interval_minutes=<m>``,
-    one folder per micro-batch inside.
+    One size can drop a tick that another keeps.
     """
-    import posixpath
-
-    from tidewater.streaming.sinks import ParquetBatchStore
-
-    use_utc(spark)
-    root = checkpoint_root or stream_checkpoint(spark, "multi-interval-candles", table_root)
-    queries = []
-    for m in minutes:
-        candles = stream_candles(file_stream(spark, source, TICKS, files_per_trigger), minutes=m)
-        store = ParquetBatchStore(posixpath.join(table_root, f"interval_minutes={m}"))
-        queries.append(
-            candles.writeStream.outputMode("append")
-            .option("checkpointLocation", posixpath.join(root, f"interval-{m}"))
-            .foreachBatch(store.write).trigger(availableNow=True).start()
-        )
-    return queries
+    checkpoint = checkpoint_root or stream_checkpoint(spark, "multi-interval-candles", table_root)
+    return [candle_stream(spark, source, ParquetBatchStore(table_root), checkpoint, files_per_trigger, print_label=None,
+                          minutes=minutes)]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -140,6 +163,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder for Parquet output when no database is given")
     parser.add_argument("--checkpoint", help="checkpoint folder (default: below spark.checkpoint.dir)")
     parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    parser.add_argument("--ended", action="store_true", help="the feed has ended: store the last candles too")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tidewater-candles").getOrCreate()
@@ -153,13 +177,13 @@ def main(argv: list[str] | None = None) -> None:
         }.items() if v}
         store = JdbcBatchStore(args.jdbc_url, args.table, props, prepare=stock_time_as_timestamp)
     elif args.out:
-        from tidewater.streaming.sinks import ParquetBatchStore
-
         store = ParquetBatchStore(args.out)
     else:
         parser.error("give --jdbc-url or --out")
     query = candle_stream(spark, args.source, store, args.checkpoint, available_now=not args.continuous)
     query.awaitTermination()
+    if args.ended:
+        close_candles(spark, store, args.checkpoint)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from tidewater.operators.text import tokens
 from tidewater.session import stream_checkpoint, use_utc
 from tidewater.sources.tables import RAW_LINES
 from tidewater.streaming.replay import file_stream
-from tidewater.streaming.sinks import ParquetBatchStore
+from tidewater.streaming.sinks import ParquetBatchStore, refuse_foreign_output
 from tidewater.streaming.state import record_highs_stream, running_count_stream
 
 
@@ -49,10 +49,11 @@ def start_word_count(
     use_utc(spark)
     lines = file_stream(spark, source, RAW_LINES, files_per_trigger)
     counts = word_count_stream(lines)
-    store = ParquetBatchStore(output)
+    store, checkpoint = ParquetBatchStore(output), checkpoint or stream_checkpoint(spark, "word-count", output)
+    refuse_foreign_output(spark, store.begun(spark), output, checkpoint)
     return (
         counts.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "word-count", output))
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(store.write)
         .trigger(availableNow=True)
         .start()

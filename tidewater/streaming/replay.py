@@ -10,11 +10,14 @@ when the input ends.
 
 from __future__ import annotations
 
+import itertools
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 # Event time of the sealing row: far beyond any real event.
 SEAL_MS = 4_102_444_800_000  # 2100-01-01T00:00:00Z
@@ -54,3 +57,15 @@ def seal(spark: SparkSession, path: str, schema: T.StructType, values: dict) ->
 def ms_event_time(df: DataFrame, ts_col: str = "ts_ms", out: str = "event_time") -> DataFrame:
     """Add a timestamp column from epoch milliseconds for ``withWatermark``."""
     return df.withColumn(out, F.timestamp_millis(F.col(ts_col)))
+
+
+def replay(rows: DataFrame, order_col: str, source: str, run: Callable[[], StreamingQuery], steps: int = 2) -> None:
+    """Let ``rows`` arrive in ``source`` in ``steps`` parts, in order, and ``run`` a stream job after each.
+
+    Each run takes up what is new and stops, as a job does that a scheduler starts again and again.
+    """
+    low, high = rows.agg(F.min(order_col), F.max(order_col)).first()
+    bounds = [low + (high - low + 1) * i // steps for i in range(steps + 1)] if low is not None else [0, 0]
+    for begin, end in itertools.pairwise(bounds):
+        rows.where((F.col(order_col) >= begin) & (F.col(order_col) < end)).write.mode("append").parquet(source)
+        run().awaitTermination()

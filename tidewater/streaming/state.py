@@ -11,11 +11,11 @@ are consumed in order.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -82,48 +82,38 @@ def running_count_stream(
     )
 
 
-def mean_changelog_stream(
-    df: DataFrame, key: str, value: str, order: Sequence[str], units: int = 10_000
-) -> DataFrame:
-    """Running mean per key as a retract changelog ``(seq, is_add, key, avg)``.
+def mean_changelog_stream(df: DataFrame, key: str, value: str, order: Sequence[str], places: int = 15) -> DataFrame:
+    """Running mean per key as a retract changelog ``(seq, is_add, key, avg_score)``.
 
     A key's first row adds its mean; a later row whose new mean differs
     exactly from the previous one retracts the old mean and adds the new one;
-    an unchanged mean emits nothing.  Values are summed as exact integers of
-    ``1/units``; the state is that sum and the row count.
+    an unchanged mean emits nothing.  Values are summed as the decimals they are
+    written as, up to ``places``; the state is that sum, as text, and the row count.
     """
     out_schema = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("is_add", T.BooleanType()),
         T.StructField(key, T.StringType()), T.StructField("avg_score", T.DoubleType()),
     ])
-    state_schema = T.StructType([T.StructField("s", T.LongType()), T.StructField("n", T.LongType())])
-    order = list(order)
+    state_schema = T.StructType([T.StructField("s", T.StringType()), T.StructField("n", T.LongType())])
+    order, names = list(order), [f.name for f in out_schema.fields]
+    unit = 10 ** places
 
     def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _sorted_batch(pdfs, order)
         rows = rows[rows[value].notna()]
-        s, n = state.get if state.exists else (0, 0)
-        names = [f.name for f in out_schema.fields]
-        if not len(rows):
-            yield pd.DataFrame(columns=names)
-            return
-        x = np.rint(rows[value].to_numpy(dtype="float64") * units).astype("int64")
-        seq = rows["seq"].to_numpy(dtype="int64")
-        s_new = s + np.cumsum(x)
-        n_new = n + np.arange(1, len(x) + 1, dtype="int64")
-        s_old, n_old = s_new - x, n_new - 1
-        first = n_old == 0
-        changed = ~first & (x * n_new != s_new)
-        adds = first | changed
-        with np.errstate(divide="ignore", invalid="ignore"):
-            old_mean = s_old / (n_old * units)
-        new_mean = s_new / (n_new * units)
-        out = pd.concat([
-            pd.DataFrame({"seq": seq[changed], "is_add": False, key: key_values[0], "avg_score": old_mean[changed]}),
-            pd.DataFrame({"seq": seq[adds], "is_add": True, key: key_values[0], "avg_score": new_mean[adds]}),
-        ], ignore_index=True)
-        state.update((int(s_new[-1]), int(n_new[-1])))
-        yield out[names]
+        total, n = (int(state.get[0]), state.get[1]) if state.exists else (0, 0)
+        changes = []
+        for seq, x in zip(rows["seq"].tolist(), rows[value].tolist()):
+            x = round(Decimal(repr(x)) * unit)
+            if n == 0:
+                changes.append((seq, True, key_values[0], x / unit))
+            elif x * n != total:
+                changes += [(seq, False, key_values[0], total / (n * unit)),
+                            (seq, True, key_values[0], (total + x) / ((n + 1) * unit))]
+            total, n = total + x, n + 1
+        if n:
+            state.update((str(total), n))
+        yield pd.DataFrame(changes, columns=names)
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
@@ -206,46 +196,3 @@ def running_mean_stream(df: DataFrame, key: str, value: str, order: Sequence[str
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
-
-
-def window_activity_stream(
-    hits: DataFrame, size_ms: int = 10_000, delay: str = "5 seconds"
-) -> DataFrame:
-    """Clicks per user and window, emitted when the watermark closes the window, with that watermark.
-
-    Keyed state per (user, window start) counts clicks; an event-time timeout
-    at the window end fires once the watermark passes it, and the emitted row
-    carries the watermark at that moment.  Rows of a window that the watermark
-    has passed are dropped.  Run in append mode.
-    """
-    timed = hits.withColumn("event_time", F.timestamp_millis(F.col("ts_ms"))).withWatermark("event_time", delay)
-    keyed = timed.withColumn(
-        "window_start_ms", (F.floor(F.col("ts_ms") / F.lit(size_ms)) * F.lit(size_ms)).cast("long")
-    ).select("user_name", "window_start_ms", "event_time")
-    out_schema = T.StructType([
-        T.StructField("user_name", T.StringType()), T.StructField("window_start_ms", T.LongType()),
-        T.StructField("window_end_ms", T.LongType()), T.StructField("clicks", T.LongType()),
-        T.StructField("close_watermark_ms", T.LongType()),
-    ])
-    state_schema = T.StructType([T.StructField("clicks", T.LongType())])
-
-    def step(key_values, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user, start = key_values
-        closed = start + size_ms < state.getCurrentWatermarkMs()
-        if closed and not state.exists:
-            return
-        if closed or state.hasTimedOut:
-            (clicks,) = state.get
-            state.remove()
-            yield pd.DataFrame([(user, start, start + size_ms, clicks, state.getCurrentWatermarkMs())],
-                               columns=[f.name for f in out_schema.fields])
-            return
-        seen = state.get[0] if state.exists else 0
-        added = sum(len(p) for p in pdfs)
-        state.update((int(seen + added),))
-        state.setTimeoutTimestamp(int(start + size_ms))
-        yield pd.DataFrame(columns=[f.name for f in out_schema.fields])
-
-    return keyed.groupBy("user_name", "window_start_ms").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
-    )

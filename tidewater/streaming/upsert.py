@@ -28,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.windows import as_instants, with_tumbling
 from tidewater.plans.ticks import MINUTE_MS
 from tidewater.session import stream_checkpoint, use_utc
-from tidewater.sources.commits import write_once
+from tidewater.sources.commits import is_committed, write_once
 from tidewater.sources.tables import TICKS
 from tidewater.streaming.replay import file_stream
+from tidewater.streaming.sinks import refuse_foreign_output
 
 
 def partial_candles(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
@@ -124,13 +125,13 @@ def candle_upsert_stream(
     """Keep the one-minute candle table current from a tick stream; nothing is dropped as late."""
     use_utc(spark)
     ticks = file_stream(spark, source, TICKS, files_per_trigger)
+    checkpoint = checkpoint or stream_checkpoint(spark, "candle-upsert", table_path)
+    begun = is_committed(spark, posixpath.join(table_path, "parts", batch_part(0)))
+    refuse_foreign_output(spark, begun, table_path, checkpoint)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_partial(partial_candles(batch), posixpath.join(table_path, "parts"), batch_part(batch_id))
 
-    writer = (
-        ticks.writeStream.option("checkpointLocation", checkpoint or stream_checkpoint(spark, "candle-upsert", table_path))
-        .foreachBatch(merge)
-    )
+    writer = ticks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
