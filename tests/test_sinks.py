@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tests.helpers import assert_same_rows
 from tidewater.plans.clicks import hourly_text_lines_of
-from tidewater.sources.files import append_headerless_csv, read_headerless_csv, write_bucketed_text
+from tidewater.sources.files import append_headerless_csv, read_bucketed_text, read_headerless_csv, scan_headerless_csv, write_bucketed_text
 from tidewater.sources.tables import PAGE_HITS, read_table
 
 CLICK_CSV = T.StructType([
@@ -31,10 +31,20 @@ def test_hourly_text_folders(spark, small_dir, scratch_dir):
     hits = read_table(spark, small_dir, "page_hits")
     lines = hourly_text_lines_of(hits)
     path = os.path.join(scratch_dir, "text")
-    write_bucketed_text(lines, path)
-    folders = sorted(d for d in os.listdir(path) if d.startswith("bucket="))
-    expected = sorted({f"bucket={r.bucket}" for r in lines.select("bucket").distinct().collect()})
-    assert folders == expected
-    back = spark.read.text(path).selectExpr("bucket", "value AS line")
-    assert_same_rows(back, lines)
+    for _ in range(2):  # a repeated write adds nothing
+        write_bucketed_text(lines, path)
+    assert sorted(os.listdir(path)) == sorted(r.bucket for r in lines.select("bucket").distinct().collect())
+    assert_same_rows(read_bucketed_text(spark, path), lines)
     assert hits.schema == PAGE_HITS
+
+
+def test_csv_lines_that_do_not_fit_go_to_the_quarantine(spark, scratch_dir):
+    # Lines made up for the test: a letter in the time, a field too few, one too many, and blanks in a number.
+    lines = ["Mary,./home,1000", "Bob,./cart,2x00", "Cary,./home", "Dan,./home,1,2", " Eve , ./a ,5"]
+    path = os.path.join(scratch_dir, "clicks.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines))
+    rows, rejected = scan_headerless_csv(spark, path, CLICK_CSV)
+    assert sorted(tuple(r) for r in rows.collect()) == [(" Eve ", " ./a ", 5), ("Mary", "./home", 1000)]
+    assert sorted(r.line for r in rejected.collect()) == sorted(lines[1:4])
+    assert rows.select("user_name").count() == 2 and rejected.select("line").count() == 3

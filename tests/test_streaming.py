@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tidewater.plans.files import streaming_word_count
 from tidewater.plans.ticks import minute_candles_of, record_highs_of
+from tidewater.sources.files import read_bucketed_text
 from tidewater.sources.tables import RAW_LINES, TICKS
 from tidewater.streaming.candles import candle_stream
-from tidewater.streaming.jobs import record_high_prices_stream, start_word_count, topic_match_count_stream
+from tidewater.streaming.jobs import record_high_prices_stream, start_word_count
 from tidewater.streaming.replay import SEAL_MS, file_stream
 from tidewater.streaming.sinks import ParquetBatchStore
 
@@ -118,21 +119,6 @@ def test_word_count_stream_matches_batch_after_restart(spark, small_dir, scratch
     assert_same_rows(streamed, expected)
 
 
-def test_topic_count_stream_numbers_every_match_once(spark, scratch_dir):
-    # Messages made up for the test.
-    rows = [("t", p, o, None, v, None) for p, o, v in
-            [(0, 0, "Lumi A 1"), (1, 0, "x"), (0, 1, "Lumina B 2"), (1, 1, "Lumi"), (0, 2, None)]]
-    schema = "topic string, topic_partition int, topic_offset long, msg_key string, msg_value string, msg_ts timestamp"
-    source = os.path.join(scratch_dir, "msgs")
-    _one_file_per_row(spark, rows, schema, source)
-    stream = topic_match_count_stream(file_stream(spark, source, spark.createDataFrame([], schema).schema, 2), "Lumi")
-    out = os.path.join(scratch_dir, "out")
-    q = (stream.writeStream.outputMode("append").option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
-         .foreachBatch(ParquetBatchStore(out).write).trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert sorted(r.msg_value for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
-
-
 def test_candle_upsert_stream_converges_to_the_candle_table(spark, scratch_dir):
     from tidewater.plans.ticks import candle_table_of
     from tidewater.streaming.upsert import candle_upsert_stream, read_candle_table
@@ -173,8 +159,9 @@ def test_hourly_text_stream_commits_every_line(spark, small_dir, scratch_dir):
     _write_rows(spark, hits.collect(), PAGE_HITS, source, "all")
     out = os.path.join(scratch_dir, "text")
     start_hourly_text(spark, source, out, os.path.join(scratch_dir, "ckpt")).awaitTermination()
-    back = spark.read.text(out).selectExpr("bucket", "value AS line")
-    assert_same_rows(back, hourly_text_lines_of(hits))
+    assert_same_rows(read_bucketed_text(spark, out), hourly_text_lines_of(hits))
+    hours = {r.bucket for r in hourly_text_lines_of(hits).select("bucket").distinct().collect()}
+    assert set(os.listdir(out)) == hours
 
 
 def _run_to_folder(stream, scratch_dir, name):

@@ -106,22 +106,32 @@ def topic_student_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return good
 
 
-def topic_student_filter(spark: SparkSession, base_dir: str, stu_id: str = DEFAULT_TOPIC_STU_ID) -> DataFrame:
-    """Valid student CSV messages of one student id, as copied to the output topic."""
-    msgs = _messages(spark, base_dir, STUDENT_CSV)
+def student_messages_of(messages: DataFrame, stu_id: str) -> DataFrame:
+    """Valid student CSV messages of one student id; the others of all students are counted.
+
+    A message counts as valid with four fields, a decimal score and an integer
+    time; id and name may be any text.  The number of other messages is observed as
+    ``skipped`` under the name ``student_messages``, in batch jobs and in a stream's progress.
+    """
     parts = split_csv_line(F.col("msg_value"))
-    typed = msgs.where(F.col("msg_value").isNotNull()).select(
+    typed = messages.select(
         "topic_partition", "topic_offset", F.size(parts).alias("__n"),
         F.get(parts, 0).alias("stu_id"), F.get(parts, 1).alias("name"),
         F.when(F.get(parts, 2).rlike(DECIMAL_TEXT), F.get(parts, 2).try_cast("double")).alias("score"),
         F.when(F.get(parts, 3).rlike(INTEGER_TEXT), F.get(parts, 3).try_cast("long")).alias("ts_s"),
     )
-    valid = (F.col("__n") == 4) & F.col("score").isNotNull() & F.col("ts_s").isNotNull()
-    return typed.where(valid & (F.col("stu_id") == stu_id)).select(
+    valid = F.coalesce((F.col("__n") == 4) & F.col("score").isNotNull() & F.col("ts_s").isNotNull(), F.lit(False))
+    counted = typed.observe("student_messages", F.count_if(~valid).alias("skipped"))
+    return counted.where(valid & (F.col("stu_id") == stu_id)).select(
         "topic_partition", "topic_offset", "stu_id", "name", "score", "ts_s"
     )
 
 
+def topic_student_filter(spark: SparkSession, base_dir: str, stu_id: str = DEFAULT_TOPIC_STU_ID) -> DataFrame:
+    """Valid student CSV messages of one student id, as copied to the output topic."""
+    return student_messages_of(_messages(spark, base_dir, STUDENT_CSV), stu_id)
+
+
 def student_messages_csv(rows: DataFrame) -> DataFrame:
     """Rows rendered back into ``id,name,score,ts`` CSV message values."""
     return rows.select(

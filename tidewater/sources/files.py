@@ -8,10 +8,13 @@ prefixes select one kind of file, so a job reads only the lines it needs
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.commits import write_once
 from tidewater.sources.tables import read_table
 
 
@@ -59,10 +62,40 @@ def append_headerless_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_bucketed_text(lines: DataFrame, path: str, bucket_col: str = "bucket", text_col: str = "line") -> None:
+def scan_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of headerless CSV files, and the quarantine of lines that don't fit ``schema``.
+
+    A line is rejected whole when a field can't be read as its type or the number
+    of fields differs; the quarantine has it as ``line``, with its ``file``.
+    """
+    raw = "_corrupt_record"
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": raw,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    full = T.StructType([*schema.fields, T.StructField(raw, T.StringType())])
+    lines = read_text_lines(spark, path).where("line != ''")
+    parsed = lines.withColumn("row", F.from_csv("line", full.toDDL(), options))
+    fits = F.col(f"row.{raw}").isNull()
+    return parsed.where(fits).select("row.*").drop(raw), parsed.where(~fits).select("file", "line")
+
+
+def write_bucketed_text(
+    lines: DataFrame, path: str, batch_id: int = 0, bucket_col: str = "bucket", text_col: str = "line",
+) -> None:
     """Write each line as UTF-8 text into the folder named by its bucket.
 
-    Spark commits files atomically per task, so only committed files are
-    visible as output; folders are ``bucket=<value>`` partitions.
+    A bucket's lines of one write lie in a folder of their own, ``<path>/<bucket>/batch_id=<n>``, which
+    appears whole or not at all and is written once.  Buckets are few, as the
+    hours of a day are; each is a write of its own.
     """
-    lines.select(bucket_col, text_col).write.mode("append").partitionBy(bucket_col).text(path)
+    lines = lines.select(bucket_col, text_col).persist()
+    for (bucket,) in lines.select(bucket_col).distinct().toLocalIterator():
+        held = lines.where(F.col(bucket_col).eqNullSafe(bucket)).select(text_col)
+        write_once(held, posixpath.join(path, str(bucket), f"batch_id={batch_id}"), "text")
+    lines.unpersist()
+
+
+def read_bucketed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all bucket folders with the ``bucket`` each lies in."""
+    folders = spark.read.option("recursiveFileLookup", True).text(path)
+    bucket = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    return folders.select(bucket.alias("bucket"), F.col("value").alias("line"))

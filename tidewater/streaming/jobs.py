@@ -1,4 +1,4 @@
-"""Stream jobs built from the stateful operators: word counts, record highs, topic counts.
+"""Stream jobs built from the stateful operators: word counts, record highs, filters and text folders.
 
 Each ``*_stream`` function turns a streaming DataFrame into the stream of
 results; each ``start_*`` function wires a source, that transformation, a
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.text import tokens
+from tidewater.plans.clicks import hourly_text_lines_of
+from tidewater.plans.topics import student_messages_csv, student_messages_of
 from tidewater.session import stream_checkpoint, use_utc
-from tidewater.sources.tables import RAW_LINES
+from tidewater.sources.files import write_bucketed_text
+from tidewater.sources.tables import PAGE_HITS, RAW_LINES
 from tidewater.streaming.replay import file_stream
 from tidewater.streaming.sinks import ParquetBatchStore, refuse_foreign_output
 from tidewater.streaming.state import record_highs_stream, running_count_stream
@@ -60,6 +63,16 @@ def start_word_count(
     )
 
 
+def start_text_word_count(spark: SparkSession, source: str, output: str, checkpoint: str | None = None) -> StreamingQuery:
+    """Count words of the text files that arrive in ``source``, one result per word occurrence."""
+    use_utc(spark)
+    store, checkpoint = ParquetBatchStore(output), checkpoint or stream_checkpoint(spark, "text-word-count", output)
+    refuse_foreign_output(spark, store.begun(spark), output, checkpoint)
+    counts = socket_word_count_stream(spark.readStream.text(source).withColumnRenamed("value", "line"))
+    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(store.write)
+    return writer.trigger(availableNow=True).start()
+
+
 def record_high_prices_stream(ticks: DataFrame) -> DataFrame:
     """Ticks that set a new high for their instrument, best so far kept as state."""
     return record_highs_stream(ticks, "stock_id", "price", ["seq"])
@@ -72,40 +85,9 @@ def record_high_scores_stream(scores: DataFrame) -> DataFrame:
         "score", F.col("score").cast("int"))
 
 
-def topic_match_count_stream(messages: DataFrame, text: str) -> DataFrame:
-    """Running count of messages mentioning ``text`` as text values, one per message.
-
-    All matching messages share one counter (state of a single key); the
-    counter's work per micro-batch is one vectorised numbering.
-    """
-    matched = messages.where(F.col("msg_value").contains(text)).select(
-        F.lit("all").alias("__key"), "topic_partition", "topic_offset"
-    )
-    counted = running_count_stream(matched, "__key", ["topic_partition", "topic_offset"], out="n")
-    return counted.select(F.col("n").cast("string").alias("msg_value"))
-
-
-def start_topic_line_count(
-    spark: SparkSession, servers: str, in_topic: str, out_topic: str, text: str = "Lumi",
-    checkpoint: str | None = None, group_id: str | None = None,
-) -> StreamingQuery:
-    """Consume a topic, count messages mentioning ``text`` and publish each count as a message.
-
-    The counter lives in the checkpointed state, so a restarted job continues
-    the sequence without skipping or repeating a count.
-    """
-    from tidewater.sources.topics import read_topic, write_topic
-
-    counts = topic_match_count_stream(read_topic(spark, servers, in_topic, group_id), text)
-    return write_topic(counts, servers, out_topic, checkpoint or stream_checkpoint(spark, "topic-line-count", f"{servers}/{out_topic}"))
-
-
 def student_filter_messages(messages: DataFrame, stu_id: str) -> DataFrame:
     """Valid student CSV messages of one student, rendered back as CSV message values."""
-    from tidewater.plans.topics import parse_student_messages, student_messages_csv
-
-    good, _ = parse_student_messages(messages)
-    return student_messages_csv(good.where(F.col("stu_id") == stu_id))
+    return student_messages_csv(student_messages_of(messages, stu_id))
 
 
 def start_topic_csv_filter(
@@ -134,20 +116,14 @@ def start_hourly_text(
     spark: SparkSession, source: str, path: str, checkpoint: str | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Write every click as an ``Event(...)`` text line into hourly ``bucket=yyyy-MM-dd--HH`` folders.
+    """Write every click as an ``Event(...)`` text line into hourly ``yyyy-MM-dd--HH`` folders.
 
-    The file sink commits files with the checkpoint, so only committed files
-    are visible to readers of ``path``.
+    Each micro-batch adds one folder to every hour that it has clicks of; a
+    repeated micro-batch adds nothing.
     """
-    from tidewater.plans.clicks import hourly_text_lines_of
-    from tidewater.sources.tables import PAGE_HITS
-
     use_utc(spark)
     lines = hourly_text_lines_of(file_stream(spark, source, PAGE_HITS, files_per_trigger))
-    return (
-        lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint or stream_checkpoint(spark, "hourly-text", path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    checkpoint = checkpoint or stream_checkpoint(spark, "hourly-text", path)
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_bucketed_text(batch, path, batch_id))
+    return writer.trigger(availableNow=True).start()
