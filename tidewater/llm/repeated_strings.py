@@ -54,6 +54,10 @@ def _letters(texts, words: bool) -> tuple[np.ndarray, np.ndarray]:
     return _BYTE[data], offsets
 
 
+#: Bytes of text searched at once; the arrays for them take about a hundred times as much.
+SLICE = 1 << 18
+
+
 def _bounds(data: np.ndarray, words: bool) -> np.ndarray:
     """Where each letter of a text begins (and the last ends) in its bytes; white space belongs to the word before it."""
     if not words:
@@ -98,7 +102,7 @@ def _repeats(rows: DataFrame, blocks: int, length: int, inner: int, words: bool)
     """Where strings of ``length`` letters repeat in ``rows`` (``key``, ``text``), packed by the part that keys fall into."""
     def find(batches):
         for batch in batches:
-            for i, j in slices(batch.column("text")):
+            for i, j in slices(batch.column("text"), SLICE):
                 part = batch.slice(i, j - i)
                 owner, at, count, least, whole, loops = runs(*_letters(part.column("text"), words), length, inner)
                 yield pa.record_batch([part.column("key").take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32)),
@@ -109,7 +113,7 @@ def _repeats(rows: DataFrame, blocks: int, length: int, inner: int, words: bool)
         known, places, counts = (asked.column(c).to_numpy()[order].astype(np.int64) for c in ("key", "at", "count"))
         out = []
         for batch in texts.combine_chunks().to_batches():
-            for i, j in slices(batch.column("text")):
+            for i, j in slices(batch.column("text"), SLICE):
                 part = batch.slice(i, j - i)
                 keys = part.column("key").to_numpy()
                 low = np.searchsorted(known, keys)

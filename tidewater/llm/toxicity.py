@@ -140,8 +140,10 @@ class ToxicityModel:
         def judge(batches):
             lexicon = Lexicon(terms)
             for batch in batches:
-                x = np.array([lexicon.features(t) for t in batch.column("text").to_pylist()]).reshape(-1, 5)
-                yield batch.append_column("score", pa.array(classifier(x)))
+                for i, j in slices(batch.column("text")):
+                    part = batch.slice(i, j - i)
+                    x = np.array([lexicon.features(t) for t in part.column("text").to_pylist()]).reshape(-1, 5)
+                    yield part.append_column("score", pa.array(classifier(x)))
 
         docs = docs.drop("score")
         return docs.mapInArrow(judge, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
