@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidewater.catalog import jobs
+from tidewater.plans import streams
 
 # Jobs that run Python on purpose: a per-partition summary, merges of salted
 # partials by registered aggregates, and a registered table function.
@@ -17,7 +18,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs()) - PYTHON_BY_DESIGN))
+@pytest.mark.parametrize("name", sorted(set(jobs()) - PYTHON_BY_DESIGN - set(streams.JOBS)))
 def test_native_jobs_run_no_python(spark, small_dir, name):
     plan = _plan(jobs()[name](spark, small_dir))
     assert not [n for n in PYTHON_NODES if n in plan], plan

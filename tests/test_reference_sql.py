@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duck
 from tidewater.catalog import jobs
@@ -20,4 +21,6 @@ def test_job_matches_statement(spark, small_dir, name):
     actual = jobs()[name](spark, small_dir)
     expected = duck(reference_sql(name), small_dir)
     assert list(actual.columns) == list(expected.columns)
+    if "correlation" in actual.columns:  # its last digits depend on the order of summation
+        actual = actual.withColumn("correlation", F.round("correlation", 9))
     assert_same_rows(actual, expected)

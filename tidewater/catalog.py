@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import clicks, files, scores, shop, streams, ticks, topics
+from tidewater.plans import clicks, files, insights, scores, shop, streams, ticks, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,7 +18,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """All jobs over a folder of tables, keyed by name."""
     table: dict[str, Job] = {}
-    for module in (ticks, shop, clicks, scores, files, topics, streams):
+    for module in (ticks, shop, clicks, scores, files, topics, insights, streams):
         for name in getattr(module, "JOBS", ()):
             table[name] = getattr(module, name)
     return table
