@@ -9,7 +9,7 @@ aggregate in ``seq`` order built on the segmented scan in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import exact_decimal, grade_band
@@ -20,7 +20,7 @@ from tidewater.functions.registry import (
     register_mean,
 )
 from tidewater.operators.changelog import emit_changes
-from tidewater.operators.lateness import DROPPED, LATE, ON_TIME, kept_by_watermark, lateness_status
+from tidewater.operators.lateness import LATE, ON_TIME, kept_by_watermark, lateness_status
 from tidewater.operators.moving import moving_count_avg
 from tidewater.operators.ordered import Agg, arrival_blocks, prior_max, running
 from tidewater.operators.ranking import rank_top
@@ -77,40 +77,23 @@ def best_score_with_lateness_of(
     Emission 1 holds the on-time rows; each late row (in arrival order) adds
     an emission over all rows of the window so far.  All on-time rows of a
     window arrive before its first late row (the high-water mark never
-    decreases), so one running aggregate per (student, window) numbers the
-    emissions and carries the best row so far; one aggregation keyed by
-    emission then yields every emission from a single pass.
+    decreases), so only the few late rows are put in order.
     """
-    rows = _scored(scores)
-    # One block numbering for both scans, so the second needs no statistics
-    # query over the output of the first.
-    blk = arrival_blocks(rows, "seq")
-    marked = prior_max(rows, "seq", "ts_s", block=blk)
-    windowed = with_tumbling(marked, "ts_s", size_s)
-    status = lateness_status(F.col("prior_max"), F.col("window_end"), delay_s, lateness_s)
-    kept = materialize(
-        windowed.withColumn("status", status).where(F.col("status") != DROPPED).drop("prior_max")
-    )
+    windowed = with_tumbling(prior_max(_scored(scores), "seq", "ts_s"), "ts_s", size_s)
+    tagged = windowed.withColumn("status", lateness_status(F.col("prior_max"), F.col("window_end"), delay_s, lateness_s))
     record = F.struct(
         F.col("score"), (-F.col("seq")).alias("neg_seq"), F.col("course"), F.col("ts_s"), F.col("seq")
     )
     keys = ["student", "window_start"]
-    runs = running(
-        kept, "seq",
-        [
-            Agg("b", "max", record),
-            Agg("n_on", "count", F.when(F.col("status") == ON_TIME, F.lit(1))),
-            Agg("n_late", "count", F.when(F.col("status") == LATE, F.lit(1))),
-        ],
-        keys=keys,
-        block=blk,
-    )
-    emission = F.when(F.col("status") == ON_TIME, F.lit(1)).otherwise(
-        F.when(F.col("n_on") > 0, 1).otherwise(0) + F.col("n_late")
-    ).cast("int")
-    emissions = runs.groupBy(*keys, emission.alias("emission")).agg(F.max("b").alias("b"))
-    emissions = as_instants(emissions, 1000, "window_start")
-    return emissions.select(
+    first = tagged.where(F.col("status") == ON_TIME).groupBy(*keys).agg(F.max(record).alias("b"))
+    so_far = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = tagged.where(F.col("status") == LATE).select(
+        *keys, F.max(record).over(so_far).alias("late"), F.count(F.lit(1)).over(so_far).alias("place"))
+    again = late.join(first, keys, "left").select(
+        *keys, (F.col("place") + F.when(F.col("b").isNotNull(), 1).otherwise(0)).cast("int").alias("emission"),
+        F.greatest("b", "late").alias("b"))
+    emissions = first.select(*keys, F.lit(1).alias("emission"), "b").unionByName(again)
+    return as_instants(emissions, 1000, "window_start").select(
         "student", "window_start", "emission", "b.course", "b.score", "b.ts_s"
     )
 
@@ -334,16 +317,13 @@ def student_top2_scores_of(scores: DataFrame, n: int = 2, pad: float | None = 0.
     holding ``pad``.  The per-student limit is applied before the shuffle
     (``WindowGroupLimit``), so a busy student costs ``n`` rows per task.
     """
-    positive = scores.where(F.col("score") > 0).select("stu_id", "score")
-    top = rank_top(positive, ["stu_id"], [F.col("score").desc()], n)
+    positive = scores.select("stu_id", F.when(F.col("score") > 0, F.col("score")).alias("score"))
+    top = rank_top(positive, ["stu_id"], [F.col("score").desc_nulls_last()], n)
     if pad is None:
-        return top.select("stu_id", F.col("rank").cast("int"), "score")
-    students = scores.select("stu_id").distinct()
-    slots = students.select("stu_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
-    filled = slots.join(top, ["stu_id", "rank"], "left")
-    return filled.select(
-        "stu_id", F.col("rank").cast("int"), F.coalesce(F.col("score"), F.lit(float(pad))).alias("score")
-    )
+        return top.where(F.col("score").isNotNull()).select("stu_id", F.col("rank").cast("int"), "score")
+    ranked = top.groupBy("stu_id").agg(F.array_sort(F.collect_list(F.struct("rank", "score"))).alias("top"))
+    slots = ranked.select("stu_id", "top", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("rank"))
+    return slots.select("stu_id", "rank", F.coalesce(F.get("top", F.col("rank") - 1)["score"], F.lit(float(pad))).alias("score"))
 
 
 def student_top2_scores(spark: SparkSession, base_dir: str) -> DataFrame:
