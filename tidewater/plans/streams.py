@@ -21,6 +21,7 @@ from tidewater.streaming.moving_frames import MovingScores
 from tidewater.streaming.replay import file_stream, replay
 from tidewater.streaming.sinks import BATCH_COL, ParquetBatchStore
 from tidewater.streaming.state import mean_changelog_stream
+from tidewater.streaming.topic_jobs import ScoresWithIds
 
 #: Deliveries in which the recorded feed handed over its clicks.
 DELIVERIES = 24
@@ -108,6 +109,15 @@ def student_avg_changelog_stream(spark: SparkSession, base_dir: str) -> DataFram
     return store.read(spark).drop(BATCH_COL)
 
 
+def topic_scores_with_student_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each course score message with the id of its student, as the student topic last announced it."""
+    use_utc(spark)
+    folder = checkpoint_path(spark, "topic_scores")
+    job = ScoresWithIds(posixpath.join(folder, "out"))
+    _run(read_table(spark, base_dir, "topic_records"), "topic_offset", job.start, folder)
+    return job.result(spark)
+
+
 # Jobs of this module that take (spark, table folder).
 JOBS = (
     "late_url_stream_side_output",
@@ -115,4 +125,5 @@ JOBS = (
     "live_traffic_board",
     "moving_score_stats_stream",
     "student_avg_changelog_stream",
+    "topic_scores_with_student_ids",
 )

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.strings import control_trim
 from tidewater.operators.ordered import DEFAULT_MAX_BLOCKS, Agg, running
 from tidewater.operators.text import word_counts
-from tidewater.plans.files import DECIMAL_TEXT, INTEGER_TEXT
+from tidewater.plans.files import DECIMAL_TEXT, DIGITS_TEXT, INTEGER_TEXT
 from tidewater.session import use_utc
 from tidewater.sources.files import split_csv_line
 from tidewater.sources.topics import recorded_messages
@@ -75,8 +76,8 @@ def topic_student_line_count(spark: SparkSession, base_dir: str, text: str = DEF
     return running_match_count_of(_messages(spark, base_dir, SCORE_LINES), text)
 
 
-def parse_student_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed rows from ``id,name,score,ts`` messages and the quarantine of the rest.
+def parse_student_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Typed rows from ``id,name,score,ts`` messages (with columns to ``carry``) and the quarantine of the rest.
 
     A valid value has exactly four comma-separated fields: non-empty id and
     name, a decimal score and an integer time.  Null and empty values are
@@ -84,7 +85,7 @@ def parse_student_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parts = split_csv_line(F.col("msg_value"))
     parsed = messages.select(
-        "topic_partition", "topic_offset", "msg_value", F.size(parts).alias("__n"),
+        *carry, "topic_partition", "topic_offset", "msg_value", F.size(parts).alias("__n"),
         F.get(parts, 0).alias("stu_id"), F.get(parts, 1).alias("name"),
         F.when(F.get(parts, 2).rlike(DECIMAL_TEXT), F.get(parts, 2).try_cast("double")).alias("score"),
         F.when(F.get(parts, 3).rlike(INTEGER_TEXT), F.get(parts, 3).try_cast("long")).alias("ts_s"),
@@ -93,13 +94,39 @@ def parse_student_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("msg_value").isNotNull() & (F.col("__n") == 4) & (F.col("stu_id") != "")
         & (F.col("name") != "") & F.col("score").isNotNull() & F.col("ts_s").isNotNull()
     )
-    good = parsed.where(valid).select("topic_partition", "topic_offset", "stu_id", "name", "score", "ts_s")
+    good = parsed.where(valid).select(*carry, "topic_partition", "topic_offset", "stu_id", "name", "score", "ts_s")
     bad = parsed.where(~F.coalesce(valid, F.lit(False))).select(
         "topic_partition", "topic_offset", F.col("msg_value").alias("raw_value")
     )
     return good, bad
 
 
+def parse_score_messages(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of the valid ``student course score ts`` messages: four fields, the last two of digits only."""
+    parts = F.split(control_trim(F.col("msg_value")), " +", -1)
+    numbers = {n: F.when(F.get(parts, i).rlike(DIGITS_TEXT), F.get(parts, i).try_cast(t)) for i, n, t in ((2, "score", "int"), (3, "ts_s", "long"))}
+    parsed = messages.where(F.size(parts) == 4).select(
+        *carry, "topic_partition", "topic_offset", F.get(parts, 0).alias("student"), F.get(parts, 1).alias("course"),
+        *[c.alias(n) for n, c in numbers.items()])
+    return parsed.where(F.col("score").isNotNull() & F.col("ts_s").isNotNull())
+
+
+def with_student_ids(scores: DataFrame, students: DataFrame) -> DataFrame:
+    """Score messages with the id that the newest student message up to their time gives their student.
+
+    Both sides carry ``msg_ts``.  They are laid in one order, in which each score takes
+    the last student message before it; ten-minute blocks spread a busy student.
+    """
+    place = ["msg_ts", "topic_partition", "topic_offset"]
+    told = students.select(*place, F.col("name").alias("student"), "stu_id", F.lit(0).alias("side"))
+    rows = told.unionByName(scores.withColumn("side", F.lit(1)), allowMissingColumns=True)
+    newest = F.when(F.col("side") == 0, F.struct(*place, "stu_id"))
+    block = F.floor(F.unix_seconds("msg_ts") / 600)
+    found = running(rows, ["msg_ts", "side", "topic_partition", "topic_offset"], [Agg("newest", "max", newest)], keys=["student"], block=block)
+    return found.where("side = 1").select(
+        "topic_partition", "topic_offset", "student", "course", "score", "ts_s", F.col("newest.stu_id").alias("stu_id"))
+
+
 def topic_student_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of the valid student CSV messages."""
     good, _ = parse_student_messages(_messages(spark, base_dir, STUDENT_CSV))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.text import word_counts
-from tidewater.plans.topics import DEFAULT_MENTION, parse_student_messages, running_match_count_of
+from tidewater.plans.topics import (DEFAULT_MENTION, SCORE_LINES, STUDENT_CSV, parse_score_messages, parse_student_messages,
+                                   running_match_count_of, with_student_ids)
 from tidewater.session import stream_checkpoint
 from tidewater.sources.topics import read_topic, write_topic
 from tidewater.streaming.arrivals import Carried, start_in_batches
@@ -83,3 +84,26 @@ def start_student_ingest(messages: DataFrame, output: str, checkpoint: str) -> S
         rows.write(good, batch_id)
 
     return start_in_batches(messages, step, rows, checkpoint)
+
+
+class ScoresWithIds:
+    """Joins two topics: course scores and the students they belong to.
+
+    Typed messages of both are stored as they come, below ``output``.  A student message may
+    be read long after the scores that it is about, so ``result`` joins what has come so far.
+    """
+
+    def __init__(self, output: str):
+        self.scores, self.students = (ParquetBatchStore(posixpath.join(output, name)) for name in ("scores", "students"))
+
+    def step(self, batch: DataFrame, batch_id: int) -> None:
+        self.students.write(parse_student_messages(batch.where(F.col("topic") == STUDENT_CSV), ("msg_ts",))[0], batch_id)
+        self.scores.write(parse_score_messages(batch.where(F.col("topic") == SCORE_LINES), ("msg_ts",)), batch_id)
+
+    def start(self, messages: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Read a stream of both topics' messages."""
+        return start_in_batches(messages, self.step, self.scores, checkpoint)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Every score message so far with its student's id."""
+        return with_student_ids(self.scores.read(spark).drop(BATCH_COL), self.students.read(spark).drop(BATCH_COL))
