@@ -54,7 +54,7 @@ def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running word counts over lines as a socket would deliver them (one result per occurrence).
 
     The batch form replays the ``words/`` files in file and line order; the
-    stream form (``tidewater.streaming.words``) reads a socket.
+    stream form (``tidewater.streaming.jobs``) reads a socket.
     """
     return streaming_word_count(spark, base_dir)
 
