@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tidewater.llm import near_duplicates as operator
 from tidewater.llm.components import connected_components
 from tidewater.llm.near_duplicates import near_duplicates
 
@@ -55,6 +56,25 @@ def test_near_duplicates_match_all_pairs(spark, n, pairwise):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (least[i] == i) for i, r in got.items())
 
 
+def test_a_large_family_costs_no_pairs_of_all_its_texts(spark, monkeypatch):
+    """Many variants of one text, half of them too far from each other to be linked."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = {}
+    for i in range(400):
+        words = list(base)
+        for k in rng.sample(range(120), rng.randrange(1, 24)):
+            words[k] = f"x{rng.randrange(60)}"
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t, 2) for i, t in texts.items()}
+    edges = [(i, j) for i in sets for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    compared, links = [], operator._links
+    monkeypatch.setattr(operator, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == closure(sets, edges)
+    assert sum(compared) <= operator.BANDS * len(texts)
+
+
 def test_odd_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (None, "alone"), (None, None)], "doc_id long, text string")
     rows = near_duplicates(docs).collect()

@@ -6,9 +6,10 @@
     a whole band of it meet in a bucket.
 3.  In a bucket every class is compared with one hub, not with every other
     class.  Links that hold on the full sets are joined to components.
-4.  Buckets that still hold several components get new hubs, from the rarest
-    components first and more in every round, until no pair that could join two
-    components is left uncompared.  Small buckets are done after one such round.
+4.  Buckets that still hold several components are gone through once more, for
+    links between components only.  Each goes to a task as a whole, large ones
+    in blocks; there short sketches rule out nearly all pairs that aren't linked,
+    and no link is lost.
 
 A hub's comparisons are spread over several tasks when it has many.
 """
@@ -117,30 +118,84 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, most: int = 2000) ->
             .select("hub", "key", "own", "codes").mapInArrow(compare, "a long, b long"))
 
 
-def _join_apart(met: DataFrame, links: DataFrame, sets: DataFrame, percent: int, pairwise: int) -> DataFrame:
-    """``key`` and ``component`` by ``links`` and all further links between classes that ``met`` in a bucket (of ``n``)."""
-    width = 8
-    while True:
-        joined = materialize(connected_components(links).withColumnRenamed("node", "key"))
-        apart = met.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
-        mixed = apart.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = materialize(apart.join(mixed.select("bucket"), "bucket"))
-        if apart.isEmpty():
-            return joined
-        common = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("common"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("common", "key"))
-        hubs = materialize(apart.join(common, ["bucket", "component"]).withColumn("place", place)
-                           .where(f"place <= {max(pairwise, width)} AND (n <= {pairwise} OR place <= {width})")
-                           .select("bucket", F.col("key").alias("hub"), F.col("component").alias("of_hub")))
-        apart = apart.join(hubs.select("bucket", F.col("hub").alias("key"), F.lit(True).alias("chosen")), ["bucket", "key"], "left")
-        pairs = apart.join(hubs, "bucket").where("component <> of_hub AND (chosen IS NULL OR key > hub)")
-        more = _links(pairs.select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
-        links = materialize(joined.select(F.col("key").alias("a"), F.col("component").alias("b")).unionByName(more))
-        met = apart.where("chosen IS NULL").select("bucket", "key", "n")
-        width *= 8
-
-
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwise: int = 32) -> DataFrame:
+def _sketches(codes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A row of bits for each set: whether an odd number of its codes fall on each.
+
+    Two rows differ in no more bits than the sets differ in codes.
+    """
+    words = 1 << int(np.ceil(np.log2(max(1, size.mean() / 4))))
+    out = np.zeros(len(size) * words, _U)
+    at = np.repeat(np.arange(len(size)) * words, size) + (codes >> 6) % words
+    np.bitwise_xor.at(out, at, _U(1) << (codes & 63).astype(_U))
+    return out.reshape(len(size), words)
+
+
+def joining_links(component: np.ndarray, second: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (as places in ``sets``) that join all components with any link between them, and no more than that takes.
+
+    If some sets are of the ``second`` block and some not, only pairs across count.
+    """
+    size = np.array([len(s) for s in sets])
+    sketch = _sketches(np.concatenate(sets), size)
+    names, label, count = np.unique(component, return_inverse=True, return_counts=True)
+    sides = [np.flatnonzero(~second), np.flatnonzero(second)]
+    if not len(sides[0]) or not len(sides[1]):
+        sides = [np.arange(len(sets))] * 2
+    found = []
+    # Pairs inside the largest component need no look, so one end of each other pair lies outside it.
+    for x in np.flatnonzero(label != count.argmax()):
+        others = sides[0 if second[x] else 1]
+        differ = np.bitwise_count(sketch[others] ^ sketch[x]).sum(axis=1, dtype=np.int64)
+        near = np.flatnonzero(((100 + percent) * differ <= (100 - percent) * (size[others] + size[x])) & (label[others] != label[x]))
+        near = others[near[np.argsort(differ[near], kind="stable")]]
+        while len(near):
+            y, near = near[0], near[1:]
+            at = np.searchsorted(sets[x], sets[y])
+            both = int((sets[x][np.minimum(at, size[x] - 1)] == sets[y]).sum())
+            if 100 * both >= percent * (size[x] + size[y] - both):
+                found.append((x, y))
+                label[label == label[y]] = label[x]
+                near = near[label[near] != label[x]]
+    return found
+
+
+def _links_apart(met: DataFrame, joined: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links (``a``, ``b``) between components of ``joined`` whose classes ``met`` in a bucket.
+
+    Buckets of over ``block`` shingles are cut into blocks, and every two blocks meet.
+    """
+    def compare(batches):
+        def links(rows):
+            keys = rows.column("key").to_numpy()
+            codes = [np.frombuffer(c.as_buffer(), "<u4") for c in rows.column("codes")]
+            found = joining_links(rows.column("component").to_numpy(), rows.column("second").to_numpy(), codes, percent)
+            return pa.record_batch([pa.array([keys[f[i]] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+        held = []
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            ends = [0, *(np.flatnonzero(place[1:] != place[:-1]) + 1), len(place)]
+            for i, j in zip(ends, ends[1:]):
+                if held and i < j and held[-1].column("place")[0].as_py() != place[i]:
+                    yield links(pa.Table.from_batches(held))
+                    held = []
+                if i < j:
+                    held.append(batch.slice(i, j - i))
+        if held:
+            yield links(pa.Table.from_batches(held))
+
+    apart = met.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    mixed = apart.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.least(F.count(F.lit(1)), F.ceil(F.sum("n_shingles") / block)).cast("int").alias("blocks")).where("low < high")
+    own, other = F.pmod(F.xxhash64("key"), "blocks").cast("int"), F.col("other")
+    dealt = (apart.join(mixed.select("bucket", "blocks"), "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", "component", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("place"), (own > other).alias("second")))
+    return (dealt.join(sets, "key").repartition("place").sortWithinPartitions("place")
+            .select("place", "key", "component", "second", "codes").mapInArrow(compare, "a long, b long"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, block: int = 1 << 20) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents are linked if ``100 * shared shingles >= percent * all shingles``
@@ -148,13 +203,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwi
     and the document with that id is kept.  A text of fewer than ``shingle``
     words is one shingle; a null or empty one has none, is linked with nothing
     and kept.  Of rows with the same ``doc_id`` and set all are kept or none.
-    In buckets of up to ``pairwise`` classes, all that the first hub leaves apart are compared at once.
+    At most two blocks of about ``block`` shingles are compared at once in a task.
     A null ``doc_id`` takes part; alone, its component is null.
     """
     rows = materialize(_describe(docs, shingle, sets=False))
     classes = rows.where("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("first_doc"), F.first("buckets").alias("buckets"))
-    met = classes.select("key", F.explode("buckets").alias("bucket"))
+        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
+    met = classes.select("key", "n_shingles", F.explode("buckets").alias("bucket"))
     hubs = met.groupBy("bucket").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = materialize(met.join(hubs, "bucket"))
 
@@ -165,7 +220,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, pairwi
     sets = materialize(sets.join(wanted, ["key", "first_doc"]).dropDuplicates(["key", "first_doc"]).select("key", "codes"))
 
     links = materialize(_links(met.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
-    joined = _join_apart(met.where("key <> hub").select("bucket", "key", "n"), links, sets, percent, pairwise)
+    joined = materialize(connected_components(links).withColumnRenamed("node", "key"))
+    more = _links_apart(met.where("key <> hub AND n > 2"), joined, sets, percent, block)
+    links = materialize(joined.select(F.col("key").alias("a"), F.col("component").alias("b")).unionByName(more))
+    joined = materialize(connected_components(links).withColumnRenamed("node", "key"))
     least = joined.join(classes.select("key", "first_doc"), "key").groupBy("component").agg(F.min("first_doc").alias("component_id"))
     linked = joined.join(least, "component").select("key", "component_id")
     found = classes.join(linked, "key", "left").select("key", F.coalesce("component_id", "first_doc").alias("component_id"))
