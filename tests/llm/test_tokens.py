@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import glob
 import os
+import time
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 
+from tidewater.llm import tokens
 from tidewater.llm.packing import pack, piece_lengths, write_buckets
 from tidewater.llm.token_files import TokenFile, read_token_files, write_token_files
 from tidewater.llm.tokens import Encoder, vocabulary_path
@@ -84,3 +88,14 @@ def test_buckets_hold_one_length(spark, docs, scratch_dir):
     folder = os.path.join(scratch_dir, "buckets")
     write_buckets(pack(docs, vocabulary_path(), longest=64), folder)
     assert {int(p.rpartition("=")[2]) for p in glob.glob(folder + "/length=*")} <= {1 << b for b in range(7)}
+
+
+def test_worker_lets_go_of_an_unused_encoder(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE", 0.5, raising=False)
+    kept = weakref.ref(tokens.encoder(vocabulary_path()))
+    assert tokens.encoder(vocabulary_path()) is kept()
+    end = time.monotonic() + 20
+    while kept() and time.monotonic() < end:
+        time.sleep(0.1)
+        gc.collect()
+    assert kept() is None

@@ -8,9 +8,9 @@ tokenizer most of its work.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
+import threading
 from array import array
 
 import numpy as np
@@ -93,10 +93,28 @@ class Encoder:
         return [h + b"".join(map(known.__getitem__, c)) for h, c in zip(heads, cut)]
 
 
-@functools.lru_cache(maxsize=2)
+#: Seconds after its last use at which a worker lets go of its encoder.
+IDLE = 10.0
+_encoders: dict[str, Encoder] = {}
+_release: threading.Timer | None = None
+
+
 def encoder(path: str) -> Encoder:
-    """This worker's encoder, shared by the tasks that it runs one after the other."""
-    return Encoder(path)
+    """This worker's encoder, shared by the tasks that it runs one after the other.
+
+    Its words take up to 200 MB, and Spark keeps workers for whatever comes
+    next, so an encoder that is no longer asked for is dropped.
+    """
+    global _release
+    if _release:
+        _release.cancel()
+    _release = threading.Timer(IDLE, _encoders.clear)
+    _release.daemon = True
+    _release.start()
+    found = _encoders.get(path)
+    if found is None:
+        found = _encoders[path] = Encoder(path)
+    return found
 
 
 def slices(texts, most_bytes: int = 1 << 20):
