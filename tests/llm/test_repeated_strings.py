@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from tidewater.llm.queries import repeated_string_removal
 from tidewater.llm.repeated_strings import without_repeats
 
 
@@ -54,3 +55,14 @@ def test_repeated_runs_of_words_match_brute_force(spark):
     rows = without_repeats(table, bytes_per_block=2000, words=6).collect()
     assert sorted([(r.doc_id, bytes(r.text).decode().split()) for r in rows], key=str) == sorted(left, key=str)
     assert next(r for r in rows if r.doc_id == 3).n_removed == len(docs[3][1].encode())
+
+
+def test_short_passages_are_counted_but_stay(spark, tmp_path):
+    rng = random.Random(12)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n))
+    short, long = prose(51) + " ", prose(80) + " "
+    docs = [(1, prose(70) + " " + short + prose(9)), (2, short + prose(70)), (3, long + prose(60)), (4, prose(60) + " " + long), (5, prose(90)), (6, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_removed, r.n_in_runs) for r in repeated_string_removal(spark, str(tmp_path)).collect()}
+    assert {i: n for i, (_, n) in found.items()} == {1: 306, 2: 306, 3: 480, 4: 480, 5: 0, 6: 0}
+    assert {i for i, (n, _) in found.items() if n} == {3, 4}

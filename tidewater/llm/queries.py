@@ -84,8 +84,13 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the strings of 400 bytes that occur elsewhere too, as counts and a digest."""
-    return repeated_strings.digest(repeated_strings.without_repeats(read(spark, base_dir, "documents").select("doc_id", "text")))
+    """Every document without the strings of 400 bytes that occur elsewhere too, as counts and a digest.
+
+    ``n_in_runs`` counts the bytes in passages of over 50 words that occur
+    elsewhere too; many are shorter than 400 bytes and stay.
+    """
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return repeated_strings.digest(repeated_strings.without_repeats(docs, words=51, cut_runs=False))
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

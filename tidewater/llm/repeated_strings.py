@@ -140,17 +140,21 @@ def _repeats(rows: DataFrame, blocks: int, length: int, inner: int, words: bool)
     return opened.unionByName(whole, allowMissingColumns=True).withColumn("words", F.lit(words))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_per_block: int = 16 << 20, words: int = 0) -> DataFrame:
-    """``docs`` with ``text`` as the bytes left (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).
+def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_per_block: int = 16 << 20, words: int = 0,
+                    cut_runs: bool = True) -> DataFrame:
+    """``docs`` with ``text`` as the bytes left (binary), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``n_in_runs``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else, in the same text or another; strings are judged on the input
     and lie in one text.  With ``words``, runs of so many words that occur
     elsewhere go too, however short, with the white space after each word; it
-    may differ between the copies.  A null text counts as an empty one.  Other
-    columns pass through; columns with the new names are replaced.
+    may differ between the copies.  ``n_in_runs`` counts the bytes of such runs
+    (0 without ``words``); unless ``cut_runs``, they are only counted.  A null
+    text counts as an empty one.  Other columns pass through; columns with the
+    new names are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans")]
+    added = ["text", "n_bytes", "n_removed", "n_spans", "n_in_runs"]
+    columns = [c for c in docs.columns if c not in added]
     lengths = {False: length} | ({True: words} if words else {})
 
     def remove(texts, answers):
@@ -163,23 +167,28 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
             known.append((kind, n, Places(own), keys[order], places[order], counts[order]))
         for text, key in zip(texts.column("text").to_pylist(), texts.column("key").to_pylist()):
             data = np.frombuffer((text or "").encode(), np.uint8)
-            steps = np.zeros(len(data) + 1, np.int64)
+            gone, in_runs = np.zeros(len(data), bool), 0
             for kind, n, found, keys, places, counts in known:
                 own = slice(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
                 at, _ = found(key)
                 if len(at) or own.start < own.stop:
                     bounds = _bounds(data, kind)
+                    steps = np.zeros(len(data) + 1, np.int64)
                     # Rows equal in id and text have their runs listed once for each.
                     np.add.at(steps, bounds[places[own]], 1)
                     np.subtract.at(steps, bounds[places[own] + counts[own] + n - 1], 1)
                     steps[bounds[at]] += 1
                     steps[bounds[at + n]] -= 1
-            gone = np.cumsum(steps)[:-1] > 0
+                    covered = np.cumsum(steps)[:-1] > 0
+                    if kind:
+                        in_runs = int(covered.sum())
+                    if cut_runs or not kind:
+                        gone |= covered
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            out.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans))
-        kinds = [pa.binary()] + [pa.int64()] * 3
+            out.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans, in_runs))
+        kinds = [pa.binary()] + [pa.int64()] * 4
         return pa.table([*(texts.column(f"_{i}") for i in range(len(columns))), *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
-                        [*columns, "text", "n_bytes", "n_removed", "n_spans"])
+                        [*columns, *added])
 
     # The documents' own columns travel under other names, so none can clash.
     rows = docs.select(row_key().alias("key"), "text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)))
@@ -189,9 +198,9 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
         answers = answers.unionByName(_repeats(rows, blocks, words, -(-words // 3), True))
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     return with_answers(rows, answers, blocks, remove,
-                        (types + ", " if types else "") + "text binary, n_bytes long, n_removed long, n_spans long")
+                        (types + ", " if types else "") + "text binary, n_bytes long, n_removed long, n_spans long, n_in_runs long")
 
 
 def digest(docs: DataFrame) -> DataFrame:
     """Counts and the SHA-256 of what is left of each text."""
-    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"), "n_in_runs")
