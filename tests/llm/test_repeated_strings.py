@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from tidewater.llm.queries import repeated_string_removal
 from tidewater.llm.repeated_strings import without_repeats
+from tidewater.llm.shared_windows import Places, _planes
 
 
 def plain(docs, n):
@@ -66,3 +71,16 @@ def test_short_passages_are_counted_but_stay(spark, tmp_path):
     found = {r.doc_id: (r.n_removed, r.n_in_runs) for r in repeated_string_removal(spark, str(tmp_path)).collect()}
     assert {i: n for i, (_, n) in found.items()} == {1: 306, 2: 306, 3: 480, 4: 480, 5: 0, 6: 0}
     assert {i for i, (n, _) in found.items() if n} == {3, 4}
+
+
+def test_places_take_little_more_memory_than_they_fill():
+    n = 1 << 19
+    row = {"keys": np.array([7], np.int64).tobytes(), "counts": np.array([n], "<u4").tobytes(),
+           "at": _planes(np.ones(n, "<u4"), 4), "sources": _planes(np.zeros(n, "<i8"), 8)}
+    rows = pa.Table.from_pylist([row])
+    tracemalloc.start()
+    at, _ = Places(rows, sources=False)(7)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert at.tolist() == list(range(1, n + 1))
+    assert peak < 60 * n

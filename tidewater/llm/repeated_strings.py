@@ -164,31 +164,35 @@ def without_repeats(docs: DataFrame, length: int = 400, inner: int = 128, bytes_
             whole = own.column("runs").combine_chunks().flatten()
             keys, places, counts = (whole.field(c).to_numpy(zero_copy_only=False) for c in ("key", "at", "count"))
             order = np.argsort(keys, kind="stable")
-            known.append((kind, n, Places(own), keys[order], places[order], counts[order]))
-        for text, key in zip(texts.column("text").to_pylist(), texts.column("key").to_pylist()):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            gone, in_runs = np.zeros(len(data), bool), 0
-            for kind, n, found, keys, places, counts in known:
-                own = slice(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
-                at, _ = found(key)
-                if len(at) or own.start < own.stop:
-                    bounds = _bounds(data, kind)
-                    steps = np.zeros(len(data) + 1, np.int64)
-                    # Rows equal in id and text have their runs listed once for each.
-                    np.add.at(steps, bounds[places[own]], 1)
-                    np.subtract.at(steps, bounds[places[own] + counts[own] + n - 1], 1)
-                    steps[bounds[at]] += 1
-                    steps[bounds[at + n]] -= 1
-                    covered = np.cumsum(steps)[:-1] > 0
-                    if kind:
-                        in_runs = int(covered.sum())
-                    if cut_runs or not kind:
-                        gone |= covered
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            out.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans, in_runs))
+            known.append((kind, n, Places(own, sources=False), keys[order], places[order], counts[order]))
         kinds = [pa.binary()] + [pa.int64()] * 4
-        return pa.table([*(texts.column(f"_{i}") for i in range(len(columns))), *(pa.array([r[i] for r in out], k) for i, k in enumerate(kinds))],
-                        [*columns, *added])
+        # A part's texts are opened a few at a time, since they take several times their bytes then.
+        for i, j in slices(texts.column("text")):
+            part, left = texts.slice(i, j - i), []
+            for text, key in zip(part.column("text").to_pylist(), part.column("key").to_pylist()):
+                data = np.frombuffer((text or "").encode(), np.uint8)
+                gone, in_runs = np.zeros(len(data), bool), 0
+                for kind, n, found, keys, places, counts in known:
+                    own = slice(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
+                    at, _ = found(key)
+                    if len(at) or own.start < own.stop:
+                        bounds = _bounds(data, kind)
+                        steps = np.zeros(len(data) + 1, np.int64)
+                        # Rows equal in id and text have their runs listed once for each.
+                        np.add.at(steps, bounds[places[own]], 1)
+                        np.subtract.at(steps, bounds[places[own] + counts[own] + n - 1], 1)
+                        steps[bounds[at]] += 1
+                        steps[bounds[at + n]] -= 1
+                        covered = np.cumsum(steps)[:-1] > 0
+                        if kind:
+                            in_runs = int(covered.sum())
+                        if cut_runs or not kind:
+                            gone |= covered
+                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                left.append((data[~gone].tobytes(), len(data), int(gone.sum()), spans, in_runs))
+            out.append(pa.table([*(part.column(f"_{c}") for c in range(len(columns))), *(pa.array([r[c] for r in left], k) for c, k in enumerate(kinds))],
+                                [*columns, *added]))
+        return pa.concat_tables(out) if out else pa.table([*(texts.column(f"_{c}") for c in range(len(columns))), *(pa.array([], k) for k in kinds)], [*columns, *added])
 
     # The documents' own columns travel under other names, so none can clash.
     rows = docs.select(row_key().alias("key"), "text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)))

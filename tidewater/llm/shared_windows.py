@@ -11,6 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,24 +119,30 @@ def _places(packed: bytes, counts: np.ndarray) -> np.ndarray:
 
 
 class Places:
-    """The answers for one part: for a text's key, the ascending places of its shared windows and their sources."""
-
-    def __init__(self, rows: pa.Table):
-        keys, at, sources = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for r in rows.select(["keys", "counts", "at", "sources"]).to_pylist():
-            if r["keys"] is not None:
-                counts = np.frombuffer(r["counts"], "<u4")
-                keys.append(np.repeat(np.frombuffer(r["keys"], np.int64), counts))
-                at.append(_places(r["at"], counts))
-                sources.append(_values(r["sources"], 8, "<i8"))
-        self.keys, self.at, self.sources = map(np.concatenate, (keys, at, sources))
-        order = np.lexsort((self.at, self.keys))
-        self.keys, self.at, self.sources = self.keys[order], self.at[order], self.sources[order]
-
-    def __call__(self, key: int) -> tuple[np.ndarray, np.ndarray]:
-        a, b = np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, side="right")
-        at, first = np.unique(self.at[a:b], return_index=True)
-        return at, self.sources[a:b][first]
+    """The answers for one part: for a text's key, the ascending places of its shared windows and, if asked for, their sources."""
+
+    def __init__(self, rows: pa.Table, sources: bool = True):
+        found = rows.select(["keys", "counts", "at", *["sources"] * sources]).filter(pc.is_valid(rows.column("keys"))).to_pylist()
+        self.keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["keys"], np.int64) for r in found)]))
+        # A text's number and a place in it make one value, since parts have millions of places.
+        placed = [np.zeros(0, np.int64)]
+        for r in found:
+            counts = np.frombuffer(r["counts"], "<u4")
+            placed.append(np.repeat(np.searchsorted(self.keys, np.frombuffer(r["keys"], np.int64)) << 32, counts) | _places(r["at"], counts))
+        self.placed, self.sources = np.concatenate(placed), None
+        if sources:
+            order = np.argsort(self.placed, kind="stable")
+            self.placed = self.placed[order]
+            self.sources = np.concatenate([np.zeros(0, np.int64), *(_values(r["sources"], 8, "<i8") for r in found)])[order]
+        else:
+            self.placed.sort()
+
+    def __call__(self, key: int) -> tuple[np.ndarray, np.ndarray | None]:
+        i = int(np.searchsorted(self.keys, key))
+        known = i < len(self.keys) and self.keys[i] == key
+        a, b = np.searchsorted(self.placed, [i << 32, (i + 1) << 32]) if known else (0, 0)
+        at, first = np.unique(self.placed[a:b] & 0xFFFFFFFF, return_index=True)
+        return at, None if self.sources is None else self.sources[a:b][first]
 
 
 def with_answers(rows: DataFrame, answers: DataFrame, blocks: int, finish, schema: str) -> DataFrame:
