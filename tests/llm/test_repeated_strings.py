@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,19 @@ def test_short_passages_are_counted_but_stay(spark, tmp_path):
     assert {i for i, (n, _) in found.items() if n} == {3, 4}
 
 
+def test_unique_texts_write_few_bytes_besides_themselves(spark, tmp_path):
+    rng = random.Random(16)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_"
+    docs = [(i, " ".join("".join(rng.choices(letters, k=5)) for _ in range(1000))) for i in range(1000)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffled = lambda: {p: p.stat().st_size for folder in folders for p in Path(folder).rglob("shuffle_*.data")}
+    before = shuffled()
+    without_repeats(spark.read.parquet(f"{tmp_path}/documents"), words=51).write.format("noop").mode("overwrite").save()
+    written = sum(size for path, size in shuffled().items() if path not in before)
+    assert 0 < written < 1.6 * 6_000_000
+
+
 def test_places_take_little_more_memory_than_they_fill():
     n = 1 << 19
     row = {"keys": np.array([7], np.int64).tobytes(), "counts": np.array([n], "<u4").tobytes(),

@@ -127,11 +127,13 @@ def _repeats(rows: DataFrame, blocks: int, length: int, inner: int, words: bool)
         return pa.Table.from_batches(out, PACKET_ARROW)
 
     found = rows.select("key", "text").mapInArrow(find, "key long, at int, count int, least long, whole long, loops boolean")
-    kinds = found.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("one"), F.max("loops").alias("loops"))
-    shared = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n"), F.max("loops").alias("any")).where("n > 1 OR any")
+    # Most hashes come once. Their runs go first, so that few are stored and compared as a whole.
+    weight = F.sum(F.when(F.col("loops"), 2).otherwise(1))
+    near = materialize(found.join(found.groupBy("least").agg(weight.alias("all")).where("all > 1"), "least"))
+    kinds = near.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("copies"), weight.alias("own"), F.min("key").alias("one"), F.max("loops").alias("loops"))
     # Of equal runs, one asks for all when the hash has other runs too or comes twice in the run.
-    marked = materialize(found.drop("loops").join(kinds.join(shared, "least"), ["least", "whole"]).select(
-        "key", "at", "count", (F.col("copies") > 1).alias("repeats"), (((F.col("kinds") > 1) | F.col("loops")) & (F.col("key") == F.col("one"))).alias("asks")))
+    marked = materialize(near.drop("loops").join(kinds, ["least", "whole"]).select(
+        "key", "at", "count", (F.col("copies") > 1).alias("repeats"), (((F.col("all") > F.col("own")) | F.col("loops")) & (F.col("key") == F.col("one"))).alias("asks")))
     asks = marked.where("asks").select("key", "at", "count", F.pmod("key", F.lit(blocks)).cast("int").alias("part"))
     # All steps deal out the texts alike, so Spark shuffles them once.
     opened = found_windows(with_answers(rows, asks, blocks, ask, PACKET), blocks, False)
