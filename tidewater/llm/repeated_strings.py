@@ -127,7 +127,7 @@ def _repeats(rows: DataFrame, blocks: int, length: int, inner: int, words: bool)
         return pa.Table.from_batches(out, PACKET_ARROW)
 
     found = rows.select("key", "text").mapInArrow(find, "key long, at int, count int, least long, whole long, loops boolean")
-    # Most hashes come once. Their runs go first, so that few are stored and compared as a whole.
+    # Most hashes come once. Their runs are left out here, so that few are stored and compared as a whole.
     weight = F.sum(F.when(F.col("loops"), 2).otherwise(1))
     near = materialize(found.join(found.groupBy("least").agg(weight.alias("all")).where("all > 1"), "least"))
     kinds = near.groupBy("least", "whole").agg(F.count(F.lit(1)).alias("copies"), weight.alias("own"), F.min("key").alias("one"), F.max("loops").alias("loops"))
