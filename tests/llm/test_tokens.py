@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import gc
 import glob
 import os
@@ -11,6 +12,8 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tidewater.llm import tokens
 from tidewater.llm.packing import pack, piece_lengths, write_buckets
@@ -42,6 +45,37 @@ def test_words_are_remembered_without_changing_ids(plain):
         assert [np.frombuffer(x, "<u4").tolist() for x in encode(TEXTS)] == [plain(t) for t in TEXTS]
 
 
+def test_words_joined_by_marks_and_line_ends_are_encoded_once(plain):
+    encode = Encoder(vocabulary_path())
+    library, calls = encode.tokenizer, []
+
+    class Counted:
+        model = property(lambda self: self)
+
+        def tokenize(self, text):
+            calls.append(text)
+            return library.model.tokenize(text)
+
+        def encode(self, text, **options):
+            calls.append(text)
+            return library.encode(text, **options)
+
+    encode.tokenizer = Counted()
+    words = [a + b for a in ("an", "thé", "or", "in") for b in ("ing", "ed", "le", "ou", "er")]
+    texts = [f"So {a}.\n{b}###" for a in words for b in words]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [plain(t) for t in texts]
+    assert len(calls) <= 2 * len(words) + 4
+
+
+_encode = functools.cache(lambda: Encoder(vocabulary_path(), remember=20))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.none() | st.text(st.sampled_from("aBé 1.,'|\n\t\r×日あ ᠎\u2003“”—\u2028\x1c\x85\xa0") | st.characters(exclude_categories=["Cs", "Cn"])), max_size=5))
+def test_any_texts_have_the_ids_of_the_vocabulary(plain, texts):
+    assert [np.frombuffer(x, "<u4").tolist() for x in _encode()(texts)] == [plain(t) for t in texts]
+
+
 def test_token_files_read_back(spark, docs, plain, scratch_dir):
     folder = os.path.join(scratch_dir, "files")
     write_token_files(docs, folder, vocabulary_path(), files=4)

@@ -38,9 +38,9 @@ def pack(docs: DataFrame, vocabulary: str, longest: int = 2048, end_id: int = 1)
     def cut(batches):
         for batch in batches:
             keys, texts = batch.column("doc_id"), batch.column("text")
-            for i, j in slices(texts):
+            for i, j in slices(texts, 4 << 20):
                 doc, start, length, ids, total = [], [], [], [], []
-                for k, x in enumerate(encoder(vocabulary)(texts.slice(i, j - i).to_pylist()), i):
+                for k, x in enumerate(encoder(vocabulary)(texts.slice(i, j - i)), i):
                     x += end
                     at = 0
                     for size in piece_lengths(len(x) // 4, longest):
