@@ -39,8 +39,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, files: int
         for batch in batches:
             texts = batch.column("text")
             keys += batch.column("doc_id").to_pylist()
-            for i, j in slices(texts):
-                ids = [np.frombuffer(x, "<u4") for x in encoder(vocabulary)(texts.slice(i, j - i).to_pylist())]
+            for i, j in slices(texts, 4 << 20):
+                ids = [np.frombuffer(x, "<u4") for x in encoder(vocabulary)(texts.slice(i, j - i))]
                 if any(len(x) and x.max() > 0xFFFF for x in ids):
                     raise ValueError("the vocabulary has ids above 65535")
                 lengths += [len(x) + 1 for x in ids]
